@@ -30,17 +30,36 @@ def write_json_lines(df: DataFrame, path: str, line_col: str = "line") -> str:
 
 
 def publish_tables(spark: SparkSession, job: str,
-                   tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Write every table of one change into a fresh run folder, marker last."""
+                   replaced: dict[str, DataFrame] | None = None,
+                   added: dict[str, DataFrame] | None = None,
+                   outputs: dict[str, DataFrame] | None = None) -> dict[str, str]:
+    """Write one change into a fresh run folder and mark it published last.
+
+    ``replaced`` tables lost rows and are written whole; ``added`` holds only
+    the rows appended to an append-only table (its new version is the base
+    table plus these rows); ``outputs`` are per-request outcomes and events.
+    """
     run = new_run_dir(spark, job)
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{run}/{name}"
-        df.write.mode("errorifexists").parquet(paths[name])
-    (spark.createDataFrame([(name,) for name in tables], "table string")
-     .coalesce(1).write.text(f"{run}/{MARKER}"))
+    paths = {"run": run}
+    for kind, tables in (("replaced", replaced), ("added", added), ("outputs", outputs)):
+        for name, df in (tables or {}).items():
+            path = f"{run}/{kind}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            paths[f"{kind}/{name}"] = path
+    listing = [(key,) for key in paths if key != "run"]
+    (spark.createDataFrame(listing, "entry string").coalesce(1)
+     .write.text(f"{run}/{MARKER}"))
     return paths
 
 
-def read_published(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
-    return spark.read.parquet(paths[name])
+def read_output(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
+    return spark.read.parquet(paths[f"outputs/{name}"])
+
+
+def table_version(spark: SparkSession, base: DataFrame, paths: dict[str, str], name: str) -> DataFrame:
+    """The table ``name`` as a published change left it."""
+    if f"replaced/{name}" in paths:
+        return spark.read.parquet(paths[f"replaced/{name}"])
+    if f"added/{name}" in paths:
+        return base.unionByName(spark.read.parquet(paths[f"added/{name}"]))
+    return base
