@@ -13,8 +13,10 @@ far-future marker flushes every buffer.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -27,6 +29,10 @@ BOOKING_SCHEMA = ("request_id LONG, client_id LONG, ts TIMESTAMP, date STRING, s
                   "phone STRING, city STRING, name STRING, address STRING, email STRING, "
                   "otp_verified BOOLEAN")
 STATE_SCHEMA = ("held STRING, requested BOOLEAN, verified BOOLEAN, pending STRING")
+# The state function is the only Python that runs on executors; shipping
+# this module by value means executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STEP_COLUMNS = ["ts_us", "request_id", "kind", "ok", "date", "slot", "phone", "city",
                 "name", "address", "email"]
 
