@@ -25,9 +25,11 @@ from slotwise.session import new_run_dir
 from slotwise.streaming.common import (close_input, deduplicated, empty_control, run_available,
                                        stream_table)
 
-BOOKING_SCHEMA = ("request_id LONG, client_id LONG, ts TIMESTAMP, date STRING, slot STRING, "
-                  "phone STRING, city STRING, name STRING, address STRING, email STRING, "
-                  "otp_verified BOOLEAN")
+STATE_OUTPUT_SCHEMA = ("request_id LONG, client_id LONG, ts_us LONG, date STRING, slot STRING, "
+                       "phone STRING, city STRING, name STRING, address STRING, email STRING, "
+                       "otp_verified BOOLEAN")
+OUTPUT_COLUMNS = ["request_id", "client_id", "ts_us", "date", "slot", "phone", "city", "name",
+                  "address", "email", "otp_verified"]
 STATE_SCHEMA = ("held STRING, requested BOOLEAN, verified BOOLEAN, pending STRING")
 # The state function is the only Python that runs on executors; shipping
 # this module by value means executors need no copy of the package.
@@ -56,8 +58,9 @@ def advance_sessions(key, batches, state):
         held, requested, verified, pending = None, False, False, []
     if not state.hasTimedOut:
         for pdf in batches:
-            for rec in pdf[STEP_COLUMNS].itertuples(index=False, name=None):
-                pending.append([_clean(v) for v in rec])
+            columns = [[_clean(v) for v in pdf[c].tolist()] if pdf[c].dtype == object else pdf[c].tolist()
+                       for c in STEP_COLUMNS]
+            pending.extend(list(step) for step in zip(*columns))
     if client is None:
         state.remove()
         return
@@ -86,11 +89,7 @@ def advance_sessions(key, batches, state):
     else:
         state.remove()
     if bookings:
-        out = pd.DataFrame(bookings, columns=["request_id", "client_id", "ts_us", "date", "slot", "phone",
-                                              "city", "name", "address", "email", "otp_verified"])
-        out["ts"] = pd.to_datetime(out.pop("ts_us"), unit="us", utc=True)
-        yield out[["request_id", "client_id", "ts", "date", "slot", "phone", "city", "name", "address",
-                   "email", "otp_verified"]]
+        yield pd.DataFrame(dict(zip(OUTPUT_COLUMNS, map(list, zip(*bookings)))))
 
 
 def track_sessions(events: DataFrame) -> DataFrame:
@@ -99,8 +98,10 @@ def track_sessions(events: DataFrame) -> DataFrame:
         "client_id", "ts", F.unix_micros("ts").alias("ts_us"), "request_id", "kind",
         F.coalesce("ok", F.lit(False)).alias("ok"), "date", "slot", "phone", "city", "name",
         "address", "email")
-    return steps.groupBy("client_id").applyInPandasWithState(
-        advance_sessions, BOOKING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    booked = steps.groupBy("client_id").applyInPandasWithState(
+        advance_sessions, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return booked.select("request_id", "client_id", F.timestamp_micros("ts_us").alias("ts"), "date", "slot",
+                         "phone", "city", "name", "address", "email", "otp_verified")
 
 
 def track_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
