@@ -39,8 +39,9 @@ def scan_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 def read_requests(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """A request log with each request_id once.
 
-    Delivery repeats whole rows, so any copy is the row.  ``dropDuplicates``
-    runs as a partial plus final aggregation on request_id, which combines
-    copies map-side before the shuffle.
+    A repeated delivery repeats the whole row, so removing equal rows
+    leaves each request once.  ``distinct`` is a hash aggregation whose
+    partial step drops copies map-side, and a later filter on any column
+    is pushed below it into the Parquet scan.
     """
-    return scan_table(spark, tables_dir, table).dropDuplicates(["request_id"])
+    return scan_table(spark, tables_dir, table).distinct()
