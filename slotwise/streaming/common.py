@@ -84,4 +84,8 @@ def close_input(spark: SparkSession, control_dir: str, table: str, marker_id: in
 
 
 def empty_control(spark: SparkSession, control_dir: str, table: str) -> None:
-    spark.createDataFrame([], SCHEMAS[table]).coalesce(1).write.parquet(control_dir)
+    """Create the control folder of a stream unless an earlier run made it."""
+    try:
+        spark.read.schema(SCHEMAS[table]).parquet(control_dir)
+    except AnalysisException:
+        spark.createDataFrame([], SCHEMAS[table]).coalesce(1).write.parquet(control_dir)
