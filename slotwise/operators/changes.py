@@ -392,3 +392,34 @@ SELECT request_id, (SELECT max(id) FROM appointments) + row_number() OVER (ORDER
        json_object('name', name, 'date', date, 'slot', slot, 'phone', phone, 'email', email,
                    'city', city)::VARCHAR AS event
 FROM (SELECT DISTINCT * FROM booking_requests)"""
+
+
+def _book_sql() -> str:
+    from slotwise.operators.validation import MESSAGES_SQL, _escaped_sql
+    return f"""
+WITH m AS (SELECT v.*, r.phone, r.city, r.name, r.address, r.email,
+                  v.messages || CASE WHEN coalesce(r.date, '') = '' OR coalesce(r.slot, '') = ''
+                       OR coalesce(r.phone, '') = '' OR coalesce(r.city, '') = ''
+                       THEN ['Session data is missing, please try again'] ELSE [] END AS msgs,
+                  CASE WHEN regexp_full_match(r.date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN TRY_CAST(r.date AS DATE) END AS d, r.slot AS s
+           FROM ({MESSAGES_SQL}) v JOIN (SELECT DISTINCT * FROM booking_requests) r USING (request_id)),
+     ok AS (SELECT request_id, ts, d, s,
+                   EXISTS (SELECT 1 FROM slots l WHERE l.date = ok0.d AND l.slot = ok0.s) AS taken
+            FROM m ok0 WHERE len(msgs) = 0),
+     w AS (SELECT request_id, ts FROM ok
+           WHERE NOT taken AND request_id = (SELECT arg_min(o2.request_id, (o2.ts, o2.request_id)) FROM ok o2
+                                             WHERE o2.d = ok.d AND o2.s = ok.s)),
+     b AS (SELECT request_id, (SELECT max(id) FROM appointments)
+                  + row_number() OVER (ORDER BY ts, request_id) AS appointment_id FROM w)
+SELECT m.request_id,
+       CASE WHEN len(m.msgs) > 0 THEN 'rejected' WHEN b.appointment_id IS NULL THEN 'Slot not available'
+            ELSE 'booked' END AS outcome,
+       m.msgs AS messages, b.appointment_id,
+       CASE WHEN b.appointment_id IS NOT NULL THEN {_escaped_sql("m.name")} END AS name,
+       CASE WHEN b.appointment_id IS NOT NULL THEN {_escaped_sql("m.address")} END AS address,
+       CASE WHEN b.appointment_id IS NOT NULL THEN {_escaped_sql("m.email")} END AS email
+FROM m LEFT JOIN b USING (request_id)"""
+
+
+BOOK_APPOINTMENTS_SQL = _book_sql()

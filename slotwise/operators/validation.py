@@ -212,3 +212,43 @@ SELECT request_id,
 FROM (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                      THEN TRY_CAST(date AS DATE) END AS d
       FROM (SELECT DISTINCT * FROM booking_requests))"""
+
+WS = "[\\t\\n\\x{000B}\\f\\r \\p{Z}\\x{0085}\\x{FEFF}]"
+TRIM_SQL = "regexp_replace(COLUMN, '^" + WS + "+|" + WS + "+$', '', 'g')"
+
+
+def _trim_sql(c: str) -> str:
+    return TRIM_SQL.replace("COLUMN", c)
+
+
+def _escaped_sql(c: str) -> str:
+    t = _trim_sql(c)
+    for old, new in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;"),
+                     ("/", "&#x2F;"), ("\\", "&#x5C;"), ("`", "&#96;")]:
+        t = f"replace({t}, '{old.replace(chr(39), chr(39) * 2)}', '{new}')"
+    return t
+
+
+VALIDATE_SLOT_REQUESTS_SQL = """
+SELECT request_id,
+  list_filter([
+    CASE WHEN d IS NULL THEN {'field': 'date', 'msg': 'Invalid date format'} END,
+    CASE WHEN d < CAST(ts AS DATE) THEN {'field': 'date', 'msg': 'Date cannot be in the past'} END,
+    CASE WHEN d = CAST(ts AS DATE) AND hour(ts) >= 3
+         THEN {'field': 'date', 'msg': 'Cannot register for today after 11 AM'} END,
+    CASE WHEN slot IS NULL OR slot = '' THEN {'field': 'slot', 'msg': 'Slot is required'} END,
+    CASE WHEN NOT coalesce(regexp_full_match(phone, '\\+?[0-9]{7,15}'), false)
+         THEN {'field': 'phone', 'msg': 'Invalid phone number'} END], lambda x: x IS NOT NULL) AS errors
+FROM (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN TRY_CAST(date AS DATE) END AS d
+      FROM (SELECT DISTINCT * FROM booking_requests))"""
+
+CLEAN_BOOKING_DETAILS_SQL = f"""
+SELECT request_id, {_escaped_sql("name")} AS name, {_escaped_sql("address")} AS address,
+       {_escaped_sql("email")} AS email,
+       list_filter([
+         CASE WHEN coalesce({_trim_sql("name")}, '') = '' THEN 'Name is required' END,
+         CASE WHEN coalesce({_trim_sql("address")}, '') = '' THEN 'Address is required' END,
+         CASE WHEN coalesce({_trim_sql("email")}, '') = '' THEN 'Email is required' END],
+         lambda x: x IS NOT NULL) AS errors
+FROM (SELECT DISTINCT * FROM booking_requests)"""

@@ -140,3 +140,7 @@ def test_mail_escape_and_links(spark):
     links = {r["id"]: r["link"] for r in ms.review_links(appointments, "https://b/s", msg).collect()}
     assert links[2].startswith("https://b/s?phone=+9 9&text=Thank%20you!%20How")
     assert urllib.parse.unquote(links[1].split("&text=")[1]) == msg
+
+
+def test_bookings_match_sql(spark, sf001, duck):
+    assert_same(ch.book_appointments_job(spark, sf001), duck, ch.BOOK_APPOINTMENTS_SQL)

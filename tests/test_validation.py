@@ -72,3 +72,8 @@ def test_otp_and_fields_edge_cases(spark):
     got = {r["request_id"]: (r["valid"], r["message"]) for r in v.require_fields(posts).collect()}
     assert got == {1: (True, None), 2: (False, "Missing required fields"),
                    3: (True, None), 4: (False, "Name and phone number are required")}
+
+
+def test_structured_results_match_sql(spark, sf001, duck):
+    assert_same(v.validate_slot_requests_job(spark, sf001), duck, v.VALIDATE_SLOT_REQUESTS_SQL)
+    assert_same(v.clean_booking_details_job(spark, sf001), duck, v.CLEAN_BOOKING_DETAILS_SQL)
