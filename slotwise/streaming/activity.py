@@ -45,3 +45,9 @@ def client_activity_hourly_stream_job(spark: SparkSession, tables_dir: str, out_
             close_input(spark, control, "session_events", marker)
             run_available(query())
     return spark.read.parquet(f"{out}/hourly")
+
+
+CLIENT_ACTIVITY_HOURLY_STREAM_SQL = """
+SELECT date_trunc('hour', ts) AS window_start, kind, count(*) AS events,
+       count(*) FILTER (WHERE ok) AS ok_events, count(DISTINCT client_id) AS clients
+FROM (SELECT DISTINCT * FROM session_events) GROUP BY 1, 2"""

@@ -162,3 +162,14 @@ def booking_feed_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     schema = ("request_id BIGINT, outcome STRING, messages ARRAY<STRING>, appointment_id BIGINT, "
               "name STRING, address STRING, email STRING")
     return read_batches(spark, f"{out}/outcomes", schema).select("request_id", "outcome", "messages")
+
+
+def _validate_stream_sql() -> str:
+    from slotwise.operators.validation import REJECTION_REPORT_SQL
+    return f"""
+SELECT r.request_id, j.report IS NULL AS accepted, j.report
+FROM (SELECT DISTINCT request_id FROM booking_requests) r
+LEFT JOIN ({REJECTION_REPORT_SQL}) j USING (request_id)"""
+
+
+VALIDATE_REQUESTS_STREAM_SQL = _validate_stream_sql()

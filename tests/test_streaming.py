@@ -15,9 +15,11 @@ def test_raw_ingest_stream_equals_batch(spark, sf001, duck):
     assert_same(intake.raw_ingest_stream_job(spark, sf001), duck, ingest.INGEST_REQUESTS_SQL)
 
 
-def test_validate_stream_equals_batch(spark, sf001):
+def test_validate_stream_equals_batch(spark, sf001, duck):
     from slotwise.sources.tables import read_requests
+    from tests.conftest import duck_rows
     got = rows_of(intake.validate_requests_stream_job(spark, sf001))
+    assert got == duck_rows(duck, intake.VALIDATE_REQUESTS_STREAM_SQL)
     report = validation.rejection_report(read_requests(spark, sf001, "booking_requests"))
     reqs = read_requests(spark, sf001, "booking_requests").select("request_id")
     want = rows_of(reqs.join(report.select("request_id", "report"), "request_id", "left")
@@ -46,10 +48,12 @@ def test_track_sessions_equals_replay(spark, sf001):
     assert got == want
 
 
-def test_hourly_activity_counts(spark, sf001):
+def test_hourly_activity_counts(spark, sf001, duck):
     from pyspark.sql import functions as F
     from slotwise.sources.tables import read_requests
+    from tests.conftest import duck_rows
     got = rows_of(activity.client_activity_hourly_stream_job(spark, sf001))
+    assert got == duck_rows(duck, activity.CLIENT_ACTIVITY_HOURLY_STREAM_SQL)
     events = read_requests(spark, sf001, "session_events")
     want = rows_of(events.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "kind").agg(
         F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("ok"), 1)).alias("ok_events"),
