@@ -30,8 +30,8 @@ from slotwise.functions.dates import (SERVICE_CITIES, iso_weekday, on_menu, pars
 from slotwise.functions.rules import PHONE_PATTERN
 from slotwise.functions.text import is_blank
 from slotwise.operators.changes import first_success
-from slotwise.operators.sessions import replay_sessions
-from slotwise.plans.ordering import earliest_per_key, running_totals
+from slotwise.operators.sessions import booked_groups, count_steps, held_checks
+from slotwise.plans.ordering import running_totals
 from slotwise.sources.tables import read_requests, scan_table
 
 HOLDOUT_SHARE = 0.2
@@ -74,17 +74,11 @@ CHECK_NUMERIC = ["lead_days", "prior_checks", "prior_bookings", "phone_ok", "ver
 
 def session_checks(events: DataFrame) -> DataFrame:
     """Every successful check with its features and whether its session booked."""
-    ok = F.coalesce(F.col("ok"), F.lit(False))
-    counted = running_totals(events, ["client_id"], ["ts", "request_id"], {
-        "g": ((F.col("kind") == "check") & ok).cast("long"),
-        "v": ((F.col("kind") == "verify") & ok).cast("long")})
-    checks = counted.where((F.col("kind") == "check") & ok)
-    bookings = replay_sessions(events).select("request_id", F.lit(1.0).alias("_b"))
-    submits = counted.where((F.col("kind") == "submit") & ok & (F.col("g") >= 1))
-    firsts = earliest_per_key(submits, ["client_id", "g"], ["ts", "request_id"], out="request_id")
-    booked_groups = firsts.join(bookings, "request_id").select("client_id", "g", "_b")
+    counted = count_steps(events)
+    checks = counted.where((F.col("kind") == "check") & F.coalesce(F.col("ok"), F.lit(False)))
+    booked = booked_groups(counted, held_checks(counted)).select("client_id", "g", F.lit(1.0).alias("_b"))
     d = parse_ymd(F.col("date"))
-    feats = checks.join(booked_groups, ["client_id", "g"], "left").select(
+    feats = checks.join(booked, ["client_id", "g"], "left").select(
         "request_id", "client_id", "ts", "g", "date", "slot", "city",
         F.coalesce("_b", F.lit(0.0)).alias("label"),
         F.when(is_blank(F.col("slot")), F.lit("none")).otherwise(F.col("slot")).alias("slot_label"),

@@ -41,22 +41,32 @@ def _ok(kind: str):
     return (F.col("kind") == kind) & F.coalesce(F.col("ok"), F.lit(False))
 
 
-def replay_sessions(events: DataFrame, require_otp: bool = False) -> DataFrame:
-    """Completed bookings of de-duplicated booking-flow events.
-
-    With ``require_otp`` only verified bookings are emitted (an unverified
-    submit then books nothing, as a stricter form would).
-    """
-    counted = running_totals(events, ["client_id"], ORDER, {
+def count_steps(events: DataFrame) -> DataFrame:
+    """Add ``g`` (successful checks so far) and ``v`` (successful verifies so far) per client."""
+    return running_totals(events, ["client_id"], ORDER, {
         "g": _ok("check").cast("long"), "v": _ok("verify").cast("long")})
-    checks = counted.where(_ok("check")).select(
+
+
+def held_checks(counted: DataFrame) -> DataFrame:
+    """Each successful check as (client_id, g) with the fields it holds and ``v`` at that point."""
+    return counted.where(_ok("check")).select(
         "client_id", "g", *[F.col(c).alias(f"held_{c}") for c in HELD], F.col("v").alias("check_v"))
+
+
+def booked_groups(counted: DataFrame, checks: DataFrame) -> DataFrame:
+    """(client_id, g, request_id of the booking submit, held fields) per group that booked."""
     submits = counted.where(_ok("submit") & (F.col("g") >= 1))
     firsts = earliest_per_key(submits, ["client_id", "g"], ORDER, out="request_id")
     complete = F.lit(True)
     for c in HELD:
         complete = complete & ~is_blank(F.col(f"held_{c}"))
-    booked = firsts.join(checks, ["client_id", "g"]).where(complete)
+    return firsts.join(checks, ["client_id", "g"]).where(complete)
+
+
+def replay_counted(counted: DataFrame, require_otp: bool = False) -> DataFrame:
+    """Bookings from events that already carry ``g`` and ``v``."""
+    checks = held_checks(counted)
+    booked = booked_groups(counted, checks)
     numbered = running_totals(booked, ["client_id"], ["g"], {"k": F.lit(1).cast("long")})
     previous = numbered.select("client_id", (F.col("k") + 1).alias("k"), F.col("g").alias("prev_g"))
     with_prev = (numbered.join(previous, ["client_id", "k"], "left")
@@ -70,6 +80,15 @@ def replay_sessions(events: DataFrame, require_otp: bool = False) -> DataFrame:
     return out.where("otp_verified") if require_otp else out
 
 
+def replay_sessions(events: DataFrame, require_otp: bool = False) -> DataFrame:
+    """Completed bookings of de-duplicated booking-flow events.
+
+    With ``require_otp`` only verified bookings are emitted (an unverified
+    submit then books nothing, as a stricter form would).
+    """
+    return replay_counted(count_steps(events), require_otp)
+
+
 def client_booking_counts(events: DataFrame, bookings: DataFrame) -> DataFrame:
     per = events.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("events"),
