@@ -34,9 +34,15 @@ def unicode_trim(c: Column) -> Column:
     return F.regexp_replace(c, TRIM_PATTERN, "")
 
 
+# White space between words: ASCII spacing and separator controls, next-line
+# and every Unicode separator (no byte-order mark, which is not a space).
+INNER_SPACE_CLASS = r"[\t\n\x{000B}\f\r\x{001C}-\x{001F} \p{Z}\x{0085}]"
+
+
 def collapse_white_space(c: Column) -> Column:
-    """Trim, then turn each inner run of white space into one space."""
-    return F.regexp_replace(unicode_trim(c), rf"{WHITE_SPACE_CLASS}+", " ")
+    """Strip white space at both ends and turn each inner run into one space."""
+    stripped = F.regexp_replace(c, rf"^{INNER_SPACE_CLASS}+|{INNER_SPACE_CLASS}+\z", "")
+    return F.regexp_replace(stripped, rf"{INNER_SPACE_CLASS}+", " ")
 
 
 def _replace_all(c: Column, pairs) -> Column:

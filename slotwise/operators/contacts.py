@@ -202,3 +202,30 @@ reach(src, dst) AS (
   SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
 g AS (SELECT src AS id, min(dst) AS group_id FROM reach GROUP BY src)
 SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""
+
+
+def repeated_chat_questions(chat_queries: DataFrame) -> DataFrame:
+    """Questions stored more than once after white-space normalisation.
+
+    The id and e-mail lists hold a repeated question's whole group by
+    definition; the grouping itself is an ordinary aggregate.
+    """
+    from slotwise.functions.text import collapse_white_space
+    return (chat_queries.groupBy(collapse_white_space(F.col("question")).alias("question"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("id")).alias("ids"),
+                 F.sort_array(F.collect_set("email")).alias("emails"))
+            .where(F.col("copies") >= 2))
+
+
+def repeated_chat_questions_job(spark, tables_dir):
+    return repeated_chat_questions(scan_table(spark, tables_dir, "chat_queries"))
+
+
+_INNER = "[\\t\\n\\x{000B}\\f\\r\\x{001C}-\\x{001F} \\p{Z}\\x{0085}]"
+
+REPEATED_CHAT_QUESTIONS_SQL = f"""
+SELECT q AS question, count(*) AS copies, list_sort(list(id)) AS ids,
+       list_sort(list(DISTINCT email) FILTER (WHERE email IS NOT NULL)) AS emails
+FROM (SELECT *, regexp_replace(regexp_replace(question, '^{_INNER}+|{_INNER}+$', '', 'g'),
+                               '{_INNER}+', ' ', 'g') AS q FROM chat_queries)
+GROUP BY q HAVING count(*) >= 2"""

@@ -85,3 +85,19 @@ def test_queue_and_orphans_cover_every_request(spark, sf001):
     b = c.orphan_call_requests(calls, customers).select("id")
     assert a.count() + b.count() == calls.count()
     assert a.union(b).distinct().count() == calls.count()
+
+
+def test_repeated_questions_match_sql(spark, sf001, duck, odd):
+    from tests.conftest import duck_for
+    assert_same(c.repeated_chat_questions_job(spark, sf001), duck, c.REPEATED_CHAT_QUESTIONS_SQL)
+    assert_same(c.repeated_chat_questions_job(spark, odd), duck_for(odd), c.REPEATED_CHAT_QUESTIONS_SQL)
+
+
+def test_repeated_questions_normalise_white_space(spark):
+    # Made-up inbox rows for the test.
+    rows = [(1, "a", "x@e", "1", " How  are\tyou?\n"), (2, "b", "y@e", "2", "How are you?"),
+            (3, "c", "x@e", "3", "how are you?"), (4, "d", "x@e", "4", "How\u00a0are you?")]
+    inbox = spark.createDataFrame(rows, "id bigint, name string, email string, phone string, question string")
+    got = c.repeated_chat_questions(inbox).collect()
+    assert [(r["question"], r["copies"], r["ids"], r["emails"]) for r in got] == [
+        ("How are you?", 3, [1, 2, 4], ["x@e", "y@e"])]
