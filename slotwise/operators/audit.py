@@ -81,3 +81,24 @@ SELECT CAST(ts AS DATE) AS day, action, count(*) AS commands, count(DISTINCT tar
              AND target NOT IN (SELECT id FROM call_requests))
            OR (action <> 'delete_call' AND target NOT IN (SELECT id FROM appointments))) AS unknown_targets
 FROM c GROUP BY 1, 2"""
+
+
+def _table_audit_sql(table: str) -> str:
+    from slotwise.sources.schemas import SCHEMAS
+    fields = SCHEMAS[table].fields
+    cols = ", ".join(f.name for f in fields)
+    key = fields[0].name
+    parts = []
+    for f in fields:
+        empty = (f"count(*) FILTER (WHERE {f.name} = '')" if isinstance(f.dataType, StringType)
+                 else "CAST(0 AS BIGINT)")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, {empty} AS empty, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table})) AS repeated_rows, "
+            f"count(*) - (SELECT count(DISTINCT {key}) + max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END) "
+            f"FROM {table}) AS repeated_keys FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+STORED_TABLE_AUDIT_SQL = "\nUNION ALL\n".join(_table_audit_sql(t) for t in STORED_TABLES + REQUEST_LOGS)

@@ -157,3 +157,27 @@ FROM appointments"""
 REMINDER_BACKFILL_SQL = """
 SELECT id, date, email AS recipient, 'Your Appointment Reminder' AS subject FROM appointments
 WHERE date BETWEEN DATE '2025-01-02' AND DATE '2026-12-31'"""
+
+
+def _mail_escape_sql(c: str) -> str:
+    t = f"coalesce({c}, '')"
+    for old, new in [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&#34;"), ("'", "&#39;")]:
+        t = f"replace({t}, '{old.replace(chr(39), chr(39) * 2)}', '{new}')"
+    return t
+
+
+_BODY_SQL = ("'<!DOCTYPE html><html><body><p>Dear ' || " + _mail_escape_sql("name")
+             + " || ',</p><p>This is a reminder that your home visit is scheduled on ' || "
+             "coalesce(CAST(date AS VARCHAR), '') || ' during the ' || " + _mail_escape_sql("slot")
+             + " || ' slot.</p><p>If you need to change it, please contact us.</p></body></html>'")
+
+_DUE_SQL = """date = (SELECT date FROM appointments WHERE date IS NOT NULL
+                      GROUP BY date ORDER BY count(*) DESC, date LIMIT 1)"""
+
+RENDER_REMINDERS_SQL = f"""
+SELECT id, '{DEFAULT_SENDER}' AS sender, email AS recipient, '{SUBJECT}' AS subject, {_BODY_SQL} AS body
+FROM appointments WHERE {_DUE_SQL}"""
+
+REMINDER_OUTBOX_SQL = f"""
+SELECT id, date, '{DEFAULT_SENDER}' AS sender, email AS recipient, '{SUBJECT}' AS subject, {_BODY_SQL} AS body
+FROM appointments WHERE {_DUE_SQL}"""

@@ -33,3 +33,8 @@ def test_table_audit_against_duckdb(spark, odd):
                 assert r["empty"] == empty
             else:
                 assert r["empty"] == 0
+
+
+def test_table_audit_matches_sql(spark, sf001, duck):
+    from tests.conftest import assert_same
+    assert_same(audit.stored_table_audit_job(spark, sf001), duck, audit.STORED_TABLE_AUDIT_SQL)

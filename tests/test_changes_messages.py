@@ -144,3 +144,8 @@ def test_mail_escape_and_links(spark):
 
 def test_bookings_match_sql(spark, sf001, duck):
     assert_same(ch.book_appointments_job(spark, sf001), duck, ch.BOOK_APPOINTMENTS_SQL)
+
+
+def test_reminder_rows_match_sql(spark, sf001, duck):
+    assert_same(ms.render_reminders_job(spark, sf001), duck, ms.RENDER_REMINDERS_SQL)
+    assert_same(ms.reminder_outbox_job(spark, sf001), duck, ms.REMINDER_OUTBOX_SQL)
