@@ -53,9 +53,16 @@ def held_checks(counted: DataFrame) -> DataFrame:
         "client_id", "g", *[F.col(c).alias(f"held_{c}") for c in HELD], F.col("v").alias("check_v"))
 
 
-def booked_groups(counted: DataFrame, checks: DataFrame) -> DataFrame:
-    """(client_id, g, request_id of the booking submit, held fields) per group that booked."""
+def booked_groups(counted: DataFrame, checks: DataFrame, require_otp: bool = False) -> DataFrame:
+    """(client_id, g, request_id of the booking submit, held fields) per group that booked.
+
+    With ``require_otp`` a submit counts only after a successful verify that
+    followed the group's check; an earlier submit changes nothing.
+    """
     submits = counted.where(_ok("submit") & (F.col("g") >= 1))
+    if require_otp:
+        check_v = checks.select("client_id", "g", F.col("check_v").alias("_cv"))
+        submits = submits.join(check_v, ["client_id", "g"]).where(F.col("v") > F.col("_cv")).drop("_cv")
     firsts = earliest_per_key(submits, ["client_id", "g"], ORDER, out="request_id")
     complete = F.lit(True)
     for c in HELD:
@@ -66,7 +73,7 @@ def booked_groups(counted: DataFrame, checks: DataFrame) -> DataFrame:
 def replay_counted(counted: DataFrame, require_otp: bool = False) -> DataFrame:
     """Bookings from events that already carry ``g`` and ``v``."""
     checks = held_checks(counted)
-    booked = booked_groups(counted, checks)
+    booked = booked_groups(counted, checks, require_otp)
     numbered = running_totals(booked, ["client_id"], ["g"], {"k": F.lit(1).cast("long")})
     previous = numbered.select("client_id", (F.col("k") + 1).alias("k"), F.col("g").alias("prev_g"))
     with_prev = (numbered.join(previous, ["client_id", "k"], "left")
@@ -77,14 +84,14 @@ def replay_counted(counted: DataFrame, require_otp: bool = False) -> DataFrame:
     out = (with_prev.join(epoch_start, ["client_id", "epoch_check"]).join(rows, "request_id")
            .select("request_id", "client_id", "ts", *[F.col(f"held_{c}").alias(c) for c in HELD],
                    "name", "address", "email", (F.col("book_v") > F.col("start_v")).alias("otp_verified")))
-    return out.where("otp_verified") if require_otp else out
+    return out
 
 
 def replay_sessions(events: DataFrame, require_otp: bool = False) -> DataFrame:
     """Completed bookings of de-duplicated booking-flow events.
 
-    With ``require_otp`` only verified bookings are emitted (an unverified
-    submit then books nothing, as a stricter form would).
+    With ``require_otp`` a submit books only when a code was verified after
+    the latest successful check; otherwise it changes nothing.
     """
     return replay_counted(count_steps(events), require_otp)
 

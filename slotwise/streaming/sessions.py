@@ -12,6 +12,7 @@ far-future marker flushes every buffer.
 
 from __future__ import annotations
 
+import functools
 import json
 import sys
 
@@ -47,8 +48,12 @@ def _clean(v):
     return v
 
 
-def advance_sessions(key, batches, state):
-    """State function: buffer new steps, apply the final ones in order."""
+def advance_sessions(key, batches, state, require_otp: bool = False):
+    """State function: buffer new steps, apply the final ones in order.
+
+    With ``require_otp`` a submit books only after a successful verify that
+    followed the latest successful check.
+    """
     client = key[0]
     if state.exists:
         held_json, requested, verified, pending_json = state.get
@@ -56,6 +61,8 @@ def advance_sessions(key, batches, state):
         pending = json.loads(pending_json) if pending_json else []
     else:
         held, requested, verified, pending = None, False, False, []
+    fresh = bool(held and len(held) > 4 and held[4])
+    held = held[:4] if held else None
     if not state.hasTimedOut:
         for pdf in batches:
             columns = [[_clean(v) for v in pdf[c].tolist()] if pdf[c].dtype == object else pdf[c].tolist()
@@ -75,38 +82,42 @@ def advance_sessions(key, batches, state):
         if not ok:
             continue
         if kind == "check":
-            held, requested = [date, slot, phone, city], True
+            held, requested, fresh = [date, slot, phone, city], True, False
         elif kind == "verify":
             verified = verified or requested
-        elif kind == "submit" and held and all(x not in (None, "") for x in held):
+            fresh = fresh or requested
+        elif kind == "submit" and held and all(x not in (None, "") for x in held) \
+                and (fresh or not require_otp):
             bookings.append((rid, client, ts_us, *held, name, address, email, verified))
-            held, requested, verified = None, False, False
+            held, requested, verified, fresh = None, False, False, False
+    saved = json.dumps(held + [fresh]) if held else None
     if keep:
-        state.update((json.dumps(held) if held else None, requested, verified, json.dumps(keep)))
+        state.update((saved, requested, verified, json.dumps(keep)))
         state.setTimeoutTimestamp(max(keep[0][0] // 1000, state.getCurrentWatermarkMs()))
     elif held or requested or verified:
-        state.update((json.dumps(held) if held else None, requested, verified, None))
+        state.update((saved, requested, verified, None))
     else:
         state.remove()
     if bookings:
         yield pd.DataFrame(dict(zip(OUTPUT_COLUMNS, map(list, zip(*bookings)))))
 
 
-def track_sessions(events: DataFrame) -> DataFrame:
+def track_sessions(events: DataFrame, require_otp: bool = False) -> DataFrame:
     """Bookings of a stream of booking-flow steps, each emitted once."""
     steps = deduplicated(events).select(
         "client_id", "ts", F.unix_micros("ts").alias("ts_us"), "request_id", "kind",
         F.coalesce("ok", F.lit(False)).alias("ok"), "date", "slot", "phone", "city", "name",
         "address", "email")
+    step_fn = functools.partial(advance_sessions, require_otp=require_otp)
     booked = steps.groupBy("client_id").applyInPandasWithState(
-        advance_sessions, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        step_fn, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     return booked.select("request_id", "client_id", F.timestamp_micros("ts_us").alias("ts"), "date", "slot",
                          "phone", "city", "name", "address", "email", "otp_verified")
 
 
 def track_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        pattern: str | None = None, max_files_per_trigger: int | None = None,
-                       close: bool = True) -> DataFrame:
+                       close: bool = True, require_otp: bool = False) -> DataFrame:
     """Run the session stream over the files present, then (by default) close the input."""
     out = out_dir or new_run_dir(spark, "track_sessions")
     control = f"{out}/control"
@@ -115,7 +126,7 @@ def track_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     def query():
         events = stream_table(spark, tables_dir, "session_events", pattern, max_files_per_trigger)
         events = events.unionByName(stream_table(spark, control, "session_events", "*.parquet"))
-        return (track_sessions(events).writeStream.format("parquet").outputMode("append")
+        return (track_sessions(events, require_otp).writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/bookings"))
 
     run_available(query())

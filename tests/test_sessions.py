@@ -6,27 +6,27 @@ from slotwise.operators import sessions as se
 from tests.conftest import assert_same, rows_of
 
 
-def sequential_replay(rows):
+def sequential_replay(rows, require_otp=False):
     """One-event-at-a-time model of the booking flow, used as the reference."""
     by_client = {}
     for r in sorted(rows, key=lambda r: (r["ts"], r["request_id"])):
         by_client.setdefault(r["client_id"], []).append(r)
     out = {}
     for client, events in by_client.items():
-        held, requested, verified = None, False, False
+        held, requested, verified, fresh = None, False, False, False
         for r in events:
             if not r["ok"]:
                 continue
             if r["kind"] == "check":
                 held = (r["date"], r["slot"], r["phone"], r["city"])
-                requested = True
+                requested, fresh = True, False
             elif r["kind"] == "verify":
                 if requested:
-                    verified = True
+                    verified = fresh = True
             elif r["kind"] == "submit":
-                if held and all(x not in (None, "") for x in held):
+                if held and all(x not in (None, "") for x in held) and (fresh or not require_otp):
                     out[r["request_id"]] = (client, *held, r["name"], r["address"], r["email"], verified)
-                    held, requested, verified = None, False, False
+                    held, requested, verified, fresh = None, False, False, False
     return out
 
 
@@ -119,3 +119,27 @@ def test_lead_time_quantiles_within_rank_bounds(spark, sf001):
             slack = max(1, int(0.01 * n))
             ranks = [i + 1 for i, x in enumerate(values) if x == got]
             assert ranks and any(abs(k - target) <= slack for k in ranks)
+
+
+def test_replay_requiring_a_code_matches_sequential_model(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/session_events.parquet").dropDuplicates(["request_id"])
+    want = sequential_replay([r.asDict() for r in events.collect()], require_otp=True)
+    got = {r["request_id"]: (r["client_id"], r["date"], r["slot"], r["phone"], r["city"], r["name"],
+                             r["address"], r["email"], r["otp_verified"])
+           for r in se.replay_sessions(events, require_otp=True).collect()}
+    assert got == want
+    assert all(v[-1] for v in got.values())
+
+
+def test_stream_requiring_a_code_equals_batch(spark, scratch):
+    import tempfile
+    from slotwise.streaming import sessions as stream_sessions
+    events = _events(spark, [("check", True, CHK), ("submit", True, SUB), ("verify", True, NONE),
+                             ("check", True, CHK2), ("submit", True, SUB), ("verify", True, NONE),
+                             ("submit", True, SUB), ("submit", True, SUB)])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events.write.mode("overwrite").parquet(f"{folder}/steps")
+    got = stream_sessions.track_sessions_job(spark, f"{folder}/steps", pattern="*.parquet", require_otp=True)
+    want = se.replay_sessions(events, require_otp=True)
+    assert rows_of(got) == rows_of(want)
+    assert [r["request_id"] for r in want.collect()] == [7]
