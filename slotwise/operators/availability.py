@@ -58,6 +58,12 @@ def check_availability(requests: DataFrame, slots: DataFrame) -> DataFrame:
                                            (~F.col("taken")).alias("available"))
 
 
+def split_availability(requests: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(free, taken) requests, by whether the ledger holds their pair."""
+    checked = check_availability(requests, slots)
+    return checked.where("available"), checked.where("NOT available")
+
+
 def valid_slot_requests(requests: DataFrame, cutoff_hour: int = rules.DEFAULT_CUTOFF_HOUR) -> DataFrame:
     """Requests passing every slot-check rule, with the parsed date."""
     errors = rules.slot_check_errors(F.col("date"), F.col("slot"), F.col("phone"), F.col("ts"),

@@ -9,6 +9,7 @@ queued, so a rerun for the same day adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -39,19 +40,34 @@ def booking_notifications(appointments: DataFrame) -> DataFrame:
     return out.withColumn("message", F.to_json(F.struct("title", "body")))
 
 
-def reminder_body() -> F.Column:
-    """HTML reminder text with the stored name, date and slot escaped again."""
-    return F.concat(
-        F.lit("<!DOCTYPE html><html><body><p>Dear "), mail_escape(F.col("name")),
-        F.lit(",</p><p>This is a reminder that your home visit is scheduled on "),
-        _text(F.col("date")), F.lit(" during the "), mail_escape(F.col("slot")),
-        F.lit(" slot.</p><p>If you need to change it, please contact us.</p></body></html>"))
+# The reminder e-mail; {name}, {date} and {slot} are filled per booking.
+DEFAULT_TEMPLATE = ("<!DOCTYPE html><html><body><p>Dear {name},</p>"
+                    "<p>This is a reminder that your home visit is scheduled on {date} during the "
+                    "{slot} slot.</p><p>If you need to change it, please contact us.</p></body></html>")
+_PLACEHOLDER = re.compile(r"\{(name|date|slot)\}")
 
 
-def render_reminders(appointments: DataFrame, as_of, sender: str = DEFAULT_SENDER) -> DataFrame:
+def fill_template(template: str = DEFAULT_TEMPLATE) -> F.Column:
+    """The template as one expression: name and slot escaped again, date as yyyy-MM-dd."""
+    values = {"name": mail_escape(F.col("name")), "date": _text(F.col("date")),
+              "slot": mail_escape(F.col("slot"))}
+    parts, last = [], 0
+    for m in _PLACEHOLDER.finditer(template):
+        parts += [F.lit(template[last:m.start()]), values[m.group(1)]]
+        last = m.end()
+    parts.append(F.lit(template[last:]))
+    return F.concat(*parts)
+
+
+def reminder_body(template: str = DEFAULT_TEMPLATE) -> F.Column:
+    return fill_template(template)
+
+
+def render_reminders(appointments: DataFrame, as_of, sender: str = DEFAULT_SENDER,
+                     template: str = DEFAULT_TEMPLATE) -> DataFrame:
     due = appointments.where(F.col("date") == F.lit(due_date(as_of)))
     return due.select("id", F.lit(sender).alias("sender"), F.col("email").alias("recipient"),
-                      F.lit(SUBJECT).alias("subject"), reminder_body().alias("body"))
+                      F.lit(SUBJECT).alias("subject"), reminder_body(template).alias("body"))
 
 
 def review_links(appointments: DataFrame, base_url: str, message: str) -> DataFrame:

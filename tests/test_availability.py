@@ -43,3 +43,12 @@ def test_admission_ties_and_partitioning(spark):
     assert got == {1: "admitted", 2: "Slot not available", 3: "Slot not available"}
     again = {r["request_id"]: r["outcome"] for r in av.admit_bookings(requests.repartition(3), slots).collect()}
     assert again == got
+
+
+def test_split_availability_partitions_requests(spark, sf001):
+    from slotwise.sources.tables import read_requests, scan_table
+    requests, slots = read_requests(spark, sf001, "booking_requests"), scan_table(spark, sf001, "slots")
+    free, taken = av.split_availability(requests, slots)
+    total = av.check_availability(requests, slots).count()
+    assert free.count() + taken.count() == total
+    assert free.join(taken, "request_id").count() == 0

@@ -149,3 +149,11 @@ def test_bookings_match_sql(spark, sf001, duck):
 def test_reminder_rows_match_sql(spark, sf001, duck):
     assert_same(ms.render_reminders_job(spark, sf001), duck, ms.RENDER_REMINDERS_SQL)
     assert_same(ms.reminder_outbox_job(spark, sf001), duck, ms.REMINDER_OUTBOX_SQL)
+
+
+def test_custom_reminder_template(spark):
+    d = dt.date(2030, 1, 2)
+    appointments = _appointments(spark, [(1, "A&B", None, "a@e", None, None, d, "slot1")])
+    body = ms.render_reminders(appointments, "2030-01-01T08:00:00Z",
+                               template="Hi {name}: {date}/{slot} {unknown}").first()["body"]
+    assert body == "Hi A&amp;B: 2030-01-02/slot1 {unknown}"
