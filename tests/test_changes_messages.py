@@ -157,3 +157,21 @@ def test_custom_reminder_template(spark):
     body = ms.render_reminders(appointments, "2030-01-01T08:00:00Z",
                                template="Hi {name}: {date}/{slot} {unknown}").first()["body"]
     assert body == "Hi A&amp;B: 2030-01-02/slot1 {unknown}"
+
+
+def test_published_change_reads_back(spark, sf001):
+    from slotwise.sources.sinks import publish_tables, read_output, table_version
+    actions = spark.read.parquet(f"{sf001}/admin_actions.parquet").distinct()
+    appointments = spark.read.parquet(f"{sf001}/appointments.parquet")
+    approved = spark.read.parquet(f"{sf001}/approved_appointments.parquet")
+    outcomes, remaining, added = ch.approve_appointments(actions, appointments, approved)
+    paths = publish_tables(spark, "test_approvals", replaced={"appointments": remaining},
+                           added={"approved_appointments": added}, outputs={"outcomes": outcomes})
+    assert spark.read.text(f"{paths['run']}/_published").count() == 3
+    new_pending = table_version(spark, appointments, paths, "appointments")
+    new_done = table_version(spark, approved, paths, "approved_appointments")
+    moved = read_output(spark, paths, "outcomes").where("outcome = 'approved'").count()
+    assert new_pending.count() == appointments.count() - moved
+    assert new_done.count() == approved.count() + moved
+    assert new_pending.count() + new_done.count() == appointments.count() + approved.count()
+    assert table_version(spark, approved, paths, "slots") is approved
