@@ -197,3 +197,35 @@ FROM appointments WHERE {_DUE_SQL}"""
 REMINDER_OUTBOX_SQL = f"""
 SELECT id, date, '{DEFAULT_SENDER}' AS sender, email AS recipient, '{SUBJECT}' AS subject, {_BODY_SQL} AS body
 FROM appointments WHERE {_DUE_SQL}"""
+
+
+# A deliverable address: something, one '@', a domain with a dot; no spaces.
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
+
+
+def unreachable_reminders(appointments: DataFrame, as_of) -> DataFrame:
+    """Bookings due after ``as_of`` whose reminder cannot be delivered.
+
+    reason is 'missing' for a null or blank address and 'malformed' when
+    the stored text is not a single user@domain address.
+    """
+    due = appointments.where(F.col("date") == F.lit(due_date(as_of)))
+    email = F.trim(F.col("email"))
+    reason = (F.when(F.col("email").isNull() | (email == ""), F.lit("missing"))
+              .when(~F.col("email").rlike(EMAIL_PATTERN), F.lit("malformed")))
+    return (due.select("id", "name", "phone", "date", "slot", "email", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def unreachable_reminders_job(spark, tables_dir, as_of: str | None = None):
+    appointments = scan_table(spark, tables_dir, "appointments")
+    return unreachable_reminders(appointments, as_of or _default_as_of(appointments))
+
+
+UNREACHABLE_REMINDERS_SQL = f"""
+SELECT id, name, phone, date, slot, email,
+       CASE WHEN email IS NULL OR trim(email) = '' THEN 'missing'
+            WHEN NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+') THEN 'malformed' END AS reason
+FROM appointments
+WHERE {_DUE_SQL}
+  AND (email IS NULL OR trim(email) = '' OR NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'))"""

@@ -175,3 +175,17 @@ def test_published_change_reads_back(spark, sf001):
     assert new_done.count() == approved.count() + moved
     assert new_pending.count() + new_done.count() == appointments.count() + approved.count()
     assert table_version(spark, approved, paths, "slots") is approved
+
+
+def test_unreachable_reminders(spark, sf001, duck, odd):
+    from tests.conftest import duck_for
+    assert_same(ms.unreachable_reminders_job(spark, sf001), duck, ms.UNREACHABLE_REMINDERS_SQL)
+    assert_same(ms.unreachable_reminders_job(spark, odd), duck_for(odd), ms.UNREACHABLE_REMINDERS_SQL)
+    d = dt.date(2030, 1, 2)
+    # Made-up addresses for the test.
+    rows = [(1, "a", None, None, None, None, d, "slot1"), (2, "b", None, "  ", None, None, d, "slot1"),
+            (3, "c", None, "nope", None, None, d, "slot1"), (4, "d", None, "a@b.co", None, None, d, "slot1"),
+            (5, "e", None, "a b@c.de", None, None, d, "slot1"), (6, "f", None, "x@y.z", None, None, None, None)]
+    got = {r["id"]: r["reason"] for r in ms.unreachable_reminders(_appointments(spark, rows),
+                                                                   "2030-01-01T08:00:00Z").collect()}
+    assert got == {1: "missing", 2: "missing", 3: "malformed", 5: "malformed"}
