@@ -123,8 +123,13 @@ def admin_action_replay(actions: DataFrame, appointments: DataFrame, approved: D
     return outcomes, remaining, added, new_slots, new_calls
 
 
-def register_callbacks(posts: DataFrame, customers: DataFrame, call_requests: DataFrame):
-    """Returns (outcomes, customers added, call requests added)."""
+def register_callbacks(posts: DataFrame, customers: DataFrame, call_requests: DataFrame | None,
+                       call_id_base: int | None = None):
+    """Returns (outcomes, customers added, call requests added).
+
+    ``call_id_base`` (the largest call request id so far) spares a scan of
+    ``call_requests`` when the caller already knows it.
+    """
     requests = posts.select("request_id", "ts", "name", "phone")
     rejected = is_blank(F.col("name")) | is_blank(F.col("phone"))
     accepted = requests.where(~rejected).join(first_customer_by_phone(customers), "phone", "left")
@@ -137,8 +142,8 @@ def register_callbacks(posts: DataFrame, customers: DataFrame, call_requests: Da
                 .select("request_id", "ts", "name",
                         F.coalesce("customer_id", "new_customer_id").alias("customer_id"),
                         F.coalesce(F.col("request_id") == F.col("_creator"), F.lit(False)).alias("new_customer")))
-    queued = with_positions(resolved, ARRIVAL, out="call_request_id",
-                            start=high_water_mark(call_requests) + 1)
+    call_base = call_id_base if call_id_base is not None else high_water_mark(call_requests)
+    queued = with_positions(resolved, ARRIVAL, out="call_request_id", start=call_base + 1)
     outcomes = requests.join(queued.select("request_id", "customer_id", "new_customer", "call_request_id"),
                              "request_id", "left").select(
         "request_id",
@@ -155,17 +160,23 @@ def register_callbacks(posts: DataFrame, customers: DataFrame, call_requests: Da
 CHAT_FIELDS = ["name", "email", "phone", "question"]
 
 
-def append_with_ids(rows: DataFrame, table: DataFrame, order=ARRIVAL) -> DataFrame:
-    """Rows with consecutive ids above ``table``'s largest, in ``order`` (bag union)."""
-    return with_positions(rows, order, out="id", start=high_water_mark(table) + 1)
+def append_with_ids(rows: DataFrame, table: DataFrame | None, order=ARRIVAL,
+                    id_base: int | None = None) -> DataFrame:
+    """Rows with consecutive ids above ``table``'s largest (or ``id_base``), in ``order``.
+
+    A bag union: rows equal in content are appended again.
+    """
+    base = id_base if id_base is not None else high_water_mark(table)
+    return with_positions(rows, order, out="id", start=base + 1)
 
 
-def save_chat_queries(posts: DataFrame, chat_queries: DataFrame):
+def save_chat_queries(posts: DataFrame, chat_queries: DataFrame | None, id_base: int | None = None):
     """Returns (outcomes, chat rows added)."""
     missing = F.lit(False)
     for c in CHAT_FIELDS:
         missing = missing | is_blank(F.col(c))
-    saved = append_with_ids(posts.where(~missing).select("request_id", "ts", *CHAT_FIELDS), chat_queries)
+    saved = append_with_ids(posts.where(~missing).select("request_id", "ts", *CHAT_FIELDS), chat_queries,
+                            id_base=id_base)
     outcomes = posts.join(saved.select("request_id", "id"), "request_id", "left").select(
         "request_id",
         F.when(missing, F.lit(rules.MSG_CHAT_MISSING)).otherwise(F.lit("saved")).alias("outcome"), "id")
@@ -192,20 +203,26 @@ def booking_messages(requests: DataFrame) -> DataFrame:
     return requests.select("*", msgs.alias("messages"))
 
 
-def book_appointments(requests: DataFrame, slots: DataFrame, appointments: DataFrame,
-                      customers: DataFrame):
-    """Returns (outcomes, appointments added, customers added, slots added, notifications)."""
+def book_appointments(requests: DataFrame, slots: DataFrame, appointments: DataFrame | None,
+                      customers: DataFrame | None, appointment_id_base: int | None = None,
+                      customer_id_base: int | None = None):
+    """Returns (outcomes, appointments added, customers added, slots added, notifications).
+
+    The id bases (largest ids so far) spare scans of the two tables when
+    the caller already knows them.
+    """
     checked = booking_messages(requests)
     valid = checked.where(F.size("messages") == 0).select(
         "request_id", "ts", parse_ymd(F.col("date")).alias("date"), "slot")
     admitted = admit(valid, slots)
-    appt_base = high_water_mark(appointments)
+    appt_base = appointment_id_base if appointment_id_base is not None else high_water_mark(appointments)
+    cust_base = customer_id_base if customer_id_base is not None else high_water_mark(customers)
     booked = with_positions(admitted.where(F.col("outcome") == ADMITTED), ARRIVAL,
                             out="appointment_id", start=appt_base + 1)
     detail = checked.select("request_id", "phone", "city",
                             *[rules.cleaned(F.col(c)).alias(c) for c in ["name", "address", "email"]])
     booked = booked.join(detail, "request_id").withColumn(
-        "customer_id", F.col("appointment_id") - F.lit(appt_base) + F.lit(high_water_mark(customers)))
+        "customer_id", F.col("appointment_id") - F.lit(appt_base) + F.lit(cust_base))
     outcome = (F.when(F.size("messages") > 0, F.lit("rejected"))
                .when(F.col("appointment_id").isNull(), F.lit(rules.MSG_SLOT_TAKEN))
                .otherwise(F.lit("booked")))

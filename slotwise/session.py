@@ -11,14 +11,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time (dates of timestamps are
-# UTC dates), adaptive execution with skew-join splitting, and no UI server.
+# Settings the jobs are tuned for: UTC session time, adaptive execution with
+# skew-join splitting, footer-answered aggregates and no UI server.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Answer max(id) and counts from Parquet footers where a plan allows it.
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -89,3 +89,32 @@ def empty_control(spark: SparkSession, control_dir: str, table: str) -> None:
         spark.read.schema(SCHEMAS[table]).parquet(control_dir)
     except AnalysisException:
         spark.createDataFrame([], SCHEMAS[table]).coalesce(1).write.parquet(control_dir)
+
+
+class IdHighWaterMark:
+    """Largest id of a table plus the ids earlier micro-batches appended to it.
+
+    The value is kept on the Spark driver between consecutive batches, so a
+    batch never scans the whole table for its maximum.  After a restart (or
+    any batch out of sequence) it is rebuilt once from the table and the
+    committed batch folders.
+    """
+
+    def __init__(self, spark: SparkSession, table: DataFrame, folder: str, column: str = "id"):
+        self.spark, self.table, self.folder, self.column = spark, table, folder, column
+        self._base: int | None = None
+        self._last_batch: int | None = None
+        self._value = 0
+
+    def before(self, batch_id: int) -> int:
+        if self._last_batch is None or batch_id != self._last_batch + 1:
+            if self._base is None:
+                self._base = int(self.table.agg(F.max(self.column)).first()[0] or 0)
+            added = read_batches(self.spark, self.folder, f"{self.column} BIGINT", before=batch_id)
+            self._value = max(self._base, int(added.agg(F.max(self.column)).first()[0] or 0))
+        return self._value
+
+    def after(self, batch_id: int, appended: DataFrame) -> None:
+        top = appended.agg(F.max(self.column)).first()[0]
+        self._value = max(self._value, int(top or 0))
+        self._last_batch = batch_id

@@ -18,13 +18,10 @@ from slotwise.operators.validation import rejection_report
 from slotwise.session import new_run_dir
 from slotwise.sources.ingest import ingest_requests
 from slotwise.sources.tables import scan_table
-from slotwise.streaming.common import (deduplicated, read_batches, run_available, stream_table,
-                                       write_batch)
+from slotwise.streaming.common import (IdHighWaterMark, deduplicated, read_batches, run_available,
+                                       stream_table, write_batch)
 
-CHAT = "id BIGINT, name STRING, email STRING, phone STRING, question STRING"
 CUSTOMER = "id BIGINT, name STRING, address STRING, email STRING, phone STRING, city STRING"
-CALL = "id BIGINT, customer_id BIGINT, name STRING"
-APPOINTMENT = CUSTOMER + ", date DATE, slot STRING"
 SLOT = "date DATE, slot STRING"
 
 
@@ -65,26 +62,31 @@ def raw_ingest_stream(spark: SparkSession, raw: DataFrame, out: str) -> None:
 
 
 def chat_intake_stream(spark: SparkSession, posts: DataFrame, chat_queries: DataFrame, out: str) -> None:
+    ids = IdHighWaterMark(spark, chat_queries, f"{out}/chat_queries")
+
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.where(F.col("form") == "chat").persist()
-        inbox = _grown(spark, chat_queries, f"{out}/chat_queries", CHAT, batch_id)
-        outcomes, added = changes.save_chat_queries(df, inbox)
+        outcomes, added = changes.save_chat_queries(df, None, id_base=ids.before(batch_id))
         write_batch(added, f"{out}/chat_queries", batch_id)
         write_batch(outcomes, f"{out}/outcomes", batch_id)
+        ids.after(batch_id, added)
         df.unpersist()
     run_available(_start(deduplicated(posts), batch, f"{out}/checkpoint"))
 
 
 def callback_registration_stream(spark: SparkSession, posts: DataFrame, customers: DataFrame,
                                  call_requests: DataFrame, out: str) -> None:
+    call_ids = IdHighWaterMark(spark, call_requests, f"{out}/call_requests")
+
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.where(F.col("form") == "callback").persist()
         known = _grown(spark, customers, f"{out}/customers", CUSTOMER, batch_id)
-        queue = _grown(spark, call_requests, f"{out}/call_requests", CALL, batch_id)
-        outcomes, new_customers, new_calls = changes.register_callbacks(df, known, queue)
+        outcomes, new_customers, new_calls = changes.register_callbacks(
+            df, known, None, call_id_base=call_ids.before(batch_id))
         write_batch(new_customers, f"{out}/customers", batch_id)
         write_batch(new_calls, f"{out}/call_requests", batch_id)
         write_batch(outcomes, f"{out}/outcomes", batch_id)
+        call_ids.after(batch_id, new_calls)
         df.unpersist()
     run_available(_start(deduplicated(posts), batch, f"{out}/checkpoint"))
 
@@ -92,17 +94,22 @@ def callback_registration_stream(spark: SparkSession, posts: DataFrame, customer
 def booking_feed(spark: SparkSession, requests: DataFrame, slots: DataFrame, appointments: DataFrame,
                  customers: DataFrame, out: str) -> None:
     """Book as requests arrive; notify only after a batch's rows are written."""
+    appt_ids = IdHighWaterMark(spark, appointments, f"{out}/appointments")
+    cust_ids = IdHighWaterMark(spark, customers, f"{out}/customers")
+
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         ledger = _grown(spark, slots, f"{out}/slots", SLOT, batch_id)
-        appts = _grown(spark, appointments.select("id"), f"{out}/appointments", "id BIGINT", batch_id)
-        custs = _grown(spark, customers.select("id"), f"{out}/customers", "id BIGINT", batch_id)
-        outcomes, new_appts, new_custs, new_slots, notes = changes.book_appointments(df, ledger, appts, custs)
+        outcomes, new_appts, new_custs, new_slots, notes = changes.book_appointments(
+            df, ledger, None, None, appointment_id_base=appt_ids.before(batch_id),
+            customer_id_base=cust_ids.before(batch_id))
         write_batch(new_appts, f"{out}/appointments", batch_id)
         write_batch(new_custs, f"{out}/customers", batch_id)
         write_batch(new_slots, f"{out}/slots", batch_id)
         write_batch(notes, f"{out}/notifications", batch_id)
         write_batch(outcomes, f"{out}/outcomes", batch_id)
+        appt_ids.after(batch_id, new_appts)
+        cust_ids.after(batch_id, new_custs)
         df.unpersist()
     run_available(_start(deduplicated(requests), batch, f"{out}/checkpoint"))
 
