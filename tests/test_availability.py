@@ -33,6 +33,7 @@ def test_free_slot_ranges(spark):
 
 def test_admission_ties_and_partitioning(spark):
     ts = dt.datetime(2030, 1, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up booking requests for the test.
     rows = [(2, ts, "2030-02-01", "slot1", "+1234567", "c", "n", "a", "e"),
             (1, ts, "2030-02-01", "slot1", "+1234567", "c", "n", "a", "e"),
             (3, ts, "2030-02-02", "slot1", "+1234567", "c", "n", "a", "e")]

@@ -49,6 +49,7 @@ def test_approval_conserves_rows(spark, sf001):
 def test_repeated_approval_and_shared_slot_cancel(spark):
     d = dt.date(2030, 1, 1)
     ts = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up bookings and staff commands for the test.
     appointments = _appointments(spark, [(1, "a", "x", "e", "p", "c", d, "slot1"),
                                          (2, "b", "x", "e", "p", "c", d, "slot1")])
     approved = spark.createDataFrame([(10, "z", None, None, None, None, d, "slot2", None)],
@@ -74,6 +75,7 @@ def test_repeated_approval_and_shared_slot_cancel(spark):
 
 def test_callbacks_new_phone_reused(spark):
     ts = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up callback posts and customers for the test.
     posts = spark.createDataFrame(
         [(1, ts, "A", "+100"), (2, ts + dt.timedelta(seconds=1), "B", "+100"), (3, ts, "", "+100"),
          (4, ts, "C", "+7")], "request_id bigint, ts timestamp, name string, phone string")
@@ -92,6 +94,7 @@ def test_callbacks_new_phone_reused(spark):
 
 def test_book_appointments_rules(spark):
     ts = dt.datetime(2030, 1, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up booking requests for the test.
     rows = [(1, ts, "2030-02-01", "slot1", "+1234567", "Town", " Ann ", "1/2 A&B", "nope"),
             (2, ts, "2030-02-01", "slot1", "+1234567", "Town", "Bob", "x", "e"),
             (3, ts, "2030-02-02", "slot1", "+1234567", None, "Cy", "x", "e"),
@@ -130,6 +133,7 @@ def test_reminders_rerun_adds_nothing(spark, sf001):
 
 def test_mail_escape_and_links(spark):
     d = dt.date(2030, 1, 2)
+    # Made-up stored bookings for the test.
     appointments = _appointments(spark, [(1, "O&#x27;Neil <b>", None, None, None, None, d, "slot\"1'"),
                                          (2, None, None, None, "+9 9", None, d, None)])
     bodies = {r["id"]: r["body"] for r in ms.render_reminders(appointments, "2030-01-01T10:00:00Z").collect()}
@@ -153,6 +157,7 @@ def test_reminder_rows_match_sql(spark, sf001, duck):
 
 def test_custom_reminder_template(spark):
     d = dt.date(2030, 1, 2)
+    # A made-up booking for the test.
     appointments = _appointments(spark, [(1, "A&B", None, "a@e", None, None, d, "slot1")])
     body = ms.render_reminders(appointments, "2030-01-01T08:00:00Z",
                                template="Hi {name}: {date}/{slot} {unknown}").first()["body"]

@@ -33,6 +33,7 @@ def _approved(spark, rows):
 
 def test_grouping_edge_cases(spark):
     d = dt.date(2025, 1, 2)
+    # Made-up completed visits for the test.
     rows = [(5, "Ann", "a2", None, "p1", "X", d, "slot1", None),
             (3, "Ann", None, None, "p1", "X", d, "slot2", ""),
             (4, "ANN", "a3", None, "p1", "X", d, "slot1", "r"),

@@ -54,6 +54,7 @@ def _events(spark, rows):
                                        "name string, address string, email string")
 
 
+# Made-up booking-flow payloads for the tests.
 CHK = ("2030-02-01", "slot1", "+111", "Town", None, None, None)
 CHK2 = ("2030-02-02", "slot2", "+222", "Town", None, None, None)
 SUB = (None, None, None, None, "Ann", "addr", "a@e")

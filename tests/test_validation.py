@@ -23,6 +23,7 @@ def test_slot_rules_edge_cases(spark):
     utc = dt.timezone.utc
     day = dt.datetime(2025, 3, 10, 2, 59, 59, tzinfo=utc)
     late = dt.datetime(2025, 3, 10, 3, 0, 0, tzinfo=utc)
+    # Made-up slot requests for the test.
     rows = [(1, day, "2025-03-10", "slot1", "+4470000000", "c", "n", "a", "e"),
             (2, late, "2025-03-10", "slot1", "+4470000000", "c", "n", "a", "e"),
             (3, day, "2025-03-09", "", "x", "c", "n", "a", "e"),
@@ -43,6 +44,7 @@ def test_slot_rules_edge_cases(spark):
 
 def test_cleaning_edge_cases(spark):
     ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up booking details for the test.
     rows = [(1, ts, None, None, None, None, "\t ", " 1/2 A&B <Block> \"C\" ", "nope"),
             (2, ts, None, None, None, None, " O'Neil `x` \\﻿", "", None)]
     got = {r["request_id"]: r for r in v.clean_booking_details(_requests(spark, rows)).collect()}
@@ -57,6 +59,7 @@ def test_cleaning_edge_cases(spark):
 
 
 def test_otp_and_fields_edge_cases(spark):
+    # Made-up code checks and form posts for the test.
     attempts = spark.createDataFrame(
         [(1, 3, False, "approved"), (2, 5, False, "approved"), (3, 5, True, None),
          (4, 6, True, "Approved"), (5, 4, True, "approved"), (6, None, True, "approved")],
