@@ -41,9 +41,10 @@ def client_activity_hourly_stream_job(spark: SparkSession, tables_dir: str, out_
 
     run_available(query())
     if close:
-        for marker in (1, 2):
-            close_input(spark, control, "session_events", marker)
-            run_available(query())
+        # The marker's batch moves the watermark past every row; the trigger
+        # then runs one more batch without data, which fires every timeout.
+        close_input(spark, control, "session_events", 1)
+        run_available(query())
     return spark.read.parquet(f"{out}/hourly")
 
 
