@@ -3,8 +3,9 @@
 A patient is a group of ``approved_appointments`` rows with exactly equal
 (name, phone); case and white space matter and null is a value of its own
 (``groupBy`` and null-safe joins keep null keys together).  Search by name
-ignores case.  Visit numbers come from the skew-safe numbering plan, so a
-patient with a third of all visits is still spread over many tasks.
+ignores case.  Visit numbers come from a per-patient window once the largest
+patient is known to fit a task, and from the range-sliced numbering plan
+otherwise, so a patient with a third of all visits is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.plans.ordering import with_positions
+from slotwise.plans.ordering import MAX_ROWS_PER_KEY, number_within
 from slotwise.sources.tables import scan_table
 
 PATIENT = ["name", "phone"]
@@ -54,13 +55,12 @@ def patient_history(approved: DataFrame, q: str | None = None) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("id", "date", "slot", "remarks"))).alias("visits"))
 
 
-def history_lines(approved: DataFrame) -> DataFrame:
+def history_lines(approved: DataFrame, max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
     """One line per visit with patient details, visit count and visit number."""
-    numbered = with_positions(approved, [*PATIENT, "id"], out="_pos")
-    stats = numbered.groupBy(*PATIENT).agg(
+    numbered = number_within(approved, PATIENT, ["id"], "visit_no", max_rows_per_key)
+    stats = approved.groupBy(*PATIENT).agg(
         F.count(F.lit(1)).alias("visit_count"),
-        F.min_by("address", "id").alias("first_address"),
-        F.min("_pos").alias("_first_pos"))
+        F.min_by("address", "id").alias("first_address"))
     s = stats.alias("s")
     v = numbered.alias("v")
     joined = v.join(s, _same_patient(v, s))
@@ -68,14 +68,15 @@ def history_lines(approved: DataFrame) -> DataFrame:
         F.col("v.name").alias("name"), F.col("v.phone").alias("phone"),
         F.col("s.first_address").alias("address"),
         F.col("s.visit_count").alias("visit_count"),
-        (F.col("v._pos") - F.col("s._first_pos") + 1).cast("int").alias("visit_no"),
+        F.col("v.visit_no").cast("int").alias("visit_no"),
         F.col("v.id").alias("id"), F.col("v.date").alias("date"),
         F.col("v.slot").alias("slot"), F.col("v.remarks").alias("remarks"))
 
 
-def patient_history_report(approved: DataFrame, q: str) -> DataFrame:
+def patient_history_report(approved: DataFrame, q: str,
+                           max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
     """History lines of the patients whose name matches ``q`` ignoring case."""
-    return history_lines(search_visits(approved, q)).select(
+    return history_lines(search_visits(approved, q), max_rows_per_key).select(
         "name", "phone", "address", "visit_count", "visit_no", "date", "slot", "remarks")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.dates import parse_ymd, utc_date
 from slotwise.functions.text import is_blank
-from slotwise.plans.ordering import earliest_per_key, running_totals
+from slotwise.plans.ordering import MAX_ROWS_PER_KEY, earliest_per_key, running_totals
 from slotwise.sources.tables import read_requests
 
 ORDER = ["ts", "request_id"]
@@ -41,10 +41,11 @@ def _ok(kind: str):
     return (F.col("kind") == kind) & F.coalesce(F.col("ok"), F.lit(False))
 
 
-def count_steps(events: DataFrame) -> DataFrame:
+def count_steps(events: DataFrame, max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
     """Add ``g`` (successful checks so far) and ``v`` (successful verifies so far) per client."""
     return running_totals(events, ["client_id"], ORDER, {
-        "g": _ok("check").cast("long"), "v": _ok("verify").cast("long")})
+        "g": _ok("check").cast("long"), "v": _ok("verify").cast("long")},
+        max_rows_per_key=max_rows_per_key)
 
 
 def held_checks(counted: DataFrame) -> DataFrame:
@@ -70,11 +71,13 @@ def booked_groups(counted: DataFrame, checks: DataFrame, require_otp: bool = Fal
     return firsts.join(checks, ["client_id", "g"]).where(complete)
 
 
-def replay_counted(counted: DataFrame, require_otp: bool = False) -> DataFrame:
+def replay_counted(counted: DataFrame, require_otp: bool = False,
+                   max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
     """Bookings from events that already carry ``g`` and ``v``."""
     checks = held_checks(counted)
     booked = booked_groups(counted, checks, require_otp)
-    numbered = running_totals(booked, ["client_id"], ["g"], {"k": F.lit(1).cast("long")})
+    numbered = running_totals(booked, ["client_id"], ["g"], {"k": F.lit(1).cast("long")},
+                              max_rows_per_key=max_rows_per_key)
     previous = numbered.select("client_id", (F.col("k") + 1).alias("k"), F.col("g").alias("prev_g"))
     with_prev = (numbered.join(previous, ["client_id", "k"], "left")
                  .withColumn("epoch_check", F.coalesce("prev_g", F.lit(0)) + 1))
@@ -87,13 +90,16 @@ def replay_counted(counted: DataFrame, require_otp: bool = False) -> DataFrame:
     return out
 
 
-def replay_sessions(events: DataFrame, require_otp: bool = False) -> DataFrame:
+def replay_sessions(events: DataFrame, require_otp: bool = False,
+                    max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
     """Completed bookings of de-duplicated booking-flow events.
 
     With ``require_otp`` a submit books only when a code was verified after
-    the latest successful check; otherwise it changes nothing.
+    the latest successful check; otherwise it changes nothing.  Clients with
+    more than ``max_rows_per_key`` events (or all, when None) are spread over
+    range slices.
     """
-    return replay_counted(count_steps(events), require_otp)
+    return replay_counted(count_steps(events, max_rows_per_key), require_otp, max_rows_per_key)
 
 
 def client_booking_counts(events: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Ordering plans that never put a whole table or a hot key in one task.
 
 A global ``row_number()`` runs in a single partition and a window
-partitioned by a hot key runs that key in one task.  Both helpers here
+partitioned by a hot key runs that key in one task.  The helpers here
 range-partition on the full (unique) sort order instead, so every task gets
 an even slice whatever the key skew, and stitch the slices together with a
 small per-partition summary table whose size is the partition count.
+Running sums take the plain per-key window only after checking that no key
+group is larger than a task should sort.
 """
 
 from __future__ import annotations
@@ -69,16 +71,37 @@ def with_positions(df: DataFrame, order: Sequence, out: str = "position",
             .sortWithinPartitions(out))
 
 
+# Largest key group a single task may sort for a running sum.  Beyond it
+# the group is spread over range slices.
+MAX_ROWS_PER_KEY = 1_000_000
+
+
 def running_totals(df: DataFrame, key: Sequence[str], order: Sequence,
-                   sums: dict[str, Column], partitions: int | None = None) -> DataFrame:
+                   sums: dict[str, Column], partitions: int | None = None,
+                   max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
     """Add, per ``key`` group, inclusive running sums following ``order``.
 
-    Equivalent to ``sum(expr).over(partitionBy(key).orderBy(order))`` with a
-    rows frame, but a hot key is spread over many range slices: each slice
-    computes local sums, and a carry table (one row per slice and key)
-    supplies the totals of earlier slices of the same key.
+    The largest group is measured first (one aggregate, combined
+    map-side).  When every group holds at most ``max_rows_per_key`` rows a
+    window partitioned by ``key`` does the work; otherwise (or when
+    ``max_rows_per_key`` is None) a hot key is spread over many range
+    slices: each slice computes local sums, and a carry table (one row per
+    slice and key) supplies the totals of earlier slices of the same key.
     """
     order_cols = _cols(order)
+    if max_rows_per_key is not None:
+        largest = df.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+        if largest <= max_rows_per_key:
+            frame = (Window.partitionBy(*key).orderBy(*order_cols)
+                     .rowsBetween(Window.unboundedPreceding, 0))
+            return df.select("*", *[F.sum(e).over(frame).cast("long").alias(name)
+                                    for name, e in sums.items()])
+    return sliced_running_totals(df, key, order_cols, sums, partitions)
+
+
+def sliced_running_totals(df: DataFrame, key: Sequence[str], order_cols: list[Column],
+                          sums: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """``running_totals`` over range slices, whatever the key skew."""
     n = _partitions(df, partitions)
     sliced = _checkpoint(df.repartitionByRange(n, *[F.col(k) for k in key], *order_cols)
                          .withColumn(_PART, F.spark_partition_id()))
@@ -99,6 +122,30 @@ def running_totals(df: DataFrame, key: Sequence[str], order: Sequence,
     return joined.drop(_PART, *[f"_l_{n_}" for n_ in sums], *[f"_c_{n_}" for n_ in sums])
 
 
+def number_within(df: DataFrame, key: Sequence[str], order: Sequence, out: str,
+                  max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each ``key`` group following ``order``.
+
+    Null keys form a group of their own.  After checking that no group
+    holds more than ``max_rows_per_key`` rows a per-key window numbers them;
+    otherwise rows are numbered globally over range slices and each group's
+    first position is subtracted.
+    """
+    order_cols = _cols(order)
+    if max_rows_per_key is not None:
+        largest = df.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+        if largest <= max_rows_per_key:
+            w = Window.partitionBy(*key).orderBy(*order_cols)
+            return df.withColumn(out, F.row_number().over(w).cast("long"))
+    numbered = with_positions(df, [*[F.col(k) for k in key], *order_cols], out="_pos")
+    firsts = numbered.groupBy(*key).agg(F.min("_pos").alias("_first"))
+    f = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_first")
+    cond = [numbered[k].eqNullSafe(f[f"_k_{k}"]) for k in key]
+    return (numbered.join(f, cond)
+            .withColumn(out, (F.col("_pos") - F.col("_first") + 1).cast("long"))
+            .drop("_pos", "_first", *[f"_k_{k}" for k in key]))
+
+
 def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                      out: str = "winner") -> DataFrame:
     """One row per ``key`` with the last column of ``order`` of its earliest row.

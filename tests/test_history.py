@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from slotwise.operators import history as h
@@ -14,6 +16,13 @@ def test_history_lines_matches_sql(spark, sf001, duck):
     assert_same(h.history_lines_job(spark, sf001), duck, h.HISTORY_LINES_SQL)
 
 
+@pytest.mark.parametrize("max_rows_per_key", [None, 3])
+def test_sliced_visit_numbers_match_sql(spark, sf001, duck, max_rows_per_key):
+    # Both take the range-slice path: None always, 3 because some patient has more visits.
+    approved = spark.read.parquet(f"{sf001}/approved_appointments.parquet")
+    assert_same(h.history_lines(approved, max_rows_per_key), duck, h.HISTORY_LINES_SQL)
+
+
 def test_search_and_counts_match_sql(spark, sf001, duck):
     assert_same(h.search_visits_job(spark, sf001), duck, h.SEARCH_VISITS_SQL)
     assert_same(h.visit_counts_job(spark, sf001), duck, h.VISIT_COUNTS_SQL)

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from slotwise.operators import sessions as se
@@ -30,12 +31,14 @@ def sequential_replay(rows, require_otp=False):
     return out
 
 
-def test_replay_matches_sequential_model(spark, sf001):
+@pytest.mark.parametrize("max_rows_per_key", [None, 10**9, 50])
+def test_replay_matches_sequential_model(spark, sf001, max_rows_per_key):
+    # None and 50 spread clients over range slices; 10**9 uses per-client windows.
     events = spark.read.parquet(f"{sf001}/session_events.parquet").dropDuplicates(["request_id"])
     want = sequential_replay([r.asDict() for r in events.collect()])
     got = {r["request_id"]: (r["client_id"], r["date"], r["slot"], r["phone"], r["city"], r["name"],
                              r["address"], r["email"], r["otp_verified"])
-           for r in se.replay_sessions(events).collect()}
+           for r in se.replay_sessions(events, max_rows_per_key=max_rows_per_key).collect()}
     assert got == want
 
 
