@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.functions.text import unicode_trim
 from slotwise.session import work_dir
 from slotwise.sources.tables import read_requests, scan_table
 
@@ -74,7 +75,7 @@ def frequent_callback_phones(posts: DataFrame, share: float = 0.005) -> DataFram
 def identity_links(customers: DataFrame) -> DataFrame:
     """(id, key) memberships: digits of the phone and the normalised e-mail."""
     digits = F.regexp_replace(F.col("phone"), "[^0-9]", "")
-    mail = F.lower(F.trim(F.col("email")))
+    mail = F.lower(unicode_trim(F.col("email")))
     by_phone = customers.select("id", F.concat(F.lit("p:"), digits).alias("key")).where(
         digits.isNotNull() & (digits != ""))
     by_mail = customers.select("id", F.concat(F.lit("e:"), mail).alias("key")).where(
@@ -187,14 +188,17 @@ WITH p AS (SELECT DISTINCT request_id, phone FROM form_posts
      c AS (SELECT phone, count(*) AS posts_approx FROM p GROUP BY phone)
 SELECT phone, posts_approx FROM c WHERE posts_approx >= 0.005 * (SELECT count(*) FROM p)"""
 
-CUSTOMER_IDENTITY_GROUPS_SQL = """
+_WS_SQL = r"[\t\n\x{000B}\f\r \p{Z}\x{0085}\x{FEFF}]"
+_MAIL_KEY_SQL = f"lower(regexp_replace(email, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'))"
+
+CUSTOMER_IDENTITY_GROUPS_SQL = f"""
 WITH RECURSIVE
 links AS (
   SELECT id, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') AS key FROM customers
   WHERE regexp_replace(phone, '[^0-9]', '', 'g') <> ''
   UNION ALL
-  SELECT id, 'e:' || lower(trim(email)) FROM customers
-  WHERE email IS NOT NULL AND lower(trim(email)) <> ''),
+  SELECT id, 'e:' || {_MAIL_KEY_SQL} FROM customers
+  WHERE email IS NOT NULL AND {_MAIL_KEY_SQL} <> ''),
 edges AS (SELECT a.id AS src, b.id AS dst FROM links a JOIN links b ON a.key = b.key),
 reach(src, dst) AS (
   SELECT id, id FROM customers

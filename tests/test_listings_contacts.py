@@ -65,7 +65,7 @@ def test_identity_groups_match_recursive_sql(spark, sf0001):
 def test_identity_groups_chain(spark):
     # A chain linked alternately by phone and e-mail is one group.
     rows = [(1, "a", None, " X@ex.com", "+1 (0)1", None),
-            (2, "b", None, "x@ex.com ", "22", None),
+            (2, "b", None, "x@ex.com\t", "22", None),
             (3, "c", None, "y@ex.com", "2-2", None),
             (4, "d", None, "Y@EX.COM", "abc", None),
             (5, "e", None, "", "", None),
