@@ -23,12 +23,14 @@ joins on unique keys.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.dates import parse_ymd, utc_date
 from slotwise.functions.text import is_blank
-from slotwise.plans.ordering import MAX_ROWS_PER_KEY, earliest_per_key, running_totals
+from slotwise.plans.ordering import MAX_ROWS_PER_KEY, earliest_per_key, number_within, running_totals
 from slotwise.sources.tables import read_requests
 
 ORDER = ["ts", "request_id"]
@@ -41,65 +43,93 @@ def _ok(kind: str):
     return (F.col("kind") == kind) & F.coalesce(F.col("ok"), F.lit(False))
 
 
-def count_steps(events: DataFrame, max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
-    """Add ``g`` (successful checks so far) and ``v`` (successful verifies so far) per client."""
-    return running_totals(events, ["client_id"], ORDER, {
+CLIENT = ["client_id"]
+
+
+def count_steps(events: DataFrame, max_rows_per_key: int | None = MAX_ROWS_PER_KEY,
+                key: list[str] = CLIENT) -> DataFrame:
+    """Add ``g`` (successful checks so far) and ``v`` (successful verifies so far) per session key."""
+    return running_totals(events, key, ORDER, {
         "g": _ok("check").cast("long"), "v": _ok("verify").cast("long")},
         max_rows_per_key=max_rows_per_key)
 
 
-def held_checks(counted: DataFrame) -> DataFrame:
-    """Each successful check as (client_id, g) with the fields it holds and ``v`` at that point."""
+def held_checks(counted: DataFrame, key: list[str] = CLIENT) -> DataFrame:
+    """Each successful check as (key, g) with the fields it holds and ``v`` at that point."""
     return counted.where(_ok("check")).select(
-        "client_id", "g", *[F.col(c).alias(f"held_{c}") for c in HELD], F.col("v").alias("check_v"))
+        *key, "g", *[F.col(c).alias(f"held_{c}") for c in HELD], F.col("v").alias("check_v"))
 
 
-def booked_groups(counted: DataFrame, checks: DataFrame, require_otp: bool = False) -> DataFrame:
-    """(client_id, g, request_id of the booking submit, held fields) per group that booked.
+def booked_groups(counted: DataFrame, checks: DataFrame, require_otp: bool = False,
+                  key: list[str] = CLIENT) -> DataFrame:
+    """(key, g, request_id of the booking submit, held fields) per group that booked.
 
     With ``require_otp`` a submit counts only after a successful verify that
     followed the group's check; an earlier submit changes nothing.
     """
     submits = counted.where(_ok("submit") & (F.col("g") >= 1))
     if require_otp:
-        check_v = checks.select("client_id", "g", F.col("check_v").alias("_cv"))
-        submits = submits.join(check_v, ["client_id", "g"]).where(F.col("v") > F.col("_cv")).drop("_cv")
-    firsts = earliest_per_key(submits, ["client_id", "g"], ORDER, out="request_id")
+        check_v = checks.select(*key, "g", F.col("check_v").alias("_cv"))
+        submits = submits.join(check_v, [*key, "g"]).where(F.col("v") > F.col("_cv")).drop("_cv")
+    firsts = earliest_per_key(submits, [*key, "g"], ORDER, out="request_id")
     complete = F.lit(True)
     for c in HELD:
         complete = complete & ~is_blank(F.col(f"held_{c}"))
-    return firsts.join(checks, ["client_id", "g"]).where(complete)
+    return firsts.join(checks, [*key, "g"]).where(complete)
 
 
 def replay_counted(counted: DataFrame, require_otp: bool = False,
-                   max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
-    """Bookings from events that already carry ``g`` and ``v``."""
-    checks = held_checks(counted)
-    booked = booked_groups(counted, checks, require_otp)
-    numbered = running_totals(booked, ["client_id"], ["g"], {"k": F.lit(1).cast("long")},
+                   max_rows_per_key: int | None = MAX_ROWS_PER_KEY,
+                   key: list[str] = CLIENT) -> DataFrame:
+    """Bookings from events that already carry ``g`` and ``v`` per session key."""
+    checks = held_checks(counted, key)
+    booked = booked_groups(counted, checks, require_otp, key)
+    numbered = running_totals(booked, key, ["g"], {"k": F.lit(1).cast("long")},
                               max_rows_per_key=max_rows_per_key)
-    previous = numbered.select("client_id", (F.col("k") + 1).alias("k"), F.col("g").alias("prev_g"))
-    with_prev = (numbered.join(previous, ["client_id", "k"], "left")
+    previous = numbered.select(*key, (F.col("k") + 1).alias("k"), F.col("g").alias("prev_g"))
+    with_prev = (numbered.join(previous, [*key, "k"], "left")
                  .withColumn("epoch_check", F.coalesce("prev_g", F.lit(0)) + 1))
-    epoch_start = checks.select("client_id", F.col("g").alias("epoch_check"),
-                                F.col("check_v").alias("start_v"))
+    epoch_start = checks.select(*key, F.col("g").alias("epoch_check"), F.col("check_v").alias("start_v"))
     rows = counted.select("request_id", "ts", "name", "address", "email", F.col("v").alias("book_v"))
-    out = (with_prev.join(epoch_start, ["client_id", "epoch_check"]).join(rows, "request_id")
-           .select("request_id", "client_id", "ts", *[F.col(f"held_{c}").alias(c) for c in HELD],
-                   "name", "address", "email", (F.col("book_v") > F.col("start_v")).alias("otp_verified")))
-    return out
+    return (with_prev.join(epoch_start, [*key, "epoch_check"]).join(rows, "request_id")
+            .select("request_id", "client_id", "ts", *[F.col(f"held_{c}").alias(c) for c in HELD],
+                    "name", "address", "email", (F.col("book_v") > F.col("start_v")).alias("otp_verified")))
+
+
+def session_segments(events: DataFrame, ttl: dt.timedelta,
+                     max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+    """Add ``segment``: per client, how many gaps longer than ``ttl`` came before the step.
+
+    Each step is joined to the previous step of its client by step number,
+    a unique key, so no client is gathered in one task.
+    """
+    ttl_us = int(ttl / dt.timedelta(microseconds=1))
+    numbered = number_within(events, CLIENT, ORDER, "_n", max_rows_per_key)
+    previous = numbered.select("client_id", (F.col("_n") + 1).alias("_n"), F.col("ts").alias("_prev_ts"))
+    gap = F.unix_micros("ts") - F.unix_micros("_prev_ts") > F.lit(ttl_us)
+    flagged = (numbered.join(previous, ["client_id", "_n"], "left")
+               .withColumn("_gap", F.coalesce(gap, F.lit(False)).cast("long")))
+    return (running_totals(flagged, CLIENT, ORDER, {"segment": F.col("_gap")},
+                           max_rows_per_key=max_rows_per_key)
+            .drop("_n", "_prev_ts", "_gap"))
 
 
 def replay_sessions(events: DataFrame, require_otp: bool = False,
-                    max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+                    max_rows_per_key: int | None = MAX_ROWS_PER_KEY,
+                    ttl: dt.timedelta | None = None) -> DataFrame:
     """Completed bookings of de-duplicated booking-flow events.
 
     With ``require_otp`` a submit books only when a code was verified after
-    the latest successful check; otherwise it changes nothing.  Clients with
-    more than ``max_rows_per_key`` events (or all, when None) are spread over
-    range slices.
+    the latest successful check; otherwise it changes nothing.  With ``ttl``
+    a session expires when a client is silent for longer than ``ttl``
+    between two steps.  Clients with more than ``max_rows_per_key`` events
+    (or all, when None) are spread over range slices.
     """
-    return replay_counted(count_steps(events, max_rows_per_key), require_otp, max_rows_per_key)
+    if ttl is None:
+        return replay_counted(count_steps(events, max_rows_per_key), require_otp, max_rows_per_key)
+    key = ["client_id", "segment"]
+    segmented = session_segments(events, ttl, max_rows_per_key)
+    return replay_counted(count_steps(segmented, max_rows_per_key, key), require_otp, max_rows_per_key, key)
 
 
 def client_booking_counts(events: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ far-future marker flushes every buffer.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import json
 import sys
@@ -31,7 +32,7 @@ STATE_OUTPUT_SCHEMA = ("request_id LONG, client_id LONG, ts_us LONG, date STRING
                        "otp_verified BOOLEAN")
 OUTPUT_COLUMNS = ["request_id", "client_id", "ts_us", "date", "slot", "phone", "city", "name",
                   "address", "email", "otp_verified"]
-STATE_SCHEMA = ("held STRING, requested BOOLEAN, verified BOOLEAN, pending STRING")
+STATE_SCHEMA = "held STRING, requested BOOLEAN, verified BOOLEAN, pending STRING, last_us LONG"
 # The state function is the only Python that runs on executors; shipping
 # this module by value means executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,19 +49,20 @@ def _clean(v):
     return v
 
 
-def advance_sessions(key, batches, state, require_otp: bool = False):
+def advance_sessions(key, batches, state, require_otp: bool = False, ttl_us: int | None = None):
     """State function: buffer new steps, apply the final ones in order.
 
     With ``require_otp`` a submit books only after a successful verify that
-    followed the latest successful check.
+    followed the latest successful check.  With ``ttl_us`` a session is
+    cleared when more than that many microseconds pass between two steps.
     """
     client = key[0]
     if state.exists:
-        held_json, requested, verified, pending_json = state.get
+        held_json, requested, verified, pending_json, last_us = state.get
         held = json.loads(held_json) if held_json else None
         pending = json.loads(pending_json) if pending_json else []
     else:
-        held, requested, verified, pending = None, False, False, []
+        held, requested, verified, pending, last_us = None, False, False, [], None
     fresh = bool(held and len(held) > 4 and held[4])
     held = held[:4] if held else None
     if not state.hasTimedOut:
@@ -79,6 +81,9 @@ def advance_sessions(key, batches, state, require_otp: bool = False):
             keep.append(step)
             continue
         ts_us, rid, kind, ok, date, slot, phone, city, name, address, email = step
+        if ttl_us is not None and last_us is not None and ts_us - last_us > ttl_us:
+            held, requested, verified, fresh = None, False, False, False
+        last_us = ts_us
         if not ok:
             continue
         if kind == "check":
@@ -92,23 +97,25 @@ def advance_sessions(key, batches, state, require_otp: bool = False):
             held, requested, verified, fresh = None, False, False, False
     saved = json.dumps(held + [fresh]) if held else None
     if keep:
-        state.update((saved, requested, verified, json.dumps(keep)))
+        state.update((saved, requested, verified, json.dumps(keep), last_us))
         state.setTimeoutTimestamp(max(keep[0][0] // 1000, state.getCurrentWatermarkMs()))
     elif held or requested or verified:
-        state.update((saved, requested, verified, None))
+        state.update((saved, requested, verified, None, last_us))
     else:
         state.remove()
     if bookings:
         yield pd.DataFrame(dict(zip(OUTPUT_COLUMNS, map(list, zip(*bookings)))))
 
 
-def track_sessions(events: DataFrame, require_otp: bool = False) -> DataFrame:
+def track_sessions(events: DataFrame, require_otp: bool = False,
+                   ttl: dt.timedelta | None = None) -> DataFrame:
     """Bookings of a stream of booking-flow steps, each emitted once."""
     steps = deduplicated(events).select(
         "client_id", "ts", F.unix_micros("ts").alias("ts_us"), "request_id", "kind",
         F.coalesce("ok", F.lit(False)).alias("ok"), "date", "slot", "phone", "city", "name",
         "address", "email")
-    step_fn = functools.partial(advance_sessions, require_otp=require_otp)
+    ttl_us = None if ttl is None else int(ttl / dt.timedelta(microseconds=1))
+    step_fn = functools.partial(advance_sessions, require_otp=require_otp, ttl_us=ttl_us)
     booked = steps.groupBy("client_id").applyInPandasWithState(
         step_fn, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     return booked.select("request_id", "client_id", F.timestamp_micros("ts_us").alias("ts"), "date", "slot",
@@ -117,7 +124,8 @@ def track_sessions(events: DataFrame, require_otp: bool = False) -> DataFrame:
 
 def track_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        pattern: str | None = None, max_files_per_trigger: int | None = None,
-                       close: bool = True, require_otp: bool = False) -> DataFrame:
+                       close: bool = True, require_otp: bool = False,
+                       ttl: dt.timedelta | None = None) -> DataFrame:
     """Run the session stream over the files present, then (by default) close the input."""
     out = out_dir or new_run_dir(spark, "track_sessions")
     control = f"{out}/control"
@@ -126,7 +134,7 @@ def track_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     def query():
         events = stream_table(spark, tables_dir, "session_events", pattern, max_files_per_trigger)
         events = events.unionByName(stream_table(spark, control, "session_events", "*.parquet"))
-        return (track_sessions(events, require_otp).writeStream.format("parquet").outputMode("append")
+        return (track_sessions(events, require_otp, ttl).writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/bookings"))
 
     run_available(query())

@@ -7,7 +7,7 @@ from slotwise.operators import sessions as se
 from tests.conftest import assert_same, rows_of
 
 
-def sequential_replay(rows, require_otp=False):
+def sequential_replay(rows, require_otp=False, ttl=None):
     """One-event-at-a-time model of the booking flow, used as the reference."""
     by_client = {}
     for r in sorted(rows, key=lambda r: (r["ts"], r["request_id"])):
@@ -15,7 +15,11 @@ def sequential_replay(rows, require_otp=False):
     out = {}
     for client, events in by_client.items():
         held, requested, verified, fresh = None, False, False, False
+        last = None
         for r in events:
+            if ttl is not None and last is not None and r["ts"] - last > ttl:
+                held, requested, verified, fresh = None, False, False, False
+            last = r["ts"]
             if not r["ok"]:
                 continue
             if r["kind"] == "check":
@@ -147,3 +151,32 @@ def test_stream_requiring_a_code_equals_batch(spark, scratch):
     want = se.replay_sessions(events, require_otp=True)
     assert rows_of(got) == rows_of(want)
     assert [r["request_id"] for r in want.collect()] == [7]
+
+
+def test_replay_with_expiry_matches_sequential_model(spark, sf001):
+    ttl = dt.timedelta(hours=6)
+    events = spark.read.parquet(f"{sf001}/session_events.parquet").dropDuplicates(["request_id"])
+    want = sequential_replay([r.asDict() for r in events.collect()], ttl=ttl)
+    assert want != sequential_replay([r.asDict() for r in events.collect()])
+    for m in (None, 10**9):
+        got = {r["request_id"]: (r["client_id"], r["date"], r["slot"], r["phone"], r["city"], r["name"],
+                                 r["address"], r["email"], r["otp_verified"])
+               for r in se.replay_sessions(events, max_rows_per_key=m, ttl=ttl).collect()}
+        assert got == want
+
+
+def test_stream_with_expiry_equals_batch(spark):
+    import tempfile
+    from slotwise.streaming import sessions as stream_sessions
+    events = _events(spark, [("check", True, CHK), ("verify", True, NONE), ("submit", True, SUB),
+                             ("check", True, CHK2), ("submit", True, SUB)])
+    # Steps 1 to 3 are a minute apart; step 4 comes a day later.
+    events = events.withColumn("ts", F.when(F.col("request_id") >= 4, F.col("ts") + F.expr("INTERVAL 1 DAY"))
+                               .otherwise(F.col("ts")))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events.write.mode("overwrite").parquet(f"{folder}/steps")
+    ttl = dt.timedelta(hours=1)
+    got = stream_sessions.track_sessions_job(spark, f"{folder}/steps", pattern="*.parquet", ttl=ttl)
+    want = se.replay_sessions(events, ttl=ttl)
+    assert rows_of(got) == rows_of(want)
+    assert [(r["request_id"], r["otp_verified"]) for r in want.collect()] == [(3, True), (5, False)]
