@@ -39,8 +39,10 @@ def _same_patient(left: DataFrame, right: DataFrame):
     return [left[c].eqNullSafe(right[c]) for c in PATIENT]
 
 
-def visit_counts(approved: DataFrame) -> DataFrame:
-    return approved.groupBy(*PATIENT).agg(F.count(F.lit(1)).alias("visit_count"))
+def visit_counts(approved: DataFrame, q: str | None = None) -> DataFrame:
+    """Visits per patient, optionally only patients whose name matches ``q`` ignoring case."""
+    rows = approved if q is None else search_visits(approved, q)
+    return rows.groupBy(*PATIENT).agg(F.count(F.lit(1)).alias("visit_count"))
 
 
 def patient_history(approved: DataFrame, q: str | None = None) -> DataFrame:

@@ -51,6 +51,14 @@ def require_fields(posts: DataFrame) -> DataFrame:
                         message.alias("message"))
 
 
+def split_required(rows: DataFrame, fields: list[str], message: str) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) rows: rejected when a field is null or empty, with ``message``."""
+    missing = F.lit(False)
+    for f in fields:
+        missing = missing | is_blank(F.col(f))
+    return rows.where(~missing), rows.where(missing).withColumn("message", F.lit(message))
+
+
 def classify_otp_attempts(attempts: DataFrame) -> DataFrame:
     length_bad = F.col("otp_length").isNull() | ~F.col("otp_length").between(4, 6)
     failing = [length_bad, ~F.col("otp_requested"), F.col("provider_status").isNull(),

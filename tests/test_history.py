@@ -70,3 +70,10 @@ def test_query_case_does_not_change_result(spark, sf001):
     a = h.patient_history_report_job(spark, sf001, q="patient 7")
     b = h.patient_history_report_job(spark, sf001, q="PATIENT 7")
     assert rows_of(a) == rows_of(b)
+
+
+def test_visit_counts_for_one_name(spark, sf001):
+    approved = spark.read.parquet(f"{sf001}/approved_appointments.parquet")
+    q = h.most_frequent_name(approved).upper()
+    counts = h.visit_counts(approved, q)
+    assert counts.agg(F.sum("visit_count")).first()[0] == h.search_visits(approved, q).count()

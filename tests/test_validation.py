@@ -80,3 +80,19 @@ def test_otp_and_fields_edge_cases(spark):
 def test_structured_results_match_sql(spark, sf001, duck):
     assert_same(v.validate_slot_requests_job(spark, sf001), duck, v.VALIDATE_SLOT_REQUESTS_SQL)
     assert_same(v.clean_booking_details_job(spark, sf001), duck, v.CLEAN_BOOKING_DETAILS_SQL)
+
+
+def test_split_required_and_ingest_split(spark, sf001):
+    from slotwise.sources import ingest
+    from slotwise.sources.tables import read_requests
+    # Made-up session fields for the test.
+    rows = spark.createDataFrame([(1, "d", "s", "p", "c"), (2, "d", "", "p", "c"), (3, None, "s", "p", " ")],
+                                 "request_id bigint, date string, slot string, phone string, city string")
+    valid, rejected = v.split_required(rows, ["date", "slot", "phone", "city"],
+                                       "Session data is missing, please try again")
+    assert sorted(r["request_id"] for r in valid.collect()) == [1]
+    assert {r["message"] for r in rejected.collect()} == {"Session data is missing, please try again"}
+    ingested = ingest.ingest_requests(read_requests(spark, sf001, "raw_requests"))
+    typed, corrupt = ingest.split_ingested(ingested)
+    assert typed.count() + corrupt.count() == ingested.count()
+    assert corrupt.where("body IS NULL").count() == 0
