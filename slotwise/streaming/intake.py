@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.functions.dates import parse_ymd
 from slotwise.operators import changes
 from slotwise.operators.validation import rejection_report
 from slotwise.session import new_run_dir
@@ -99,7 +100,12 @@ def booking_feed(spark: SparkSession, requests: DataFrame, slots: DataFrame, app
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
+        # Only ledger rows in the batch's date range can collide; the range
+        # filter reaches the Parquet scan.
+        span = df.select(parse_ymd(F.col("date")).alias("d")).agg(F.min("d"), F.max("d")).first()
         ledger = _grown(spark, slots, f"{out}/slots", SLOT, batch_id)
+        if span[0] is not None:
+            ledger = ledger.where(F.col("date").between(F.lit(span[0]), F.lit(span[1])))
         outcomes, new_appts, new_custs, new_slots, notes = changes.book_appointments(
             df, ledger, None, None, appointment_id_base=appt_ids.before(batch_id),
             customer_id_base=cust_ids.before(batch_id))
