@@ -23,20 +23,28 @@ ADMITTED = "admitted"
 DEFAULT_START, DEFAULT_END = "2025-01-01", "2026-12-31"
 
 
-def taken_pairs(slots: DataFrame) -> DataFrame:
-    """Distinct (date, slot) pairs held by the ledger."""
+def taken_pairs(slots: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (calendar keys, date, slot) held by the ledger.
+
+    ``keys`` name extra calendar columns (for example a city, when each
+    city keeps its own ledger); by default one calendar serves everyone.
+    """
     return (slots.where(F.col("date").isNotNull() & F.col("slot").isNotNull())
-            .groupBy("date", "slot").agg(F.lit(True).alias("taken")))
+            .groupBy(*keys, "date", "slot").agg(F.lit(True).alias("taken")))
 
 
 def with_taken(df: DataFrame, slots: DataFrame, date_col: str = "date",
-               slot_col: str = "slot", out: str = "taken") -> DataFrame:
-    """Add a boolean ``out``: the row's pair is in the ledger."""
-    pairs = taken_pairs(slots).select(F.col("date").alias("_td"), F.col("slot").alias("_ts"),
-                                      F.col("taken").alias("_hit"))
+               slot_col: str = "slot", out: str = "taken", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add a boolean ``out``: the row's pair is in the ledger (of its calendar)."""
+    pairs = taken_pairs(slots, keys).select(
+        *[F.col(k).alias(f"_tk_{k}") for k in keys], F.col("date").alias("_td"),
+        F.col("slot").alias("_ts"), F.col("taken").alias("_hit"))
     cond = (df[date_col] == pairs["_td"]) & (df[slot_col] == pairs["_ts"])
+    for k in keys:
+        cond = cond & (df[k] == pairs[f"_tk_{k}"])
     return (df.join(pairs, cond, "left")
-            .withColumn(out, F.col("_hit").isNotNull()).drop("_td", "_ts", "_hit"))
+            .withColumn(out, F.col("_hit").isNotNull())
+            .drop("_td", "_ts", "_hit", *[f"_tk_{k}" for k in keys]))
 
 
 def slot_check(requests: DataFrame, slots: DataFrame,
@@ -51,31 +59,33 @@ def slot_check(requests: DataFrame, slots: DataFrame,
                           F.when(valid, ~F.col("taken")).alias("available"))
 
 
-def check_availability(requests: DataFrame, slots: DataFrame) -> DataFrame:
-    asked = (requests.select("request_id", parse_ymd(F.col("date")).alias("date"), "slot")
+def check_availability(requests: DataFrame, slots: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    asked = (requests.select("request_id", *keys, parse_ymd(F.col("date")).alias("date"), "slot")
              .where(F.col("date").isNotNull() & F.col("slot").isNotNull()))
-    return with_taken(asked, slots).select("request_id", "date", "slot",
-                                           (~F.col("taken")).alias("available"))
+    return with_taken(asked, slots, keys=keys).select(
+        "request_id", *keys, "date", "slot", (~F.col("taken")).alias("available"))
 
 
-def split_availability(requests: DataFrame, slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_availability(requests: DataFrame, slots: DataFrame,
+                       keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(free, taken) requests, by whether the ledger holds their pair."""
-    checked = check_availability(requests, slots)
+    checked = check_availability(requests, slots, keys)
     return checked.where("available"), checked.where("NOT available")
 
 
-def valid_slot_requests(requests: DataFrame, cutoff_hour: int = rules.DEFAULT_CUTOFF_HOUR) -> DataFrame:
+def valid_slot_requests(requests: DataFrame, cutoff_hour: int = rules.DEFAULT_CUTOFF_HOUR,
+                        keys: tuple[str, ...] = ()) -> DataFrame:
     """Requests passing every slot-check rule, with the parsed date."""
     errors = rules.slot_check_errors(F.col("date"), F.col("slot"), F.col("phone"), F.col("ts"),
                                      cutoff_hour)
     return (requests.where(F.size(errors) == 0)
-            .select("request_id", "ts", parse_ymd(F.col("date")).alias("date"), "slot"))
+            .select("request_id", "ts", *keys, parse_ymd(F.col("date")).alias("date"), "slot"))
 
 
-def admit(candidates: DataFrame, slots: DataFrame) -> DataFrame:
-    """Outcome per candidate (request_id, ts, date, slot): earliest free request wins."""
-    flagged = with_taken(candidates, slots)
-    winners = earliest_per_key(flagged.where(~F.col("taken")), ["date", "slot"],
+def admit(candidates: DataFrame, slots: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Outcome per candidate (request_id, ts, keys, date, slot): earliest free request wins."""
+    flagged = with_taken(candidates, slots, keys=keys)
+    winners = earliest_per_key(flagged.where(~F.col("taken")), [*keys, "date", "slot"],
                                ["ts", "request_id"], out="request_id")
     won = winners.select("request_id", F.lit(True).alias("_won"))
     return (flagged.join(won, "request_id", "left")
@@ -84,8 +94,9 @@ def admit(candidates: DataFrame, slots: DataFrame) -> DataFrame:
             .drop("_won"))
 
 
-def admit_bookings(requests: DataFrame, slots: DataFrame) -> DataFrame:
-    return admit(valid_slot_requests(requests), slots).select("request_id", "date", "slot", "outcome")
+def admit_bookings(requests: DataFrame, slots: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    return (admit(valid_slot_requests(requests, keys=keys), slots, keys)
+            .select("request_id", *keys, "date", "slot", "outcome"))
 
 
 def offered_slots(dates: DataFrame, date_col: str = "date") -> DataFrame:
@@ -93,13 +104,21 @@ def offered_slots(dates: DataFrame, date_col: str = "date") -> DataFrame:
     return dates.select("*", F.explode(menu_for(F.col(date_col))).alias("slot"))
 
 
-def free_slots(slots: DataFrame, start: str, end: str) -> DataFrame:
-    spark = slots.sparkSession
-    menu = offered_slots(calendar(spark, start, end))
+def free_slots(slots: DataFrame, start: str, end: str, calendars: DataFrame | None = None) -> DataFrame:
+    """Offered slots from ``start`` to ``end`` with no ledger row.
+
+    ``calendars``, when given, lists one row per calendar (its key columns,
+    which the ledger also carries); each calendar gets its own menu.
+    """
+    keys = tuple(calendars.columns) if calendars is not None else ()
+    days = F.explode(F.when(F.lit(end).cast("date") >= F.lit(start).cast("date"),
+                            F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))).alias("date")
+    base = calendars.select(*keys, days) if calendars is not None else calendar(slots.sparkSession, start, end)
+    menu = offered_slots(base)
     ledger = (slots.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-              .select("date", "slot"))
-    return (menu.join(ledger, ["date", "slot"], "left_anti")
-            .select("date", "slot", iso_weekday(F.col("date")).alias("weekday")))
+              .select(*keys, "date", "slot"))
+    return (menu.join(ledger, [*keys, "date", "slot"], "left_anti")
+            .select(*keys, "date", "slot", iso_weekday(F.col("date")).alias("weekday")))
 
 
 def next_free_slot(requests: DataFrame, slots: DataFrame, horizon_days: int = 30) -> DataFrame:

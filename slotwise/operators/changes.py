@@ -63,19 +63,24 @@ def approve_appointments(actions: DataFrame, appointments: DataFrame, approved:
     return outcomes, remaining, added
 
 
-def cancel_appointments(actions: DataFrame, appointments: DataFrame, slots: DataFrame):
-    """Returns (outcomes, new appointments, new slots)."""
+def cancel_appointments(actions: DataFrame, appointments: DataFrame, slots: DataFrame,
+                        keys: tuple[str, ...] = ()):
+    """Returns (outcomes, new appointments, new slots).
+
+    ``keys`` name extra calendar columns shared by bookings and ledger; a
+    cancellation then frees the pair in its own calendar only.
+    """
     commands = actions.where(F.col("action") == "cancel").select("request_id", "ts", "appointment_id")
     flagged = first_success(commands, appointments.select("id"), "appointment_id")
-    rows = appointments.select(F.col("id").alias("appointment_id"), "date", "slot")
+    rows = appointments.select(F.col("id").alias("appointment_id"), *keys, "date", "slot")
     done = flagged.where("ok").join(rows, "appointment_id")
     outcomes = flagged.join(done.select("request_id", "date", "slot"), "request_id", "left").select(
         "request_id", "appointment_id",
         F.when(F.col("ok"), F.lit("cancelled")).otherwise(F.lit(rules.MSG_NOT_FOUND)).alias("outcome"),
         "date", "slot")
-    freed = done.select("date", "slot").where(F.col("date").isNotNull()).distinct()
+    freed = done.select(*keys, "date", "slot").where(F.col("date").isNotNull()).distinct()
     remaining = appointments.join(done.select(F.col("appointment_id").alias("id")), "id", "left_anti")
-    new_slots = slots.join(freed, ["date", "slot"], "left_anti")
+    new_slots = slots.join(freed, [*keys, "date", "slot"], "left_anti")
     return outcomes, remaining, new_slots
 
 
@@ -205,16 +210,20 @@ def booking_messages(requests: DataFrame) -> DataFrame:
 
 def book_appointments(requests: DataFrame, slots: DataFrame, appointments: DataFrame | None,
                       customers: DataFrame | None, appointment_id_base: int | None = None,
-                      customer_id_base: int | None = None):
+                      customer_id_base: int | None = None, keys: tuple[str, ...] = ()):
     """Returns (outcomes, appointments added, customers added, slots added, notifications).
 
     The id bases (largest ids so far) spare scans of the two tables when
-    the caller already knows them.
+    the caller already knows them.  ``keys`` name request columns that
+    select a calendar (the ledger carries them too); by default one
+    calendar serves every city.
     """
     checked = booking_messages(requests)
     valid = checked.where(F.size("messages") == 0).select(
-        "request_id", "ts", parse_ymd(F.col("date")).alias("date"), "slot")
-    admitted = admit(valid, slots)
+        "request_id", "ts", *[F.col(k).alias(f"_cal_{k}") for k in keys],
+        parse_ymd(F.col("date")).alias("date"), "slot")
+    ledger = slots.select(*[F.col(k).alias(f"_cal_{k}") for k in keys], "date", "slot")
+    admitted = admit(valid, ledger, tuple(f"_cal_{k}" for k in keys))
     appt_base = appointment_id_base if appointment_id_base is not None else high_water_mark(appointments)
     cust_base = customer_id_base if customer_id_base is not None else high_water_mark(customers)
     booked = with_positions(admitted.where(F.col("outcome") == ADMITTED), ARRIVAL,
@@ -233,7 +242,7 @@ def book_appointments(requests: DataFrame, slots: DataFrame, appointments: DataF
                                      "phone", "city", "date", "slot")
     new_customers = booked.select(F.col("customer_id").alias("id"), "name", "address", "email",
                                   "phone", "city")
-    new_slots = booked.select("date", "slot")
+    new_slots = booked.select(*[F.col(f"_cal_{k}").alias(k) for k in keys], "date", "slot")
     return outcomes, new_appointments, new_customers, new_slots, booking_notifications(new_appointments)
 
 

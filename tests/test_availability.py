@@ -53,3 +53,26 @@ def test_split_availability_partitions_requests(spark, sf001):
     total = av.check_availability(requests, slots).count()
     assert free.count() + taken.count() == total
     assert free.join(taken, "request_id").count() == 0
+
+
+def test_calendars_per_city(spark):
+    # Made-up requests and per-city ledgers for the test.
+    ts = dt.datetime(2030, 1, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, ts, "2030-02-01", "slot1", "+1234567", "North", "n", "a", "e"),
+            (2, ts, "2030-02-01", "slot1", "+1234567", "South", "n", "a", "e"),
+            (3, ts, "2030-02-01", "slot1", "+1234567", "South", "n", "a", "e"),
+            (4, ts, "2030-02-02", "slot2", "+1234567", "North", "n", "a", "e")]
+    requests = spark.createDataFrame(rows, "request_id bigint, ts timestamp, date string, slot string, "
+                                           "phone string, city string, name string, address string, email string")
+    slots = spark.createDataFrame([("North", dt.date(2030, 2, 2), "slot2"), ("South", dt.date(2030, 2, 2), "slot1")],
+                                  "city string, date date, slot string")
+    got = {r["request_id"]: r["outcome"] for r in av.admit_bookings(requests, slots, keys=("city",)).collect()}
+    assert got == {1: "admitted", 2: "admitted", 3: "Slot not available", 4: "Slot not available"}
+    one_calendar = {r["request_id"]: r["outcome"]
+                    for r in av.admit_bookings(requests, slots.drop("city")).collect()}
+    assert one_calendar == {1: "admitted", 2: "Slot not available", 3: "Slot not available",
+                            4: "Slot not available"}
+    cities = spark.createDataFrame([("North",), ("South",)], "city string")
+    free = av.free_slots(slots, "2030-02-02", "2030-02-02", calendars=cities).collect()
+    assert sorted((r["city"], r["slot"]) for r in free) == [
+        ("North", "slot1"), ("North", "slot3"), ("South", "slot2"), ("South", "slot3")]

@@ -194,3 +194,26 @@ def test_unreachable_reminders(spark, sf001, duck, odd):
     got = {r["id"]: r["reason"] for r in ms.unreachable_reminders(_appointments(spark, rows),
                                                                    "2030-01-01T08:00:00Z").collect()}
     assert got == {1: "missing", 2: "missing", 3: "malformed", 5: "malformed"}
+
+
+def test_calendar_keys_in_changes(spark):
+    # Made-up bookings, commands and per-city ledgers for the test.
+    d = dt.date(2030, 1, 1)
+    ts = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    appointments = _appointments(spark, [(1, "a", "x", "e", "p", "North", d, "slot1"),
+                                         (2, "b", "x", "e", "p", "South", d, "slot1")])
+    slots = spark.createDataFrame([("North", d, "slot1"), ("South", d, "slot1")],
+                                  "city string, date date, slot string")
+    actions = spark.createDataFrame([(1, ts, "cancel", 1, None, None)],
+                                    "request_id bigint, ts timestamp, action string, appointment_id bigint, "
+                                    "call_request_id bigint, remarks string")
+    _, _, new_slots = ch.cancel_appointments(actions, appointments, slots, keys=("city",))
+    assert [r["city"] for r in new_slots.collect()] == ["South"]
+    rows = [(1, ts + dt.timedelta(hours=1), "2030-02-01", "slot1", "+1234567", "North", "n", "a", "e@x.io"),
+            (2, ts + dt.timedelta(hours=1), "2030-02-01", "slot1", "+1234567", "South", "n", "a", "e@x.io")]
+    requests = spark.createDataFrame(rows, "request_id bigint, ts timestamp, date string, slot string, "
+                                           "phone string, city string, name string, address string, email string")
+    outcomes, _, _, added_slots, _ = ch.book_appointments(requests, slots, appointments, appointments,
+                                                          keys=("city",))
+    assert {r["request_id"]: r["outcome"] for r in outcomes.collect()} == {1: "booked", 2: "booked"}
+    assert sorted(r["city"] for r in added_slots.collect()) == ["North", "South"]
