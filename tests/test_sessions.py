@@ -8,7 +8,7 @@ from tests.conftest import assert_same, rows_of
 
 
 def sequential_replay(rows, require_otp=False, ttl=None):
-    """One-event-at-a-time model of the booking flow, used as the reference."""
+    """One-event-at-a-time model of the booking flow that gives the expected bookings."""
     by_client = {}
     for r in sorted(rows, key=lambda r: (r["ts"], r["request_id"])):
         by_client.setdefault(r["client_id"], []).append(r)
