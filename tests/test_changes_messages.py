@@ -217,3 +217,15 @@ def test_calendar_keys_in_changes(spark):
                                                           keys=("city",))
     assert {r["request_id"]: r["outcome"] for r in outcomes.collect()} == {1: "booked", 2: "booked"}
     assert sorted(r["city"] for r in added_slots.collect()) == ["North", "South"]
+
+
+def test_new_ids_do_not_depend_on_partitioning(spark, sf001):
+    posts = spark.read.parquet(f"{sf001}/form_posts.parquet").distinct().where("form = 'chat'")
+    inbox = spark.read.parquet(f"{sf001}/chat_queries.parquet")
+    cols = ["request_id", "ts", "name", "email", "phone", "question"]
+    a = rows_of(ch.append_with_ids(posts.select(*cols), inbox).select("request_id", "id"))
+    b = rows_of(ch.append_with_ids(posts.select(*cols).repartition(7).sortWithinPartitions("name"), inbox)
+                .select("request_id", "id"))
+    assert a == b
+    ids = sorted(r[1] for r in a)
+    assert ids == list(range(ids[0], ids[0] + len(ids)))

@@ -99,3 +99,16 @@ def test_repeated_questions_normalise_white_space(spark):
     got = c.repeated_chat_questions(inbox).collect()
     assert [(r["question"], r["copies"], r["ids"], r["emails"]) for r in got] == [
         ("How are you?", 3, [1, 2, 4], ["x@e", "y@e"])]
+
+
+def test_inbox_files_keep_newest_first(spark, sf001):
+    import glob
+    import tempfile
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/inbox"
+    ls.chat_inbox_export_job(spark, sf001, out_dir=out)
+    ids = []
+    for path in sorted(glob.glob(f"{out}/part-*")):
+        with open(path, encoding="utf-8") as f:
+            ids += [json.loads(line)["id"] for line in f]
+    assert ids == sorted(ids, reverse=True)
+    assert len(ids) == spark.read.parquet(f"{sf001}/chat_queries.parquet").count()
