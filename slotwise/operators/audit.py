@@ -102,3 +102,42 @@ def _table_audit_sql(table: str) -> str:
 
 
 STORED_TABLE_AUDIT_SQL = "\nUNION ALL\n".join(_table_audit_sql(t) for t in STORED_TABLES + REQUEST_LOGS)
+
+
+def approval_lag_monthly(actions: DataFrame, appointments: DataFrame) -> DataFrame:
+    """How long after the visit date staff mark bookings done, per month of the command.
+
+    Approvals are the approve commands that would move a booking (the first
+    per pending booking in arrival order).  lag is the command's UTC date
+    minus the booking's date; bookings without a date count as approvals
+    but not in the lag figures.
+    """
+    from slotwise.operators.changes import first_success
+    commands = actions.where(F.col("action") == "approve").select("request_id", "ts", "appointment_id")
+    done = first_success(commands, appointments.select("id"), "appointment_id").where("ok")
+    dated = done.join(appointments.select(F.col("id").alias("appointment_id"), "date"), "appointment_id")
+    lag = F.datediff(utc_date(F.col("ts")), F.col("date"))
+    return (dated.groupBy(F.trunc(utc_date(F.col("ts")), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("approvals"),
+        F.count(lag).alias("dated"),
+        F.coalesce(F.sum(lag), F.lit(0)).cast("long").alias("total_lag_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.count(F.when(lag < 0, F.lit(1))).alias("before_visit"),
+        F.count(F.when(lag > 7, F.lit(1))).alias("over_week")))
+
+
+def approval_lag_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approval_lag_monthly(read_requests(spark, tables_dir, "admin_actions"),
+                                scan_table(spark, tables_dir, "appointments"))
+
+
+APPROVAL_LAG_MONTHLY_SQL = """
+WITH c AS (SELECT DISTINCT request_id, ts, appointment_id FROM admin_actions WHERE action = 'approve'),
+     f AS (SELECT c.*, a.date, row_number() OVER (PARTITION BY c.appointment_id ORDER BY c.ts, c.request_id) AS n
+           FROM c JOIN appointments a ON a.id = c.appointment_id),
+     d AS (SELECT ts, date, CAST(ts AS DATE) - date AS lag FROM f WHERE n = 1)
+SELECT CAST(date_trunc('month', CAST(ts AS DATE)) AS DATE) AS month, count(*) AS approvals,
+       count(lag) AS dated, CAST(coalesce(sum(lag), 0) AS BIGINT) AS total_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE lag < 0) AS before_visit, count(*) FILTER (WHERE lag > 7) AS over_week
+FROM d GROUP BY 1"""

@@ -38,3 +38,8 @@ def test_table_audit_against_duckdb(spark, odd):
 def test_table_audit_matches_sql(spark, sf001, duck):
     from tests.conftest import assert_same
     assert_same(audit.stored_table_audit_job(spark, sf001), duck, audit.STORED_TABLE_AUDIT_SQL)
+
+
+def test_approval_lag_matches_sql(spark, sf001, duck):
+    from tests.conftest import assert_same
+    assert_same(audit.approval_lag_monthly_job(spark, sf001), duck, audit.APPROVAL_LAG_MONTHLY_SQL)
