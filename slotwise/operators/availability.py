@@ -401,3 +401,27 @@ SELECT weekday, slot, pending, approved,
 FROM (SELECT CAST(isodow(date) AS INTEGER) AS weekday, slot,
              CAST(sum(p) AS BIGINT) AS pending, CAST(sum(a) AS BIGINT) AS approved
       FROM {BOOKINGS_SQL} WHERE date IS NOT NULL GROUP BY 1, 2)"""
+
+
+def duplicate_pending_bookings(appointments: DataFrame) -> DataFrame:
+    """Pending bookings that share a phone and a date: likely double submissions.
+
+    One row per (phone, date) with two or more bookings: how many, how many
+    different slots, and the lowest and highest booking id.
+    """
+    return (appointments.where(F.col("phone").isNotNull() & F.col("date").isNotNull())
+            .groupBy("phone", "date").agg(
+                F.count(F.lit(1)).alias("bookings"), F.count_distinct("slot").alias("distinct_slots"),
+                F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+            .where(F.col("bookings") > 1))
+
+
+def duplicate_pending_bookings_job(spark, tables_dir):
+    return duplicate_pending_bookings(scan_table(spark, tables_dir, "appointments"))
+
+
+DUPLICATE_PENDING_BOOKINGS_SQL = """
+SELECT phone, date, count(*) AS bookings, count(DISTINCT slot) AS distinct_slots, min(id) AS min_id,
+       max(id) AS max_id
+FROM appointments WHERE phone IS NOT NULL AND date IS NOT NULL
+GROUP BY phone, date HAVING count(*) > 1"""

@@ -76,3 +76,8 @@ def test_calendars_per_city(spark):
     free = av.free_slots(slots, "2030-02-02", "2030-02-02", calendars=cities).collect()
     assert sorted((r["city"], r["slot"]) for r in free) == [
         ("North", "slot1"), ("North", "slot3"), ("South", "slot2"), ("South", "slot3")]
+
+
+def test_duplicate_pending_bookings_match_sql(spark, sf001, duck):
+    from tests.conftest import assert_same
+    assert_same(av.duplicate_pending_bookings_job(spark, sf001), duck, av.DUPLICATE_PENDING_BOOKINGS_SQL)
