@@ -39,3 +39,42 @@ def test_admission_equals_serial_model(spark, requests, ledger):
     slots = spark.createDataFrame([(dt.date.fromisoformat(d), s) for d, s in ledger], "date date, slot string")
     got = {r["request_id"]: r["outcome"] for r in av.admit_bookings(df.repartition(3), slots).collect()}
     assert got == serial_admission(requests, ledger)
+
+
+# Made-up approve commands: (seconds after BASE, appointment id or None).
+commands_strategy = st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(1, 6))),
+                             min_size=1, max_size=12)
+
+
+def serial_approvals(commands, pending, top_approved):
+    pending, next_id, out = set(pending), top_approved, {}
+    for rid, (sec, target) in sorted(enumerate(commands, 1), key=lambda x: (x[1][0], x[0])):
+        if target is not None and target in pending:
+            pending.discard(target)
+            next_id += 1
+            out[rid] = ("approved", next_id)
+        else:
+            out[rid] = ("Appointment not found", None)
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(commands=commands_strategy)
+def test_approvals_equal_serial_model(spark, commands):
+    from slotwise.operators import changes
+    d = dt.date(2030, 1, 1)
+    appointments = spark.createDataFrame([(i, f"p{i}", None, None, None, None, d, "slot1") for i in (1, 2, 4, 5)],
+                                         "id bigint, name string, address string, email string, phone string, "
+                                         "city string, date date, slot string")
+    approved = spark.createDataFrame([(40, "z", None, None, None, None, d, "slot1", None)],
+                                     "id bigint, name string, address string, email string, phone string, "
+                                     "city string, date date, slot string, remarks string")
+    actions = spark.createDataFrame(
+        [(rid, BASE + dt.timedelta(seconds=sec), "approve", target, None, "ok")
+         for rid, (sec, target) in enumerate(commands, 1)],
+        "request_id bigint, ts timestamp, action string, appointment_id bigint, call_request_id bigint, "
+        "remarks string")
+    outcomes, remaining, added = changes.approve_appointments(actions.repartition(3), appointments, approved)
+    got = {r["request_id"]: (r["outcome"], r["new_id"]) for r in outcomes.collect()}
+    assert got == serial_approvals(commands, {1, 2, 4, 5}, 40)
+    assert remaining.count() + added.count() == 4
