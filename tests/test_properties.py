@@ -78,3 +78,39 @@ def test_approvals_equal_serial_model(spark, commands):
     got = {r["request_id"]: (r["outcome"], r["new_id"]) for r in outcomes.collect()}
     assert got == serial_approvals(commands, {1, 2, 4, 5}, 40)
     assert remaining.count() + added.count() == 4
+
+
+# Made-up callback posts: (seconds after BASE, name, phone).
+posts_strategy = st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["Ann", "", " ", None]),
+                                    st.sampled_from(["+1", "+2", "+3", "", None])), min_size=1, max_size=10)
+
+
+def serial_callbacks(posts, known, top_customer, top_call):
+    known, out = dict(known), {}
+    for rid, (sec, name, phone) in sorted(enumerate(posts, 1), key=lambda x: (x[1][0], x[0])):
+        if name in (None, "") or phone in (None, ""):
+            out[rid] = ("Name and phone number are required", None, False, None)
+            continue
+        created = phone not in known
+        if created:
+            top_customer += 1
+            known[phone] = top_customer
+        top_call += 1
+        out[rid] = ("queued", known[phone], created, top_call)
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(posts=posts_strategy)
+def test_callbacks_equal_serial_model(spark, posts):
+    from slotwise.operators import changes
+    frame = spark.createDataFrame(
+        [(rid, BASE + dt.timedelta(seconds=sec), name, phone) for rid, (sec, name, phone) in enumerate(posts, 1)],
+        "request_id bigint, ts timestamp, name string, phone string")
+    customers = spark.createDataFrame([(9, "x", None, None, "+1", None), (5, "y", None, None, "+1", None)],
+                                      "id bigint, name string, address string, email string, phone string, city string")
+    calls = spark.createDataFrame([(70, 5, "q")], "id bigint, customer_id bigint, name string")
+    outcomes, _, _ = changes.register_callbacks(frame.repartition(3), customers, calls)
+    got = {r["request_id"]: (r["outcome"], r["customer_id"], r["new_customer"], r["call_request_id"])
+           for r in outcomes.collect()}
+    assert got == serial_callbacks(posts, {"+1": 5}, 9, 70)
