@@ -114,3 +114,35 @@ def test_callbacks_equal_serial_model(spark, posts):
     got = {r["request_id"]: (r["outcome"], r["customer_id"], r["new_customer"], r["call_request_id"])
            for r in outcomes.collect()}
     assert got == serial_callbacks(posts, {"+1": 5}, 9, 70)
+
+
+# Made-up cancel commands: (seconds after BASE, appointment id or None).
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(commands=commands_strategy)
+def test_cancellations_equal_serial_model(spark, commands):
+    from slotwise.operators import changes
+    d = dt.date(2030, 1, 1)
+    booked = {1: "slot1", 2: "slot1", 4: "slot2", 5: None}
+    appointments = spark.createDataFrame(
+        [(i, f"p{i}", None, None, None, None, d if s else None, s or "slot3") for i, s in booked.items()],
+        "id bigint, name string, address string, email string, phone string, city string, date date, slot string")
+    ledger = [(d, "slot1"), (d, "slot1"), (d, "slot2"), (d, "slot3")]
+    slots = spark.createDataFrame(ledger, "date date, slot string")
+    actions = spark.createDataFrame(
+        [(rid, BASE + dt.timedelta(seconds=sec), "cancel", target, None, None)
+         for rid, (sec, target) in enumerate(commands, 1)],
+        "request_id bigint, ts timestamp, action string, appointment_id bigint, call_request_id bigint, "
+        "remarks string")
+    outcomes, remaining, new_slots = changes.cancel_appointments(actions.repartition(3), appointments, slots)
+    pending, freed, want = set(booked), set(), {}
+    for rid, (sec, target) in sorted(enumerate(commands, 1), key=lambda x: (x[1][0], x[0])):
+        if target is not None and target in pending:
+            pending.discard(target)
+            want[rid] = "cancelled"
+            if booked[target]:
+                freed.add(booked[target])
+        else:
+            want[rid] = "Appointment not found"
+    assert {r["request_id"]: r["outcome"] for r in outcomes.collect()} == want
+    assert sorted(r["id"] for r in remaining.collect()) == sorted(pending)
+    assert sorted(r["slot"] for r in new_slots.collect()) == sorted(s for _, s in ledger if s not in freed)
