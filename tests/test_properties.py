@@ -146,3 +146,30 @@ def test_cancellations_equal_serial_model(spark, commands):
     assert {r["request_id"]: r["outcome"] for r in outcomes.collect()} == want
     assert sorted(r["id"] for r in remaining.collect()) == sorted(pending)
     assert sorted(r["slot"] for r in new_slots.collect()) == sorted(s for _, s in ledger if s not in freed)
+
+
+# Made-up chat posts: (seconds after BASE, name, question).
+chat_strategy = st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["Ann", " ", "", None]),
+                                   st.sampled_from(["Hi?", "Hi?", "", None])), min_size=1, max_size=10)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(posts=chat_strategy)
+def test_chat_saves_equal_serial_model(spark, posts):
+    from slotwise.operators import changes
+    frame = spark.createDataFrame(
+        [(rid, BASE + dt.timedelta(seconds=sec), name, "a@e.io", "+1", q)
+         for rid, (sec, name, q) in enumerate(posts, 1)],
+        "request_id bigint, ts timestamp, name string, email string, phone string, question string")
+    inbox = spark.createDataFrame([(30, "x", "x@e.io", "+9", "Old")],
+                                  "id bigint, name string, email string, phone string, question string")
+    outcomes, added = changes.save_chat_queries(frame.repartition(3), inbox)
+    top, want = 30, {}
+    for rid, (sec, name, q) in sorted(enumerate(posts, 1), key=lambda x: (x[1][0], x[0])):
+        if name in (None, "") or q in (None, ""):
+            want[rid] = ("Missing required fields", None)
+        else:
+            top += 1
+            want[rid] = ("saved", top)
+    assert {r["request_id"]: (r["outcome"], r["id"]) for r in outcomes.collect()} == want
+    assert added.count() == sum(v[0] == "saved" for v in want.values())
