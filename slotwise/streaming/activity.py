@@ -1,9 +1,8 @@
 """Hourly booking-flow activity from the live event stream.
 
-Counts per clock hour (UTC) and kind.  The watermark trails the newest
-timestamp by more than the allowed lateness, so a row landing three days
-late still counts in its own hour; a window is emitted once, when the
-watermark passes its end.
+Each batch appends its counts per clock hour (UTC), kind and client.  Hours
+are summed when they are read, so a row counts in its own hour however late
+it lands, and a busy client is one row per batch and hour.
 """
 
 from __future__ import annotations
@@ -12,40 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.session import new_run_dir
-from slotwise.streaming.common import (close_input, deduplicated, empty_control, run_available,
-                                       stream_table)
+from slotwise.streaming.common import read_batches, run_batches, stream_table, write_batch
 
+COUNTS = "window_start TIMESTAMP, kind STRING, client_id BIGINT, events BIGINT, ok_events BIGINT"
 
-def client_activity_hourly(events: DataFrame) -> DataFrame:
-    steps = deduplicated(events).where(F.col("client_id").isNotNull())
-    return (steps.groupBy(F.window("ts", "1 hour").alias("w"), "kind")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count(F.when(F.col("ok"), F.lit(1))).alias("ok_events"),
-                 F.collect_set("client_id").alias("client_set"))
-            .select(F.col("w.start").alias("window_start"), "kind", "events", "ok_events",
-                    F.size("client_set").cast("long").alias("clients")))
+
+def count_activity(events: DataFrame, out: str) -> None:
+    """Append the counts of the events that arrived since the last run on ``out``."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        counts = df.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "kind", "client_id").agg(
+            F.count(F.lit(1)).alias("events"), F.count_if("ok").alias("ok_events"))
+        write_batch(counts, f"{out}/counts", batch_id)
+
+    run_batches(events, batch, out)
+
+
+def hourly_activity(spark: SparkSession, out: str) -> DataFrame:
+    """window_start, kind, events, ok_events and distinct clients, of all batches so far."""
+    by_client = (read_batches(spark, f"{out}/counts", COUNTS).groupBy("window_start", "kind", "client_id")
+                 .agg(F.sum("events").alias("events"), F.sum("ok_events").alias("ok_events")))
+    return by_client.groupBy("window_start", "kind").agg(
+        F.sum("events").alias("events"), F.sum("ok_events").alias("ok_events"),
+        F.count("client_id").alias("clients"))
 
 
 def client_activity_hourly_stream_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                      pattern: str | None = None, max_files_per_trigger: int | None = None,
-                                      close: bool = True) -> DataFrame:
+                                      pattern: str | None = None,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
     out = out_dir or new_run_dir(spark, "client_activity_hourly_stream")
-    control = f"{out}/control"
-    empty_control(spark, control, "session_events")
-
-    def query():
-        events = stream_table(spark, tables_dir, "session_events", pattern, max_files_per_trigger)
-        events = events.unionByName(stream_table(spark, control, "session_events", "*.parquet"))
-        return (client_activity_hourly(events).writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/hourly"))
-
-    run_available(query())
-    if close:
-        # The marker's batch moves the watermark past every row; the trigger
-        # then runs one more batch without data, which fires every timeout.
-        close_input(spark, control, "session_events", 1)
-        run_available(query())
-    return spark.read.parquet(f"{out}/hourly")
+    count_activity(stream_table(spark, tables_dir, "session_events", pattern, max_files_per_trigger), out)
+    return hourly_activity(spark, out)
 
 
 CLIENT_ACTIVITY_HOURLY_STREAM_SQL = """

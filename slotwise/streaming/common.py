@@ -1,8 +1,7 @@
 """Sources, idempotent batch sinks and end-of-input markers for the streams.
 
 Every stream reads Parquet files as they land, drops repeated deliveries of
-a request_id with a watermark-bounded de-duplication, and writes each
-micro-batch into a folder named by its batch id.  A retried batch rewrites
+a request_id, and writes each micro-batch into a folder named by its batch id.  A retried batch rewrites
 its own folder, so nothing is written twice, and the checkpoint lets a
 restarted query resume where it stopped.
 """
@@ -44,6 +43,38 @@ def deduplicated(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("ts", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["request_id"])
 
 
+def first_deliveries(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The batch's requests that no earlier batch had, each once, however late they are.
+
+    A repeated delivery repeats the whole row, so its copy has the same day.
+    Handled ids are kept by batch and day under ``folder``, and only the
+    batch's own days are read back.  The ids of the batch itself are ignored,
+    so a retried batch gives the same rows.
+    """
+    fresh, day = df.dropDuplicates(["request_id"]), F.to_date("ts").alias("day")
+    days = [r["day"] for r in df.select(day).distinct().collect()]
+    seen = (read_batches(df.sparkSession, folder, "request_id BIGINT, day DATE", before=batch_id)
+            .where(F.col("day").isin(days)).select("request_id"))
+    fresh = fresh.join(seen, "request_id", "left_anti").persist()
+    (fresh.select("request_id", day).write.mode("overwrite").partitionBy("day")
+     .parquet(f"{folder}/batch={batch_id:012d}"))
+    return fresh
+
+
+def run_batches(stream: DataFrame, handle, out: str) -> None:
+    """Give every request of the files present to ``handle(rows, batch_id)`` once, and wait.
+
+    ``out`` keeps the checkpoint and the ids, so a later run goes on where
+    this one stopped.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(df, f"{out}/handled", batch_id)
+        handle(fresh, batch_id)
+        fresh.unpersist()
+
+    run_available(stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{out}/checkpoint"))
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a retry of the batch replaces its own folder."""
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")

@@ -19,17 +19,12 @@ from slotwise.operators.validation import rejection_report
 from slotwise.session import new_run_dir
 from slotwise.sources.ingest import ingest_requests
 from slotwise.sources.tables import scan_table
-from slotwise.streaming.common import (IdHighWaterMark, deduplicated, read_batches, run_available,
-                                       stream_table, write_batch)
+from slotwise.streaming.common import IdHighWaterMark, read_batches, run_batches, stream_table, write_batch
 
 CUSTOMER = "id BIGINT, name STRING, address STRING, email STRING, phone STRING, city STRING"
 SLOT = "date DATE, slot STRING"
 
 
-def _start(stream: DataFrame, batch_fn, checkpoint: str):
-    return stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
-
-
 def _grown(spark: SparkSession, base: DataFrame, folder: str, schema: str, batch_id: int) -> DataFrame:
     """``base`` plus the rows earlier batches appended to it."""
     return base.unionByName(read_batches(spark, folder, schema, before=batch_id).drop("batch"))
@@ -38,15 +33,14 @@ def _grown(spark: SparkSession, base: DataFrame, folder: str, schema: str, batch
 def validate_requests_stream(spark: SparkSession, requests: DataFrame, out: str) -> None:
     """Stateless validation; accepted and rejected requests go to their own tables."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
         report = rejection_report(df).select("request_id", "report")
-        labelled = df.join(report, "request_id", "left")
+        labelled = df.join(report, "request_id", "left").persist()
         write_batch(labelled.where(F.col("report").isNull()).drop("report"), f"{out}/accepted", batch_id)
         write_batch(labelled.where(F.col("report").isNotNull()), f"{out}/quarantine", batch_id)
         write_batch(labelled.select("request_id", F.col("report").isNull().alias("accepted"), "report"),
                     f"{out}/results", batch_id)
-        df.unpersist()
-    run_available(_start(deduplicated(requests), batch, f"{out}/checkpoint"))
+        labelled.unpersist()
+    run_batches(requests, batch, out)
 
 
 def raw_ingest_stream(spark: SparkSession, raw: DataFrame, out: str) -> None:
@@ -59,7 +53,7 @@ def raw_ingest_stream(spark: SparkSession, raw: DataFrame, out: str) -> None:
          .parquet(f"{out}/typed/batch={batch_id:012d}"))
         write_batch(rows, f"{out}/results", batch_id)
         rows.unpersist()
-    run_available(_start(deduplicated(raw), batch, f"{out}/checkpoint"))
+    run_batches(raw, batch, out)
 
 
 def chat_intake_stream(spark: SparkSession, posts: DataFrame, chat_queries: DataFrame, out: str) -> None:
@@ -72,7 +66,7 @@ def chat_intake_stream(spark: SparkSession, posts: DataFrame, chat_queries: Data
         write_batch(outcomes, f"{out}/outcomes", batch_id)
         ids.after(batch_id, added)
         df.unpersist()
-    run_available(_start(deduplicated(posts), batch, f"{out}/checkpoint"))
+    run_batches(posts, batch, out)
 
 
 def callback_registration_stream(spark: SparkSession, posts: DataFrame, customers: DataFrame,
@@ -89,7 +83,7 @@ def callback_registration_stream(spark: SparkSession, posts: DataFrame, customer
         write_batch(outcomes, f"{out}/outcomes", batch_id)
         call_ids.after(batch_id, new_calls)
         df.unpersist()
-    run_available(_start(deduplicated(posts), batch, f"{out}/checkpoint"))
+    run_batches(posts, batch, out)
 
 
 def booking_feed(spark: SparkSession, requests: DataFrame, slots: DataFrame, appointments: DataFrame,
@@ -117,7 +111,7 @@ def booking_feed(spark: SparkSession, requests: DataFrame, slots: DataFrame, app
         appt_ids.after(batch_id, new_appts)
         cust_ids.after(batch_id, new_custs)
         df.unpersist()
-    run_available(_start(deduplicated(requests), batch, f"{out}/checkpoint"))
+    run_batches(requests, batch, out)
 
 
 # Jobs over a folder of tables: stream the log until no file is left and
