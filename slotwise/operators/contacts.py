@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import unicode_trim
+from slotwise.plans.components import connected_components
 from slotwise.session import work_dir
 from slotwise.sources.tables import read_requests, scan_table
 
@@ -83,40 +84,20 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return by_phone.unionByName(by_mail)
 
 
-def customer_identity_groups(customers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def customer_identity_groups(customers: DataFrame) -> DataFrame:
     """Connected components of customers linked by shared phone digits or e-mail.
 
-    Rows and keys form a bipartite graph (one edge per row and key, never
-    all pairs of a group).  Each round gives every key the smallest label of
-    its rows and every row the smallest label of its keys, then jumps each
-    label to its own label's label.  Aggregates combine map-side, so a key
-    shared by a third of all rows is no hot task.  Labels are checkpointed
-    every round to keep plans short; the loop ends when no label changes.
+    Every row links to the smallest id that shares a key with it, never to
+    all of them, so a key with many rows adds one link per row.
     """
     work_dir(customers.sparkSession)
-    links = identity_links(customers).checkpoint(eager=True)
-    labels = customers.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = (links.join(labels, "id").groupBy("key")
-                   .agg(F.min("label").alias("key_label")))
-        row_min = (links.join(key_min, "key").groupBy("id")
-                   .agg(F.min("key_label").alias("via_key")))
-        step = (labels.join(row_min, "id", "left")
-                .select("id", F.least("label", F.coalesce("via_key", "label")).alias("label")))
-        hop = step.select(F.col("id").alias("_hop"), F.col("label").alias("hop_label"))
-        jumped = (step.join(hop, step["label"] == hop["_hop"], "left")
-                  .select("id", F.least("label", F.coalesce("hop_label", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity groups did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("group_id"), "group_size")
+    keys = identity_links(customers).checkpoint()
+    first = keys.groupBy("key").agg(F.min("id").alias("first")).checkpoint()
+    groups = connected_components(keys.join(first, "key"), "id", "first")
+    labels = (customers.select("id").join(groups, F.col("id") == F.col("node"), "left")
+              .select("id", F.coalesce("component", "id").alias("group_id")).checkpoint())
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("id", "group_id", "group_size")
 
 
 def callback_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
