@@ -74,9 +74,13 @@ def chat_inbox_lines(chat_queries: DataFrame) -> DataFrame:
             .orderBy(F.desc("id")))
 
 
-def export_json(table: DataFrame, key: str = "id") -> DataFrame:
-    """(key, JSON line) per row with every column, nulls written as null."""
-    return table.select(key, json_line(table).alias("line"))
+def export_json(table: DataFrame) -> DataFrame:
+    """The row's id and its JSON line with every column, nulls written as null.
+
+    A request log's id is its request_id; a table without ids gives lines alone.
+    """
+    key = [c for c in ("id", "request_id") if c in table.columns][:1]
+    return table.select(*key, json_line(table).alias("line"))
 
 
 def busiest_date(appointments: DataFrame) -> dt.date | None:
@@ -94,11 +98,7 @@ def scan_table_job(spark: SparkSession, tables_dir: str, table: str = "session_e
 
 def dashboard_appointments_job(spark: SparkSession, tables_dir: str,
                                day: str | None = None) -> DataFrame:
-    appointments = scan_table(spark, tables_dir, "appointments")
-    if day is None:
-        busiest = busiest_date(appointments)
-        day = busiest.isoformat() if busiest else ""
-    return dashboard_appointments(appointments, day)
+    return dashboard_appointments(scan_table(spark, tables_dir, "appointments"), day)
 
 
 def approved_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,11 +145,9 @@ SCAN_TABLE_SQL = """
 SELECT request_id, ts, client_id, kind, ok, date, slot, phone, city, name, address, email
 FROM session_events"""
 
-DASHBOARD_APPOINTMENTS_SQL = f"""
-SELECT id, name, address, email, phone, city, date, slot FROM appointments
-WHERE date = {BUSIEST_DATE_SQL}"""
+DASHBOARD_APPOINTMENTS_SQL = "SELECT id, name, address, email, phone, city, date, slot FROM appointments"
 
-DUE_REMINDERS_SQL = DASHBOARD_APPOINTMENTS_SQL
+DUE_REMINDERS_SQL = f"{DASHBOARD_APPOINTMENTS_SQL} WHERE date = {BUSIEST_DATE_SQL}"
 
 APPROVED_LISTING_SQL = "SELECT name, id, date, phone, city, slot FROM approved_appointments"
 

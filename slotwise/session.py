@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     # Answer max(id) and counts from Parquet footers where a plan allows it.
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.ui.enabled": "false",
+    # Drop checkpoints once no result refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

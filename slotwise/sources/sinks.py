@@ -20,7 +20,8 @@ MARKER = "_published"
 def json_line(df: DataFrame, columns: list[str] | None = None):
     """JSON object text of each row, every column a key, nulls written as null."""
     cols = columns or df.columns
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*cols), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
 def write_json_lines(df: DataFrame, path: str, line_col: str = "line") -> str:

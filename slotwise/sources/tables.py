@@ -39,9 +39,8 @@ def scan_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 def read_requests(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """A request log with each request_id once.
 
-    A repeated delivery repeats the whole row, so removing equal rows
-    leaves each request once.  ``distinct`` is a hash aggregation whose
-    partial step drops copies map-side, and a later filter on any column
-    is pushed below it into the Parquet scan.
+    A repeated delivery repeats the whole row, so any row of a request_id
+    stands for it, and columns that the job does not use are neither read
+    nor shuffled.
     """
-    return scan_table(spark, tables_dir, table).distinct()
+    return scan_table(spark, tables_dir, table).dropDuplicates(["request_id"])

@@ -1,8 +1,9 @@
+import datetime as dt
 import json
 
 from slotwise.operators import contacts as c
 from slotwise.operators import listings as ls
-from tests.conftest import assert_same
+from tests.conftest import assert_same, rows_of
 
 
 def test_listings_match_sql(spark, sf001, duck):
@@ -37,9 +38,22 @@ def test_export_json_round_trip(spark, sf001, duck):
         assert decoded["date"] == (row["date"].isoformat() if row["date"] else None)
 
 
+def test_export_json_of_a_request_log_keeps_microseconds(spark, sf0001):
+    table = spark.read.parquet(f"{sf0001}/session_events.parquet")
+    times = {r["request_id"]: r["ts"] for r in table.select("request_id", "ts").collect()}
+    for r in ls.export_json(table).collect():
+        decoded = json.loads(r["line"])
+        assert dt.datetime.fromisoformat(decoded["ts"]).timestamp() == times[r["request_id"]].timestamp()
+    slots = spark.read.parquet(f"{sf0001}/slots.parquet")
+    assert ls.export_json(slots).columns == ["line"]
+
+
 def test_dashboard_day_variants(spark, sf001):
     appointments = spark.read.parquet(f"{sf001}/appointments.parquet")
     total = appointments.count()
+    busiest = ls.busiest_date(appointments)
+    chosen = ls.dashboard_appointments_job(spark, sf001, busiest.isoformat())
+    assert rows_of(chosen) == rows_of(appointments.where(appointments["date"] == busiest))
     assert ls.dashboard_appointments(appointments, None).count() == total
     assert ls.dashboard_appointments(appointments, "").count() == total
     assert ls.dashboard_appointments(appointments, "2025-02-30").count() == 0
