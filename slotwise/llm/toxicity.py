@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.common import read_table
+from slotwise.session import work_dir
 
 # Bound on the labelled rows used for training (a hash sample when there are more).
 MAX_TRAINING_ROWS = 20_000
@@ -126,12 +127,10 @@ def train_toxicity(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTIT
     and label.  Without rows, or with one class only, every text gets the
     same score.
     """
+    work_dir(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(
         F.col("toxic").isin(0, 1))
-    total = rows.select("toxic").count()
-    if total > max_rows:
-        share = int(max_rows / total * (1 << 20))
-        rows = rows.where(F.pmod(F.xxhash64("text", "toxic"), F.lit(1 << 20)) < share)
+    rows = hash_sample(rows, ["text", "toxic"], max_rows).checkpoint()
     clean, toxic = F.sum("clean"), F.sum("toxic")
     counts = (rows.mapInPandas(_count_features, "feature string, clean long, toxic long")
               .groupBy("feature").agg(clean.alias("clean"), toxic.alias("toxic"))
@@ -172,9 +171,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return docs.withColumn(out, score(F.col(text_col)))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out fifth (crc32 of the id, modulo 5, is 0)."""
-    known = labels.select(F.col("doc_id").alias("_id"), "toxic").where(~held_out(F.col("_id")))
+def hash_sample(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """All rows, or about ``size`` of them chosen by a hash of ``key``."""
+    total = rows.count()
+    if total <= size:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(*key), F.lit(1 << 20)) < int(size / total * (1 << 20)))
+
+
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Labelled documents outside the held-out fifth (crc32 of the id, modulo 5, is 0).
+
+    The labels are cut to ``max_rows`` first, so they can be sent to the
+    documents and no text is shuffled.
+    """
+    known = labels.select(F.col("doc_id").alias("_id"), "toxic").where(
+        ~held_out(F.col("_id")) & F.col("toxic").isNotNull())
+    known = F.broadcast(hash_sample(known, ["_id"], max_rows))
     return docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")).select("text", "toxic")
 
 
