@@ -22,43 +22,90 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from slotwise.llm.common import read_table, tokenizer_file
+from slotwise.llm.common import read_table, tokenizer_file, utf8
 from slotwise.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SCALE_BITS = 20
-LANES = 512
-BLOCK_TOKENS = 1 << 18
+LANES = 2048
+BLOCK_TOKENS = 1 << 20
 CHECKPOINT_STEPS = 256
-_CACHED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 _SCALE, _LOW, _32 = np.uint64(SCALE_BITS), np.uint64(1 << 31), np.uint64(32)
 _SLOT = np.uint64((1 << SCALE_BITS) - 1)
 
 
+class WordIds(dict):
+    """Word to place in ``ids``, the encoded words; a new word is encoded by ``encode_new``."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer, self.ids, self.new = Tokenizer.from_file(path), [], []
+        closing = self.tokenizer.model.end_of_word_suffix or "\0"
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(closing)]] = True
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
+
+    def encode_new(self) -> None:
+        letters, other, ended = [], [], []
+        for word in self.new:  # grows while it is read
+            stem = word.rstrip(b".,")
+            if stem != word and stem[-1:].isalnum():
+                ended.append((self[word], self[stem], self[word[len(stem):]]))
+            else:
+                (letters if word.decode().isalpha() else other).append(word)
+        self.ids.extend([b""] * len(self.new))
+        self.new = []
+        for at in range(0, len(letters), 1000):
+            part = letters[at:at + 1000]
+            joined = self.tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0]
+            ids = np.array(joined.ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(part):
+                other += part
+                continue
+            coded, start = ids.tobytes(), 0
+            for word, end in zip(part, (4 * ends).tolist()):
+                self.ids[self[word]], start = coded[start:end], end
+        for at in range(0, len(other), 1000):
+            part = other[at:at + 1000]
+            coded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            for word, c in zip(part, coded):
+                self.ids[self[word]] = np.array(c.ids, "<u4").tobytes()
+        for word, stem, tail in ended:
+            self.ids[word] = self.ids[stem] + self.ids[tail]
+
+
 @cache
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_file(path), {}
+def _known(path: str) -> list[WordIds]:
+    return [WordIds(path)]
+
+
+def _fold(text: bytes) -> bytes:
+    """Lower-case A-Z, as the tokenizer does, where neither accents to be joined nor special tokens may occur."""
+    return text if any(map(text.__contains__, (b"\xcc", b"\xcd", b"\xca\xbe", b"<|"))) else text.lower()
 
 
-def encode_texts(texts: list[str], path: str, end_id: int = END_ID) -> list[bytes]:
-    """Ids of whole texts and the end id, as little-endian unsigned 32-bit integers.
+def encode_texts(texts: list[bytes], path: str, end_id: int = END_ID) -> list[bytes]:
+    """Ids of whole UTF-8 texts and the end id, as little-endian unsigned 32-bit integers.
 
-    The tokenizer drops white space and never looks across it, so each
-    distinct word is encoded once and remembered.
+    The tokenizer drops white space and never looks across it, nor from
+    letters to the punctuation after them.  So each distinct word is encoded
+    once and remembered, and its forms with a comma or stop are put together.
     """
-    tokenizer, known = _tokenizer(path)
-    words = [t.replace("\n", " ").split(" ") for t in texts]
-    if len(known) > _CACHED_WORDS:
-        known.clear()
-    new = list(set().union(*words) - known.keys())
-    for at in range(0, len(new), 10_000):
-        part = new[at:at + 10_000]
-        for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
-    end = np.array([end_id], "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, w)) + end for w in words]
+    holder = _known(path)
+    if len(holder[0]) > REMEMBERED_WORDS:
+        holder[0] = WordIds(path)
+    known, end = holder[0], np.array([end_id], "<u4").tobytes()
+    places = [list(map(known.__getitem__, _fold(t).split())) for t in texts]
+    known.encode_new()
+    return [b"".join(map(known.ids.__getitem__, p)) + end for p in places]
 
 
 class Frequencies:
@@ -82,15 +129,16 @@ def encode_block(ids: np.ndarray, table: Frequencies) -> dict:
     """Code the ids of one block; ``steps``, ``offsets`` and ``states`` are its checkpoints."""
     steps = -(-len(ids) // LANES)
     places = table.place[np.append(ids, np.repeat(ids[:1], steps * LANES - len(ids)))].reshape(steps, LANES)
+    sizes, starts = table.size[places], table.start[places]
     state, words, written, saved = np.full(LANES, _LOW), [], 0, []
     for step in range(steps - 1, -1, -1):
-        size = table.size[places[step]]
+        size = sizes[step]
         full = state >= size << np.uint64(63 - SCALE_BITS)
         words.append(state[full].astype(np.uint32))
         written += len(words[-1])
         state = np.where(full, state >> _32, state)
         whole = state // size
-        state = (whole << _SCALE) + (state - whole * size) + table.start[places[step]]
+        state = (whole << _SCALE) + (state - whole * size) + starts[step]
         if step % CHECKPOINT_STEPS == 0:
             saved.append((step, written, state))
     saved.reverse()
@@ -189,7 +237,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("_text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("_text"))
     shares = [k / parts for k in range(1, parts)]
     bounds = rows.select(F.percentile_approx("id", shares, 10_000)).first()[0] if shares else []
     tokens = f"{path}/tokens"
