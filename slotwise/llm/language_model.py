@@ -132,6 +132,17 @@ def _class_scores(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -
     return scores - scores.max(axis=1, keepdims=True)
 
 
+def _sum_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Sum of ``values[order]`` over each run of ``times`` rows that starts at ``first``."""
+    sums = values[order[first]]
+    for k in range(1, 8):
+        more = np.flatnonzero(times > k)
+        sums[more] += values[order[first[more] + k]]
+    for run in np.flatnonzero(times > 8).tolist():
+        sums[run] += values[order[first[run] + 8:first[run] + times[run]]].sum(axis=0)
+    return sums
+
+
 def gradient_steps(texts: _Texts, weights: np.ndarray, bias: np.ndarray, seen: np.ndarray,
                    squares: np.ndarray) -> None:
     """Lower the log loss of the texts' classes, changing ``weights`` in place."""
@@ -141,9 +152,11 @@ def gradient_steps(texts: _Texts, weights: np.ndarray, bias: np.ndarray, seen: n
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(target)), target] -= 1
         flat = features.ravel()
-        order = np.argsort(flat, kind="stable")
-        rows, first, times = np.unique(flat[order], return_index=True, return_counts=True)
-        change = np.add.reduceat(error[order // features.shape[1]], first, axis=0)
+        order = np.argsort(flat.astype(np.int16), kind="stable")
+        flat = flat[order]
+        first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+        rows, times = flat[first], np.diff(first, append=len(flat))
+        change = _sum_runs(error, order // features.shape[1], first, times)
         squares[rows] += np.einsum("ij,ij->i", change, change)
         seen[rows] += times
         weights[rows] -= RATE * change / np.sqrt(squares[rows])[:, None]
