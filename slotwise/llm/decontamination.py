@@ -33,9 +33,9 @@ RADIUS = 7
 LENGTH_STEP = 1.2
 # Items searched for in one pass over the documents.
 ITEM_BLOCK = 20_000
-_SPAN = 1 << 15
+_SPAN = 1 << 13
 
-_WORD = re.compile(r"[^\W_]+")
+_WORD = re.compile(r"\w+")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -74,11 +74,16 @@ class _Hashes(dict):
         return value
 
 
-def running_sums(hashes: np.ndarray) -> np.ndarray:
-    """For each bit, how many of the first 0, 1, 2, ... words have it set."""
+def running_sums(hashes: np.ndarray, longest: int) -> np.ndarray:
+    """For each bit, how many of the first 0, 1, 2, ... words have it set.
+
+    The sums may wrap around: only their differences over at most
+    ``longest`` words are used, and those fit into the type.
+    """
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(hashes) + 1, 64), np.int16)
-    np.cumsum(bits, axis=0, dtype=np.int16, out=sums[1:])
+    kind = np.uint8 if longest < 1 << 8 else np.uint32
+    sums = np.zeros((len(hashes) + 1, 64), kind)
+    np.cumsum(bits, axis=0, dtype=kind, out=sums[1:])
     return sums
 
 
@@ -101,13 +106,16 @@ class _Index:
     def search(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, entry) pairs that differ in at most RADIUS bits."""
         blocks = windows.view(np.uint16).reshape(-1, 4)
-        hit = np.flatnonzero(np.logical_or.reduce([m[blocks[:, k]] for k, m in enumerate(self.marks)]))
+        marked = self.marks[0][blocks[:, 0]]
+        for k in (1, 2, 3):
+            marked |= self.marks[k][blocks[:, k]]
+        hit = np.flatnonzero(marked)
         found = [np.empty((0, 2), np.int64)]
         step = max(1, (1 << 21) // len(self.fingerprints))
         for at in range(0, len(hit), step):
             part = hit[at:at + step]
             near = np.bitwise_count(windows[part][:, None] ^ self.fingerprints) <= RADIUS
-            row, entry = np.nonzero(near)
+            row, entry = np.divmod(np.flatnonzero(near), len(self.fingerprints))
             found.append(np.column_stack([part[row], entry]))
         return tuple(np.concatenate(found).T)
 
@@ -117,7 +125,7 @@ def build_indexes(items: list[tuple[int, list[str]]]) -> dict[int, _Index]:
     hashes, entries = _Hashes(), {}
     for item, words in items:
         length = window_length(len(words))
-        sums = running_sums(np.array([hashes[w] for w in words], np.uint64))
+        sums = running_sums(np.array([hashes[w] for w in words], np.uint64), length)
         fingerprints = window_fingerprints(sums, length)
         for offset in {0, len(words) - length}:
             entries.setdefault(length, []).append((fingerprints[offset], item, offset))
@@ -166,7 +174,7 @@ def _matches(group, indexes, hashes, items, weights, min_similarity, width):
     if not words:
         return
     starts = np.cumsum([0, *(len(part) for _, _, part in group)])
-    sums = running_sums(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+    sums = running_sums(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), max(indexes))
     checked = set()
     for length, index in indexes.items():
         if length > len(words):
@@ -184,6 +192,13 @@ def _matches(group, indexes, hashes, items, weights, min_similarity, width):
                 yield group[part][0], item, similarity, first - int(starts[part]) + group[part][1]
 
 
+def _follows(item_id: int | None, text: str):
+    """Whether an item comes after the given one in the order (item_id, text), nulls first."""
+    own = F.col("item_id")
+    later = own.isNotNull() if item_id is None else own > item_id
+    return later | (own.eqNullSafe(F.lit(item_id)) & (F.col("text") > text))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY,
                        width: int = SHINGLE_WORDS, item_block: int = ITEM_BLOCK, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
@@ -199,7 +214,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
         F.col("text").isNotNull()).distinct()
     schema, found, last = "id long, item_id long, similarity double, first_word long", [], None
     while True:
-        after = items if last is None else items.where(F.struct("item_id", "text") > F.struct(*map(F.lit, last)))
+        after = items if last is None else items.where(_follows(*last))
         block = after.orderBy("item_id", "text").limit(item_block).collect()
         known = [(r["item_id"], w) for r in block if (w := words_of(r["text"]))]
         if known:
