@@ -25,7 +25,7 @@ from slotwise.operators.availability import ADMITTED, admit
 from slotwise.operators.contacts import first_customer_by_phone
 from slotwise.operators.messages import booking_notifications
 from slotwise.plans.ids import ARRIVAL, high_water_mark
-from slotwise.plans.ordering import earliest_per_key, with_positions
+from slotwise.plans.ordering import earliest_per_key, join_per_key, with_positions
 from slotwise.sources.sinks import publish_tables, read_output
 from slotwise.sources.tables import read_requests, scan_table
 
@@ -137,13 +137,15 @@ def register_callbacks(posts: DataFrame, customers: DataFrame, call_requests: Da
     """
     requests = posts.select("request_id", "ts", "name", "phone")
     rejected = is_blank(F.col("name")) | is_blank(F.col("phone"))
-    accepted = requests.where(~rejected).join(first_customer_by_phone(customers), "phone", "left")
+    asked = requests.where(~rejected).select("phone").distinct()
+    known = first_customer_by_phone(customers.join(asked, "phone", "left_semi"))
+    accepted = join_per_key(requests.where(~rejected), known, ["phone"], ARRIVAL)
     creators = with_positions(
         earliest_per_key(accepted.where(F.col("customer_id").isNull()), ["phone"], ARRIVAL,
                          out="request_id").join(requests.select("request_id", "ts", "name"), "request_id"),
         ARRIVAL, out="new_customer_id", start=high_water_mark(customers) + 1)
     by_phone = creators.select("phone", "new_customer_id", F.col("request_id").alias("_creator"))
-    resolved = (accepted.join(by_phone, "phone", "left")
+    resolved = (join_per_key(accepted, by_phone, ["phone"], ARRIVAL)
                 .select("request_id", "ts", "name",
                         F.coalesce("customer_id", "new_customer_id").alias("customer_id"),
                         F.coalesce(F.col("request_id") == F.col("_creator"), F.lit(False)).alias("new_customer")))

@@ -2,7 +2,7 @@
 
 Lookups by phone aggregate customers to one row per phone first (partial
 aggregation combines a shared phone map-side), so joins never multiply a
-request.  Joins on a hot key rely on adaptive skew-join splitting.
+request, and the requests of a hot phone are joined slice by slice.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import unicode_trim
 from slotwise.plans.components import connected_components
+from slotwise.plans.ordering import join_per_key
 from slotwise.session import work_dir
 from slotwise.sources.tables import read_requests, scan_table
 
@@ -37,8 +38,8 @@ def first_customer_by_phone(customers: DataFrame) -> DataFrame:
 
 def resolve_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """The lowest-id customer with exactly the request's phone, or null."""
-    return (requests.select("request_id", "phone")
-            .join(first_customer_by_phone(customers), "phone", "left")
+    asked = requests.select("request_id", "phone")
+    return (join_per_key(asked, first_customer_by_phone(customers), ["phone"], ["request_id"])
             .select("request_id", "phone", "customer_id"))
 
 

@@ -2,18 +2,17 @@
 
 A patient is a group of ``approved_appointments`` rows with exactly equal
 (name, phone); case and white space matter and null is a value of its own
-(``groupBy`` and null-safe joins keep null keys together).  Search by name
-ignores case.  Visit numbers come from a per-patient window once the largest
-patient is known to fit a task, and from the range-sliced numbering plan
-otherwise, so a patient with a third of all visits is spread over many tasks.
+(grouping keeps null keys together).  Search by name ignores case.  Visits
+are numbered over range slices, so a patient with a third of all visits is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.plans.ordering import MAX_ROWS_PER_KEY, number_within
+from slotwise.plans.ordering import SLICE, slices
 from slotwise.sources.tables import scan_table
 
 PATIENT = ["name", "phone"]
@@ -35,10 +34,6 @@ def most_frequent_name(approved: DataFrame) -> str | None:
     return None if row is None else row["n"]
 
 
-def _same_patient(left: DataFrame, right: DataFrame):
-    return [left[c].eqNullSafe(right[c]) for c in PATIENT]
-
-
 def visit_counts(approved: DataFrame, q: str | None = None) -> DataFrame:
     """Visits per patient, optionally only patients whose name matches ``q`` ignoring case."""
     rows = approved if q is None else search_visits(approved, q)
@@ -57,28 +52,32 @@ def patient_history(approved: DataFrame, q: str | None = None) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("id", "date", "slot", "remarks"))).alias("visits"))
 
 
-def history_lines(approved: DataFrame, max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
-    """One line per visit with patient details, visit count and visit number."""
-    numbered = number_within(approved, PATIENT, ["id"], "visit_no", max_rows_per_key)
-    stats = approved.groupBy(*PATIENT).agg(
-        F.count(F.lit(1)).alias("visit_count"),
-        F.min_by("address", "id").alias("first_address"))
-    s = stats.alias("s")
-    v = numbered.alias("v")
-    joined = v.join(s, _same_patient(v, s))
-    return joined.select(
-        F.col("v.name").alias("name"), F.col("v.phone").alias("phone"),
-        F.col("s.first_address").alias("address"),
-        F.col("s.visit_count").alias("visit_count"),
-        F.col("v.visit_no").cast("int").alias("visit_no"),
-        F.col("v.id").alias("id"), F.col("v.date").alias("date"),
-        F.col("v.slot").alias("slot"), F.col("v.remarks").alias("remarks"))
-
-
-def patient_history_report(approved: DataFrame, q: str,
-                           max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+def history_lines(approved: DataFrame) -> DataFrame:
+    """One line per visit with patient details, visit count and visit number.
+
+    Each slice of a patient's visits gets a row with the patient's details
+    ahead of its visits, so a patient is never gathered in one task.
+    """
+    visits = slices(approved.select(*PATIENT, "id", "date", "slot", "remarks", "address"), PATIENT, ["id"])
+    parts = visits.groupBy(SLICE, *PATIENT).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "address")).alias("first"))
+    patient = Window.partitionBy(*PATIENT)
+    earlier = patient.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    details = parts.select(SLICE, *PATIENT, F.struct(
+        F.min("first").over(patient)["address"].alias("address"), F.sum("n").over(patient).alias("visit_count"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier")).alias("of"))
+    in_order = Window.partitionBy(SLICE, *PATIENT).orderBy(F.col("of").isNull(), "id")
+    lines = visits.unionByName(details, allowMissingColumns=True).select(
+        *PATIENT, "id", "date", "slot", "remarks", F.col("of").isNull().alias("visit"),
+        F.first("of", ignorenulls=True).over(in_order).alias("of"), (F.row_number().over(in_order) - 1).alias("n"))
+    return lines.where("visit").select(
+        *PATIENT, "of.address", "of.visit_count", (F.col("of.earlier") + F.col("n")).cast("int").alias("visit_no"),
+        "id", "date", "slot", "remarks")
+
+
+def patient_history_report(approved: DataFrame, q: str) -> DataFrame:
     """History lines of the patients whose name matches ``q`` ignoring case."""
-    return history_lines(search_visits(approved, q), max_rows_per_key).select(
+    return history_lines(search_visits(approved, q)).select(
         "name", "phone", "address", "visit_count", "visit_no", "date", "slot", "remarks")
 
 

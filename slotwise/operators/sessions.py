@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.dates import parse_ymd, utc_date
 from slotwise.functions.text import is_blank
-from slotwise.plans.ordering import MAX_ROWS_PER_KEY, earliest_per_key, number_within, running_totals
+from slotwise.plans.ordering import earliest_per_key, number_within, running_totals
 from slotwise.sources.tables import read_requests
 
 ORDER = ["ts", "request_id"]
@@ -46,12 +46,14 @@ def _ok(kind: str):
 CLIENT = ["client_id"]
 
 
-def count_steps(events: DataFrame, max_rows_per_key: int | None = MAX_ROWS_PER_KEY,
-                key: list[str] = CLIENT) -> DataFrame:
-    """Add ``g`` (successful checks so far) and ``v`` (successful verifies so far) per session key."""
-    return running_totals(events, key, ORDER, {
-        "g": _ok("check").cast("long"), "v": _ok("verify").cast("long")},
-        max_rows_per_key=max_rows_per_key)
+def count_steps(events: DataFrame, key: list[str] = CLIENT) -> DataFrame:
+    """Add ``g`` (successful checks so far) and ``v`` (successful verifies so far) per session key.
+
+    The replay reads the counted steps several times, so they are
+    checkpointed.
+    """
+    counted = running_totals(events, key, ORDER, {"g": _ok("check").cast("long"), "v": _ok("verify").cast("long")})
+    return counted.checkpoint()
 
 
 def held_checks(counted: DataFrame, key: list[str] = CLIENT) -> DataFrame:
@@ -78,14 +80,11 @@ def booked_groups(counted: DataFrame, checks: DataFrame, require_otp: bool = Fal
     return firsts.join(checks, [*key, "g"]).where(complete)
 
 
-def replay_counted(counted: DataFrame, require_otp: bool = False,
-                   max_rows_per_key: int | None = MAX_ROWS_PER_KEY,
-                   key: list[str] = CLIENT) -> DataFrame:
+def replay_counted(counted: DataFrame, require_otp: bool = False, key: list[str] = CLIENT) -> DataFrame:
     """Bookings from events that already carry ``g`` and ``v`` per session key."""
     checks = held_checks(counted, key)
     booked = booked_groups(counted, checks, require_otp, key)
-    numbered = running_totals(booked, key, ["g"], {"k": F.lit(1).cast("long")},
-                              max_rows_per_key=max_rows_per_key)
+    numbered = number_within(booked, key, ["g"], "k")
     previous = numbered.select(*key, (F.col("k") + 1).alias("k"), F.col("g").alias("prev_g"))
     with_prev = (numbered.join(previous, [*key, "k"], "left")
                  .withColumn("epoch_check", F.coalesce("prev_g", F.lit(0)) + 1))
@@ -96,40 +95,34 @@ def replay_counted(counted: DataFrame, require_otp: bool = False,
                     "name", "address", "email", (F.col("book_v") > F.col("start_v")).alias("otp_verified")))
 
 
-def session_segments(events: DataFrame, ttl: dt.timedelta,
-                     max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+def session_segments(events: DataFrame, ttl: dt.timedelta) -> DataFrame:
     """Add ``segment``: per client, how many gaps longer than ``ttl`` came before the step.
 
     Each step is joined to the previous step of its client by step number,
     a unique key, so no client is gathered in one task.
     """
     ttl_us = int(ttl / dt.timedelta(microseconds=1))
-    numbered = number_within(events, CLIENT, ORDER, "_n", max_rows_per_key)
+    numbered = number_within(events, CLIENT, ORDER, "_n")
     previous = numbered.select("client_id", (F.col("_n") + 1).alias("_n"), F.col("ts").alias("_prev_ts"))
     gap = F.unix_micros("ts") - F.unix_micros("_prev_ts") > F.lit(ttl_us)
     flagged = (numbered.join(previous, ["client_id", "_n"], "left")
                .withColumn("_gap", F.coalesce(gap, F.lit(False)).cast("long")))
-    return (running_totals(flagged, CLIENT, ORDER, {"segment": F.col("_gap")},
-                           max_rows_per_key=max_rows_per_key)
-            .drop("_n", "_prev_ts", "_gap"))
+    return running_totals(flagged, CLIENT, ORDER, {"segment": F.col("_gap")}).drop("_n", "_prev_ts", "_gap")
 
 
-def replay_sessions(events: DataFrame, require_otp: bool = False,
-                    max_rows_per_key: int | None = MAX_ROWS_PER_KEY,
-                    ttl: dt.timedelta | None = None) -> DataFrame:
+def replay_sessions(events: DataFrame, require_otp: bool = False, ttl: dt.timedelta | None = None) -> DataFrame:
     """Completed bookings of de-duplicated booking-flow events.
 
     With ``require_otp`` a submit books only when a code was verified after
     the latest successful check; otherwise it changes nothing.  With ``ttl``
     a session expires when a client is silent for longer than ``ttl``
-    between two steps.  Clients with more than ``max_rows_per_key`` events
-    (or all, when None) are spread over range slices.
+    between two steps.
     """
     if ttl is None:
-        return replay_counted(count_steps(events, max_rows_per_key), require_otp, max_rows_per_key)
+        return replay_counted(count_steps(events), require_otp)
     key = ["client_id", "segment"]
-    segmented = session_segments(events, ttl, max_rows_per_key)
-    return replay_counted(count_steps(segmented, max_rows_per_key, key), require_otp, max_rows_per_key, key)
+    segmented = session_segments(events, ttl)
+    return replay_counted(count_steps(segmented, key), require_otp, key)
 
 
 def client_booking_counts(events: DataFrame, bookings: DataFrame) -> DataFrame:

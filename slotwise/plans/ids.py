@@ -7,12 +7,9 @@ skew-safe ``with_positions`` plan, so no single task sees every new row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.plans.ordering import with_positions
 
 ARRIVAL = ["ts", "request_id"]
 
@@ -21,9 +18,3 @@ def high_water_mark(table: DataFrame, id_col: str = "id") -> int:
     """Largest id in ``table`` (0 when it is empty)."""
     value = table.agg(F.max(id_col)).first()[0]
     return int(value or 0)
-
-
-def assign_ids(rows: DataFrame, table: DataFrame, out: str = "id",
-               order: Sequence[str] = ARRIVAL, id_col: str = "id") -> DataFrame:
-    """Give ``rows`` consecutive ids above ``table``'s largest, in ``order``."""
-    return with_positions(rows, order, out=out, start=high_water_mark(table, id_col) + 1)

@@ -4,9 +4,7 @@ A global ``row_number()`` runs in a single partition and a window
 partitioned by a hot key runs that key in one task.  The helpers here
 range-partition on the full (unique) sort order instead, so every task gets
 an even slice whatever the key skew, and stitch the slices together with a
-small per-partition summary table whose size is the partition count.
-Running sums take the plain per-key window only after checking that no key
-group is larger than a task should sort.
+small summary of one row per slice, or per slice and key.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotwise.session import work_dir
 
-_PART = "_slice"
+SLICE = "_slice"
 _ROW = "_row_tag"
 # monotonically_increasing_id puts the partition index above bit 33.
 _PART_SHIFT = 33
@@ -57,93 +55,65 @@ def with_positions(df: DataFrame, order: Sequence, out: str = "position",
                          .sortWithinPartitions(*order_cols)
                          .withColumn(_ROW, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(_ROW), _PART_SHIFT)
-    sizes = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = tagged.groupBy(part.alias(SLICE)).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        _PART,
-        F.coalesce(F.sum("_n").over(Window.orderBy(_PART).rowsBetween(
+        SLICE,
+        F.coalesce(F.sum("_n").over(Window.orderBy(SLICE).rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    local = F.col(_ROW) - F.shiftleft(F.col(_PART), _PART_SHIFT)
-    return (tagged.withColumn(_PART, part)
-            .join(F.broadcast(offsets), _PART)
+    local = F.col(_ROW) - F.shiftleft(F.col(SLICE), _PART_SHIFT)
+    return (tagged.withColumn(SLICE, part)
+            .join(F.broadcast(offsets), SLICE)
             .withColumn(out, (start_col + F.col("_offset") + local).cast("long"))
-            .drop(_PART, _ROW, "_offset")
+            .drop(SLICE, _ROW, "_offset")
             .sortWithinPartitions(out))
 
 
-# Largest key group a single task may sort for a running sum.  Beyond it
-# the group is spread over range slices.
-MAX_ROWS_PER_KEY = 1_000_000
+def slices(df: DataFrame, key: Sequence[str], order: Sequence, partitions: int | None = None) -> DataFrame:
+    """Checkpointed rows with ``_slice``: even ranges of (``key``, ``order``), so a hot key spans many."""
+    return _checkpoint(df.repartitionByRange(_partitions(df, partitions), *_cols(key), *_cols(order))
+                       .withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(df: DataFrame, key: Sequence[str], order: Sequence,
-                   sums: dict[str, Column], partitions: int | None = None,
-                   max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
+                   sums: dict[str, Column], partitions: int | None = None) -> DataFrame:
     """Add, per ``key`` group, inclusive running sums following ``order``.
 
-    The largest group is measured first (one aggregate, combined
-    map-side).  When every group holds at most ``max_rows_per_key`` rows a
-    window partitioned by ``key`` does the work; otherwise (or when
-    ``max_rows_per_key`` is None) a hot key is spread over many range
-    slices: each slice computes local sums, and a carry table (one row per
-    slice and key) supplies the totals of earlier slices of the same key.
+    Null keys form a group of their own.  Rows are summed within range
+    slices.  What earlier slices of the same key add up to enters each slice
+    as one more row ahead of the others, so no key is gathered in one task
+    and no join is needed.
     """
-    order_cols = _cols(order)
-    if max_rows_per_key is not None:
-        largest = df.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_rows_per_key:
-            frame = (Window.partitionBy(*key).orderBy(*order_cols)
-                     .rowsBetween(Window.unboundedPreceding, 0))
-            return df.select("*", *[F.sum(e).over(frame).cast("long").alias(name)
-                                    for name, e in sums.items()])
-    return sliced_running_totals(df, key, order_cols, sums, partitions)
-
-
-def sliced_running_totals(df: DataFrame, key: Sequence[str], order_cols: list[Column],
-                          sums: dict[str, Column], partitions: int | None = None) -> DataFrame:
-    """``running_totals`` over range slices, whatever the key skew."""
-    n = _partitions(df, partitions)
-    sliced = _checkpoint(df.repartitionByRange(n, *[F.col(k) for k in key], *order_cols)
-                         .withColumn(_PART, F.spark_partition_id()))
-    frame = (Window.partitionBy(_PART, *key).orderBy(*order_cols)
-             .rowsBetween(Window.unboundedPreceding, 0))
-    local = sliced.select("*", *[F.sum(e).over(frame).alias(f"_l_{name}")
-                                 for name, e in sums.items()])
-    totals = sliced.groupBy(_PART, *key).agg(*[F.sum(e).alias(f"_t_{name}")
-                                               for name, e in sums.items()])
-    before = (Window.partitionBy(*key).orderBy(_PART)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(_PART, *key, *[
-        F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_c_{name}")
-        for name in sums])
-    joined = local.join(carry, [_PART, *key])
-    for name in sums:
-        joined = joined.withColumn(name, (F.col(f"_l_{name}") + F.col(f"_c_{name}")).cast("long"))
-    return joined.drop(_PART, *[f"_l_{n_}" for n_ in sums], *[f"_c_{n_}" for n_ in sums])
-
-
-def number_within(df: DataFrame, key: Sequence[str], order: Sequence, out: str,
-                  max_rows_per_key: int | None = MAX_ROWS_PER_KEY) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each ``key`` group following ``order``.
-
-    Null keys form a group of their own.  After checking that no group
-    holds more than ``max_rows_per_key`` rows a per-key window numbers them;
-    otherwise rows are numbered globally over range slices and each group's
-    first position is subtracted.
+    values = slices(df, key, order, partitions).select(
+        "*", F.lit(1).alias("_body"),
+        *[F.coalesce(e.cast("long"), F.lit(0)).alias(f"_v_{name}") for name, e in sums.items()])
+    parts = values.groupBy(SLICE, *key).agg(*[F.sum(f"_v_{name}").alias(f"_v_{name}") for name in sums])
+    earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(SLICE, *key, F.lit(0).alias("_body"),
+                           *[F.sum(f"_v_{name}").over(earlier).alias(f"_v_{name}") for name in sums])
+    carried = carried.where(F.col(f"_v_{next(iter(sums))}").isNotNull())
+    so_far = (Window.partitionBy(SLICE, *key).orderBy("_body", *_cols(order))
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (values.unionByName(carried, allowMissingColumns=True)
+            .select("*", *[F.sum(f"_v_{name}").over(so_far).alias(name) for name in sums])
+            .where(F.col("_body") == 1)
+            .drop(SLICE, "_body", *[f"_v_{name}" for name in sums]))
+
+
+def number_within(df: DataFrame, key: Sequence[str], order: Sequence, out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each ``key`` group following ``order``; null keys are a group."""
+    return running_totals(df, key, order, {out: F.lit(1)})
+
+
+def join_per_key(df: DataFrame, per_key: DataFrame, key: Sequence[str], order: Sequence) -> DataFrame:
+    """Left join of ``per_key``, which has one row per ``key``, without gathering a hot key.
+
+    Each slice of ``df`` gets its own copy of the values of its keys, and the
+    rows are joined by slice and key.  Null keys match nothing.
     """
-    order_cols = _cols(order)
-    if max_rows_per_key is not None:
-        largest = df.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_rows_per_key:
-            w = Window.partitionBy(*key).orderBy(*order_cols)
-            return df.withColumn(out, F.row_number().over(w).cast("long"))
-    numbered = with_positions(df, [*[F.col(k) for k in key], *order_cols], out="_pos")
-    firsts = numbered.groupBy(*key).agg(F.min("_pos").alias("_first"))
-    f = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_first")
-    cond = [numbered[k].eqNullSafe(f[f"_k_{k}"]) for k in key]
-    return (numbered.join(f, cond)
-            .withColumn(out, (F.col("_pos") - F.col("_first") + 1).cast("long"))
-            .drop("_pos", "_first", *[f"_k_{k}" for k in key]))
+    rows = slices(df, key, order)
+    copies = rows.select(SLICE, *key).distinct().join(per_key, list(key))
+    return rows.join(copies, [SLICE, *key], "left").drop(SLICE)
 
 
 def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],

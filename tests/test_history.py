@@ -1,10 +1,9 @@
 import datetime as dt
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from slotwise.operators import history as h
+from slotwise.plans.ordering import SLICE, slices
 from tests.conftest import assert_same, rows_of
 
 
@@ -16,11 +15,17 @@ def test_history_lines_matches_sql(spark, sf001, duck):
     assert_same(h.history_lines_job(spark, sf001), duck, h.HISTORY_LINES_SQL)
 
 
-@pytest.mark.parametrize("max_rows_per_key", [None, 3])
-def test_sliced_visit_numbers_match_sql(spark, sf001, duck, max_rows_per_key):
-    # Both take the range-slice path: None always, 3 because some patient has more visits.
-    approved = spark.read.parquet(f"{sf001}/approved_appointments.parquet")
-    assert_same(h.history_lines(approved, max_rows_per_key), duck, h.HISTORY_LINES_SQL)
+def test_no_slice_holds_all_visits_of_a_hot_patient(spark):
+    # A third of all visits belong to one made-up patient, another third to nobody.
+    visits = spark.range(3000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'ANN' WHEN 1 THEN concat('P', id) END AS name", "'1' AS phone", "id",
+        "DATE'2030-01-01' AS date", "'slot1' AS slot", "'' AS remarks", "concat('street ', id) AS address")
+    sliced = slices(visits, h.PATIENT, ["id"])
+    assert sliced.where("name = 'ANN'").groupBy(SLICE).count().agg({"count": "max"}).first()[0] < 900
+    for name, first in (("ANN", 0), (None, 2)):
+        lines = h.history_lines(visits).where(F.col("name").eqNullSafe(F.lit(name))).orderBy("id").collect()
+        assert [r["visit_no"] for r in lines] == list(range(1, 1001))
+        assert {(r["visit_count"], r["address"]) for r in lines} == {(1000, f"street {first}")}
 
 
 def test_search_and_counts_match_sql(spark, sf001, duck):

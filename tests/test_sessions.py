@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from slotwise.operators import sessions as se
@@ -35,14 +34,12 @@ def sequential_replay(rows, require_otp=False, ttl=None):
     return out
 
 
-@pytest.mark.parametrize("max_rows_per_key", [None, 10**9, 50])
-def test_replay_matches_sequential_model(spark, sf001, max_rows_per_key):
-    # None and 50 spread clients over range slices; 10**9 uses per-client windows.
+def test_replay_matches_sequential_model(spark, sf001):
     events = spark.read.parquet(f"{sf001}/session_events.parquet").dropDuplicates(["request_id"])
     want = sequential_replay([r.asDict() for r in events.collect()])
     got = {r["request_id"]: (r["client_id"], r["date"], r["slot"], r["phone"], r["city"], r["name"],
                              r["address"], r["email"], r["otp_verified"])
-           for r in se.replay_sessions(events, max_rows_per_key=max_rows_per_key).collect()}
+           for r in se.replay_sessions(events).collect()}
     assert got == want
 
 
@@ -158,11 +155,10 @@ def test_replay_with_expiry_matches_sequential_model(spark, sf001):
     events = spark.read.parquet(f"{sf001}/session_events.parquet").dropDuplicates(["request_id"])
     want = sequential_replay([r.asDict() for r in events.collect()], ttl=ttl)
     assert want != sequential_replay([r.asDict() for r in events.collect()])
-    for m in (None, 10**9):
-        got = {r["request_id"]: (r["client_id"], r["date"], r["slot"], r["phone"], r["city"], r["name"],
-                                 r["address"], r["email"], r["otp_verified"])
-               for r in se.replay_sessions(events, max_rows_per_key=m, ttl=ttl).collect()}
-        assert got == want
+    got = {r["request_id"]: (r["client_id"], r["date"], r["slot"], r["phone"], r["city"], r["name"],
+                             r["address"], r["email"], r["otp_verified"])
+           for r in se.replay_sessions(events, ttl=ttl).collect()}
+    assert got == want
 
 
 def test_stream_with_expiry_equals_batch(spark):
