@@ -38,12 +38,6 @@ def utc_hour(ts: Column) -> Column:
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), 24)
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC clock hour holding ``ts``."""
-    hours = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))
-    return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
-
-
 def is_sunday(d: Column) -> Column:
     return F.dayofweek(d) == F.lit(1)
 

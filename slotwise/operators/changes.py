@@ -129,21 +129,22 @@ def admin_action_replay(actions: DataFrame, appointments: DataFrame, approved: D
 
 
 def register_callbacks(posts: DataFrame, customers: DataFrame, call_requests: DataFrame | None,
-                       call_id_base: int | None = None):
+                       call_id_base: int | None = None, customer_id_base: int | None = None):
     """Returns (outcomes, customers added, call requests added).
 
-    ``call_id_base`` (the largest call request id so far) spares a scan of
-    ``call_requests`` when the caller already knows it.
+    The id bases (largest ids so far) spare scans of the two tables when the
+    caller already knows them.
     """
     requests = posts.select("request_id", "ts", "name", "phone")
     rejected = is_blank(F.col("name")) | is_blank(F.col("phone"))
     asked = requests.where(~rejected).select("phone").distinct()
     known = first_customer_by_phone(customers.join(asked, "phone", "left_semi"))
     accepted = join_per_key(requests.where(~rejected), known, ["phone"], ARRIVAL)
+    customer_base = customer_id_base if customer_id_base is not None else high_water_mark(customers)
     creators = with_positions(
         earliest_per_key(accepted.where(F.col("customer_id").isNull()), ["phone"], ARRIVAL,
                          out="request_id").join(requests.select("request_id", "ts", "name"), "request_id"),
-        ARRIVAL, out="new_customer_id", start=high_water_mark(customers) + 1)
+        ARRIVAL, out="new_customer_id", start=customer_base + 1)
     by_phone = creators.select("phone", "new_customer_id", F.col("request_id").alias("_creator"))
     resolved = (join_per_key(accepted, by_phone, ["phone"], ARRIVAL)
                 .select("request_id", "ts", "name",

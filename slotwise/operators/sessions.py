@@ -95,9 +95,40 @@ def replay_counted(counted: DataFrame, require_otp: bool = False, key: list[str]
                     "name", "address", "email", (F.col("book_v") > F.col("start_v")).alias("otp_verified")))
 
 
+def open_steps(counted: DataFrame, require_otp: bool = False, key: list[str] = CLIENT) -> DataFrame:
+    """The few steps per client that its unfinished session depends on.
+
+    Later steps replayed after these give the same bookings as after all
+    steps: the first and the latest successful check since the last booking,
+    and the first successful verify after each.  With expiring sessions only
+    the latest segment counts, and its last step is kept for its time.
+    """
+    checks = counted.where(_ok("check"))
+    booked = (booked_groups(counted, held_checks(counted, key), require_otp, key)
+              .groupBy(*key).agg(F.max("g").alias("booked")))
+    sessions = (checks.groupBy(*key).agg(F.max("g").alias("latest")).join(booked, key, "left")
+                .withColumn("first", F.coalesce("booked", F.lit(0)) + 1).where(F.col("first") <= F.col("latest")))
+    last = None
+    if "segment" in key:
+        newest = (counted.groupBy("client_id").agg(F.max(F.struct("segment", *ORDER)).alias("n"))
+                  .select("client_id", "n.segment", "n.request_id"))
+        sessions = sessions.join(newest, key, "left_semi")
+        last = counted.join(newest.join(sessions, key, "left_semi"), "request_id", "left_semi")
+    starts = checks.join(sessions.select(*key, F.explode(F.array("first", "latest")).alias("g")).distinct(),
+                         [*key, "g"], "left_semi")
+    codes = starts.select(*key, (F.col("v") + 1).alias("v")).distinct()
+    steps = starts.unionByName(counted.where(_ok("verify")).join(codes, [*key, "v"], "left_semi"))
+    if last is not None:
+        steps = steps.unionByName(last).dropDuplicates(["request_id"])
+    return steps.drop("g", "v", "segment")
+
+
 def session_segments(events: DataFrame, ttl: dt.timedelta) -> DataFrame:
     """Add ``segment``: per client, how many gaps longer than ``ttl`` came before the step.
 
+    Steps marked ``resumed`` (see ``open_steps``) belong to one session, so
+    gaps between them do not count.
+
     Each step is joined to the previous step of its client by step number,
     a unique key, so no client is gathered in one task.
     """
@@ -105,11 +136,21 @@ def session_segments(events: DataFrame, ttl: dt.timedelta) -> DataFrame:
     numbered = number_within(events, CLIENT, ORDER, "_n")
     previous = numbered.select("client_id", (F.col("_n") + 1).alias("_n"), F.col("ts").alias("_prev_ts"))
     gap = F.unix_micros("ts") - F.unix_micros("_prev_ts") > F.lit(ttl_us)
+    if "resumed" in events.columns:
+        gap = gap & ~F.col("resumed")
     flagged = (numbered.join(previous, ["client_id", "_n"], "left")
                .withColumn("_gap", F.coalesce(gap, F.lit(False)).cast("long")))
     return running_totals(flagged, CLIENT, ORDER, {"segment": F.col("_gap")}).drop("_n", "_prev_ts", "_gap")
 
 
+def count_sessions(events: DataFrame, ttl: dt.timedelta | None = None) -> tuple[DataFrame, list[str]]:
+    """Counted steps and the columns that tell sessions apart."""
+    if ttl is None:
+        return count_steps(events), CLIENT
+    key = [*CLIENT, "segment"]
+    return count_steps(session_segments(events, ttl), key), key
+
+
 def replay_sessions(events: DataFrame, require_otp: bool = False, ttl: dt.timedelta | None = None) -> DataFrame:
     """Completed bookings of de-duplicated booking-flow events.
 
@@ -118,11 +159,8 @@ def replay_sessions(events: DataFrame, require_otp: bool = False, ttl: dt.timede
     a session expires when a client is silent for longer than ``ttl``
     between two steps.
     """
-    if ttl is None:
-        return replay_counted(count_steps(events), require_otp)
-    key = ["client_id", "segment"]
-    segmented = session_segments(events, ttl)
-    return replay_counted(count_steps(segmented, key), require_otp, key)
+    counted, key = count_sessions(events, ttl)
+    return replay_counted(counted, require_otp, key)
 
 
 def client_booking_counts(events: DataFrame, bookings: DataFrame) -> DataFrame:

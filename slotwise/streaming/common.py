@@ -1,9 +1,9 @@
-"""Sources, idempotent batch sinks and end-of-input markers for the streams.
+"""Sources and idempotent batch sinks for the streams.
 
 Every stream reads Parquet files as they land, drops repeated deliveries of
-a request_id, and writes each micro-batch into a folder named by its batch id.  A retried batch rewrites
-its own folder, so nothing is written twice, and the checkpoint lets a
-restarted query resume where it stopped.
+a request_id, and writes each micro-batch into a folder named by its batch
+id.  A retried batch rewrites its own folder, so nothing is written twice,
+and the checkpoint lets a restarted query resume where it stopped.
 """
 
 from __future__ import annotations
@@ -14,15 +14,6 @@ from pyspark.sql import functions as F
 
 from slotwise.sources.schemas import SCHEMAS
 
-# Rows may land up to three days after their timestamp; the watermark
-# trails the newest timestamp by that much plus a margin, so no such row is
-# ever treated as late.
-ALLOWED_LATENESS = "3 days"
-WATERMARK_DELAY = "3 days 1 hour"
-# Timestamp of the marker that closes the input and flushes buffered state:
-# far beyond any real row, yet inside the range pandas timestamps can hold.
-END_OF_INPUT_TS = "2262-01-01 00:00:00"
-
 
 def stream_table(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,17 +29,12 @@ def stream_table(spark: SparkSession, folder: str, table: str, pattern: str | No
     return reader.parquet(folder)
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Each request_id once, keeping ids only as long as copies can still land."""
-    return stream.withWatermark("ts", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["request_id"])
-
-
 def first_deliveries(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """The batch's requests that no earlier batch had, each once, however late they are.
 
     A repeated delivery repeats the whole row, so its copy has the same day.
-    Handled ids are kept by batch and day under ``folder``, and only the
-    batch's own days are read back.  The ids of the batch itself are ignored,
+    Handled ids are kept by batch, in order of their days, under ``folder``,
+    and only the batch's own days are read back.  The ids of the batch itself are ignored,
     so a retried batch gives the same rows.
     """
     fresh, day = df.dropDuplicates(["request_id"]), F.to_date("ts").alias("day")
@@ -56,8 +42,7 @@ def first_deliveries(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
     seen = (read_batches(df.sparkSession, folder, "request_id BIGINT, day DATE", before=batch_id)
             .where(F.col("day").isin(days)).select("request_id"))
     fresh = fresh.join(seen, "request_id", "left_anti").persist()
-    (fresh.select("request_id", day).write.mode("overwrite").partitionBy("day")
-     .parquet(f"{folder}/batch={batch_id:012d}"))
+    write_batch(fresh.select("request_id", day).repartitionByRange("day", "request_id"), folder, batch_id)
     return fresh
 
 
@@ -97,31 +82,6 @@ def run_available(query_builder) -> None:
         raise query.exception()
 
 
-def close_input(spark: SparkSession, control_dir: str, table: str, marker_id: int) -> None:
-    """Append an end-of-input marker row to a control folder.
-
-    The marker carries a far-future timestamp and a null key; it only
-    advances event time so state buffered behind the watermark is flushed.
-    """
-    schema = SCHEMAS[table]
-    values = {f.name: None for f in schema.fields}
-    values["request_id"] = -marker_id
-    values["ts"] = None
-    row = spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
-    row = row.withColumn("ts", F.to_timestamp(F.lit(END_OF_INPUT_TS)))
-    if "kind" in row.columns:
-        row = row.withColumn("kind", F.lit("end_of_input"))
-    row.coalesce(1).write.mode("append").parquet(control_dir)
-
-
-def empty_control(spark: SparkSession, control_dir: str, table: str) -> None:
-    """Create the control folder of a stream unless an earlier run made it."""
-    try:
-        spark.read.schema(SCHEMAS[table]).parquet(control_dir)
-    except AnalysisException:
-        spark.createDataFrame([], SCHEMAS[table]).coalesce(1).write.parquet(control_dir)
-
-
 class IdHighWaterMark:
     """Largest id of a table plus the ids earlier micro-batches appended to it.
 

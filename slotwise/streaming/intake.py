@@ -72,16 +72,19 @@ def chat_intake_stream(spark: SparkSession, posts: DataFrame, chat_queries: Data
 def callback_registration_stream(spark: SparkSession, posts: DataFrame, customers: DataFrame,
                                  call_requests: DataFrame, out: str) -> None:
     call_ids = IdHighWaterMark(spark, call_requests, f"{out}/call_requests")
+    customer_ids = IdHighWaterMark(spark, customers, f"{out}/customers")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.where(F.col("form") == "callback").persist()
         known = _grown(spark, customers, f"{out}/customers", CUSTOMER, batch_id)
         outcomes, new_customers, new_calls = changes.register_callbacks(
-            df, known, None, call_id_base=call_ids.before(batch_id))
+            df, known, None, call_id_base=call_ids.before(batch_id),
+            customer_id_base=customer_ids.before(batch_id))
         write_batch(new_customers, f"{out}/customers", batch_id)
         write_batch(new_calls, f"{out}/call_requests", batch_id)
         write_batch(outcomes, f"{out}/outcomes", batch_id)
         call_ids.after(batch_id, new_calls)
+        customer_ids.after(batch_id, new_customers)
         df.unpersist()
     run_batches(posts, batch, out)
 

@@ -1,146 +1,93 @@
-"""Streaming replay of the booking flow with per-client state.
-
-Steps arrive out of order and up to three days late.  Each client's state
-holds its session (held fields, requested, verified) and a buffer of steps
-not yet final.  A step is final once the watermark has passed it: no
-earlier step can still arrive, so it is applied in its (ts, request_id)
-place.  An event-time timeout wakes a client when the watermark passes its
-oldest buffered step, so a busy client never holds back the others.
-Bookings are emitted in append mode exactly once; closing the input with a
-far-future marker flushes every buffer.
+"""Streaming replay of the booking flow.
+
+Steps arrive out of order and up to three days late.  They are filed in
+order of time as they arrive.  A day is settled once no step of it can still be on its
+way; its steps are then replayed in (ts, request_id) order after the steps
+that open sessions still need, and its bookings are appended, each once.
+Steps of the days that are not settled are replayed whenever the results are
+read, so a run never closes the input and the next one goes on from there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import functools
-import json
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from slotwise.operators.sessions import count_sessions, open_steps, replay_counted
 from slotwise.session import new_run_dir
-from slotwise.streaming.common import (close_input, deduplicated, empty_control, run_available,
-                                       stream_table)
+from slotwise.streaming.common import read_batches, run_batches, stream_table, write_batch
 
-STATE_OUTPUT_SCHEMA = ("request_id LONG, client_id LONG, ts_us LONG, date STRING, slot STRING, "
-                       "phone STRING, city STRING, name STRING, address STRING, email STRING, "
-                       "otp_verified BOOLEAN")
-OUTPUT_COLUMNS = ["request_id", "client_id", "ts_us", "date", "slot", "phone", "city", "name",
-                  "address", "email", "otp_verified"]
-STATE_SCHEMA = "held STRING, requested BOOLEAN, verified BOOLEAN, pending STRING, last_us LONG"
-# The state function is the only Python that runs on executors; shipping
-# this module by value means executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LATENESS = dt.timedelta(days=3)
+# Open day before anything is settled; earlier than any step.
+FIRST_DAY = dt.date(1900, 1, 1)
 
-STEP_COLUMNS = ["ts_us", "request_id", "kind", "ok", "date", "slot", "phone", "city",
-                "name", "address", "email"]
+STEP = ("request_id BIGINT, ts TIMESTAMP, client_id BIGINT, kind STRING, ok BOOLEAN, date STRING, slot STRING, "
+        "phone STRING, city STRING, name STRING, address STRING, email STRING")
+BOOKING = ("request_id BIGINT, client_id BIGINT, ts TIMESTAMP, date STRING, slot STRING, phone STRING, city STRING, "
+           "name STRING, address STRING, email STRING, otp_verified BOOLEAN")
 
 
-def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+def _settled(spark: SparkSession, out: str, before: int | None = None) -> tuple[int, dt.date]:
+    """The last batch that settled steps, and the first day that it left open."""
+    row = (read_batches(spark, f"{out}/settled", "open_from DATE", before)
+           .agg(F.max(F.struct("batch", "open_from")).alias("last")).select("last.*").first())
+    return (-1, FIRST_DAY) if row["batch"] is None else (row["batch"], row["open_from"])
 
 
-def advance_sessions(key, batches, state, require_otp: bool = False, ttl_us: int | None = None):
-    """State function: buffer new steps, apply the final ones in order.
+def _open_sessions(spark: SparkSession, out: str, batch: int) -> DataFrame:
+    """The steps that sessions needed after ``batch``, marked as resumed."""
+    kept = read_batches(spark, f"{out}/sessions", STEP).where(F.col("batch") == batch)
+    return kept.drop("batch").withColumn("resumed", F.lit(True))
 
-    With ``require_otp`` a submit books only after a successful verify that
-    followed the latest successful check.  With ``ttl_us`` a session is
-    cleared when more than that many microseconds pass between two steps.
+
+def track_sessions(events: DataFrame, out: str, require_otp: bool = False,
+                   ttl: dt.timedelta | None = None) -> None:
+    """File the steps that arrived since the last run on ``out`` and append the bookings they settle.
+
+    A step more than three days late is replayed with the batch it arrives
+    in, after what is settled by then.
     """
-    client = key[0]
-    if state.exists:
-        held_json, requested, verified, pending_json, last_us = state.get
-        held = json.loads(held_json) if held_json else None
-        pending = json.loads(pending_json) if pending_json else []
-    else:
-        held, requested, verified, pending, last_us = None, False, False, [], None
-    fresh = bool(held and len(held) > 4 and held[4])
-    held = held[:4] if held else None
-    if not state.hasTimedOut:
-        for pdf in batches:
-            columns = [[_clean(v) for v in pdf[c].tolist()] if pdf[c].dtype == object else pdf[c].tolist()
-                       for c in STEP_COLUMNS]
-            pending.extend(list(step) for step in zip(*columns))
-    if client is None:
-        state.remove()
-        return
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    pending.sort(key=lambda e: (e[0], e[1]))
-    bookings, keep = [], []
-    for step in pending:
-        if step[0] >= watermark_us:
-            keep.append(step)
-            continue
-        ts_us, rid, kind, ok, date, slot, phone, city, name, address, email = step
-        if ttl_us is not None and last_us is not None and ts_us - last_us > ttl_us:
-            held, requested, verified, fresh = None, False, False, False
-        last_us = ts_us
-        if not ok:
-            continue
-        if kind == "check":
-            held, requested, fresh = [date, slot, phone, city], True, False
-        elif kind == "verify":
-            verified = verified or requested
-            fresh = fresh or requested
-        elif kind == "submit" and held and all(x not in (None, "") for x in held) \
-                and (fresh or not require_otp):
-            bookings.append((rid, client, ts_us, *held, name, address, email, verified))
-            held, requested, verified, fresh = None, False, False, False
-    saved = json.dumps(held + [fresh]) if held else None
-    if keep:
-        state.update((saved, requested, verified, json.dumps(keep), last_us))
-        state.setTimeoutTimestamp(max(keep[0][0] // 1000, state.getCurrentWatermarkMs()))
-    elif held or requested or verified:
-        state.update((saved, requested, verified, None, last_us))
-    else:
-        state.remove()
-    if bookings:
-        yield pd.DataFrame(dict(zip(OUTPUT_COLUMNS, map(list, zip(*bookings)))))
-
-
-def track_sessions(events: DataFrame, require_otp: bool = False,
-                   ttl: dt.timedelta | None = None) -> DataFrame:
-    """Bookings of a stream of booking-flow steps, each emitted once."""
-    steps = deduplicated(events).select(
-        "client_id", "ts", F.unix_micros("ts").alias("ts_us"), "request_id", "kind",
-        F.coalesce("ok", F.lit(False)).alias("ok"), "date", "slot", "phone", "city", "name",
-        "address", "email")
-    ttl_us = None if ttl is None else int(ttl / dt.timedelta(microseconds=1))
-    step_fn = functools.partial(advance_sessions, require_otp=require_otp, ttl_us=ttl_us)
-    booked = steps.groupBy("client_id").applyInPandasWithState(
-        step_fn, STATE_OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return booked.select("request_id", "client_id", F.timestamp_micros("ts_us").alias("ts"), "date", "slot",
-                         "phone", "city", "name", "address", "email", "otp_verified")
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark, day = df.sparkSession, F.to_date("ts")
+        write_batch(df.withColumn("day", day).repartitionByRange("ts", "request_id"), f"{out}/steps", batch_id)
+        first, last = df.agg(F.min(day), F.max(day)).first()
+        if last is None:
+            return
+        previous, settled = _settled(spark, out, before=batch_id)
+        open_from = max(settled, last - LATENESS)
+        if open_from == settled and first >= settled:
+            return
+        steps = read_batches(spark, f"{out}/steps", f"{STEP}, day DATE", before=batch_id + 1)
+        due = steps.where((F.col("day") < F.lit(open_from))
+                          & ((F.col("day") >= F.lit(settled)) | (F.col("batch") == batch_id)))
+        resumed = _open_sessions(spark, out, previous)
+        counted, key = count_sessions(resumed.unionByName(
+            due.drop("day", "batch").withColumn("resumed", F.lit(False))), ttl)
+        write_batch(replay_counted(counted, require_otp, key), f"{out}/bookings", batch_id)
+        write_batch(open_steps(counted, require_otp, key).drop("resumed"), f"{out}/sessions", batch_id)
+        write_batch(spark.range(1).select(F.lit(open_from).alias("open_from")), f"{out}/settled", batch_id)
+
+    run_batches(events, batch, out)
+
+
+def tracked_bookings(spark: SparkSession, out: str, require_otp: bool = False,
+                     ttl: dt.timedelta | None = None) -> DataFrame:
+    """Every booking of the steps so far: the settled ones, and those of the days still open."""
+    last, settled = _settled(spark, out)
+    recent = (read_batches(spark, f"{out}/steps", f"{STEP}, day DATE").where(F.col("day") >= F.lit(settled))
+              .drop("day", "batch").withColumn("resumed", F.lit(False)))
+    counted, key = count_sessions(_open_sessions(spark, out, last).unionByName(recent), ttl)
+    return (read_batches(spark, f"{out}/bookings", BOOKING).drop("batch")
+            .unionByName(replay_counted(counted, require_otp, key)))
 
 
 def track_sessions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        pattern: str | None = None, max_files_per_trigger: int | None = None,
-                       close: bool = True, require_otp: bool = False,
-                       ttl: dt.timedelta | None = None) -> DataFrame:
-    """Run the session stream over the files present, then (by default) close the input."""
+                       require_otp: bool = False, ttl: dt.timedelta | None = None) -> DataFrame:
+    """Run the session stream over the files present and return all bookings so far."""
     out = out_dir or new_run_dir(spark, "track_sessions")
-    control = f"{out}/control"
-    empty_control(spark, control, "session_events")
-
-    def query():
-        events = stream_table(spark, tables_dir, "session_events", pattern, max_files_per_trigger)
-        events = events.unionByName(stream_table(spark, control, "session_events", "*.parquet"))
-        return (track_sessions(events, require_otp, ttl).writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/bookings"))
-
-    run_available(query())
-    if close:
-        # The marker's batch moves the watermark past every row; the trigger
-        # then runs one more batch without data, which fires every timeout.
-        close_input(spark, control, "session_events", 1)
-        run_available(query())
-    return spark.read.parquet(f"{out}/bookings")
+    track_sessions(stream_table(spark, tables_dir, "session_events", pattern, max_files_per_trigger), out,
+                   require_otp, ttl)
+    return tracked_bookings(spark, out, require_otp, ttl)

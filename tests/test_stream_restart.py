@@ -5,10 +5,12 @@ file per trigger, stops after the first files, and resumes from its
 checkpoint once the remaining files land.
 """
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from slotwise.operators import changes, sessions
 from slotwise.sources.tables import read_requests
@@ -37,17 +39,18 @@ def _land(pending):
         pq.write_table(chunk, path)
 
 
-def test_track_sessions_across_restart(spark, sf001, scratch):
+@pytest.mark.parametrize("rules", [{}, {"require_otp": True}, {"ttl": dt.timedelta(hours=6)}])
+def test_track_sessions_goes_on_after_every_run(spark, sf0001, rules):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    pending = _split(sf001, "session_events", 6, folder, first=3)
-    stream_sessions.track_sessions_job(spark, folder, out_dir=out, pattern="*.parquet",
-                                       max_files_per_trigger=1, close=False)
-    _land(pending)
-    got = stream_sessions.track_sessions_job(spark, folder, out_dir=out, pattern="*.parquet",
-                                             max_files_per_trigger=1, close=True)
-    want = sessions.replay_sessions(read_requests(spark, sf001, "session_events"))
-    assert rows_of(got) == rows_of(want)
+    pending = _split(sf0001, "session_events", 4, folder, first=2)
+    for _ in range(2):
+        got = stream_sessions.track_sessions_job(spark, folder, out_dir=out, pattern="*.parquet",
+                                                 max_files_per_trigger=1, **rules)
+        steps = spark.read.parquet(folder).dropDuplicates(["request_id"])
+        assert rows_of(got) == rows_of(sessions.replay_sessions(steps, **rules))
+        _land(pending)
+    assert spark.read.parquet(f"{out}/bookings").count() > 0
 
 
 def test_validate_stream_across_restart(spark, sf001):
