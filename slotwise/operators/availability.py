@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slotwise.functions import rules
 from slotwise.functions.dates import (calendar, iso_weekday, menu_for, on_menu,
                                       parse_ymd)
-from slotwise.plans.ordering import earliest_per_key
+from slotwise.plans.ordering import earliest_per_key, join_per_key
 from slotwise.sources.tables import read_requests, scan_table
 
 ADMITTED = "admitted"
@@ -141,6 +141,29 @@ def next_free_slot(requests: DataFrame, slots: DataFrame, horizon_days: int = 30
                     F.col("best.slot").alias("next_slot")))
 
 
+def slot_waitlist(requests: DataFrame, slots: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Every free slot on the same weekday within ``horizon_days`` after each refused request's date.
+
+    Alternatives are worked out once per refused date, at most six a week,
+    and joined to the requests slice by slice, so a date that many ask for is
+    spread over tasks.
+    """
+    outcomes = admit(valid_slot_requests(requests), slots)
+    refused = outcomes.where(F.col("outcome") == rules.MSG_SLOT_TAKEN).select("request_id", "date")
+    taken = slots.select("date", "slot").unionByName(
+        outcomes.where(F.col("outcome") == ADMITTED).select("date", "slot"))
+    weeks = F.explode(F.array(*[F.lit(7 * week) for week in range(1, horizon_days // 7 + 1)]).cast("array<int>"))
+    days = refused.select(F.col("date").alias("asked")).distinct().select("asked", weeks.alias("after"))
+    free = (offered_slots(days.select("asked", F.date_add("asked", F.col("after")).alias("date")))
+            .join(taken, ["date", "slot"], "left_anti"))
+    per_date = free.groupBy(F.col("asked").alias("date")).agg(
+        F.sort_array(F.collect_list(F.struct("date", "slot"))).alias("alternatives"))
+    offers = join_per_key(refused, per_date, ["date"], ["request_id"]).select("request_id", "alternatives")
+    return offers.join(requests.select("request_id", "phone"), "request_id").select(
+        "request_id", "phone",
+        F.coalesce("alternatives", F.array().cast("array<struct<date:date,slot:string>>")).alias("alternatives"))
+
+
 def contested_slots(requests: DataFrame, slots: DataFrame) -> DataFrame:
     """Pairs asked by two or more valid requests, the winner and same-second count.
 
@@ -260,6 +283,10 @@ def next_free_slot_job(spark, tables_dir):
     return next_free_slot(_req(spark, tables_dir), _slots(spark, tables_dir))
 
 
+def slot_waitlist_job(spark, tables_dir):
+    return slot_waitlist(_req(spark, tables_dir), _slots(spark, tables_dir))
+
+
 def contested_slots_job(spark, tables_dir):
     return contested_slots(_req(spark, tables_dir), _slots(spark, tables_dir))
 
@@ -346,6 +373,20 @@ WITH a AS ({ADMIT_BOOKINGS_SQL}),
 SELECT r.request_id, best.b[1] AS next_date, best.b[2] AS next_slot
 FROM r LEFT JOIN best USING (request_id)"""
 
+SLOT_WAITLIST_SQL = f"""
+WITH a AS ({ADMIT_BOOKINGS_SQL}),
+     taken AS (SELECT date, slot FROM slots UNION ALL SELECT date, slot FROM a WHERE outcome = 'admitted'),
+     r AS (SELECT request_id, date FROM a WHERE outcome = 'Slot not available'),
+     m AS (SELECT d.date AS asked, CAST(d.date + CAST(7 * k AS INTEGER) AS DATE) AS date, s AS slot
+           FROM (SELECT DISTINCT date FROM r) d, range(1, 5) w(k), unnest(CASE WHEN dayofweek(d.date) = 0
+             THEN ['slot1', 'slot2', 'slot3', 'slot4', 'slot5', 'slot6']
+             ELSE ['slot1', 'slot2', 'slot3'] END) u(s)),
+     f AS (SELECT asked, list({{'date': date, 'slot': slot}} ORDER BY date, slot) AS alternatives FROM m
+           WHERE NOT EXISTS (SELECT 1 FROM taken t WHERE t.date = m.date AND t.slot = m.slot) GROUP BY asked)
+SELECT r.request_id, b.phone, coalesce(f.alternatives, []) AS alternatives
+FROM r JOIN (SELECT DISTINCT request_id, phone FROM booking_requests) b USING (request_id)
+LEFT JOIN f ON f.asked = r.date"""
+
 CONTESTED_SLOTS_SQL = f"""
 WITH v AS (SELECT request_id, ts, d AS date, slot FROM ({SLOT_MESSAGES_SQL}) WHERE len(messages) = 0),
      g AS (SELECT date, slot, count(*) AS requests, arg_min(request_id, (ts, request_id)) AS first_id,

@@ -96,6 +96,22 @@ def city_monthly_visits(approved: DataFrame) -> DataFrame:
                  F.count_distinct(F.struct(*PATIENT)).alias("patients")))
 
 
+def patient_retention_monthly(approved: DataFrame) -> DataFrame:
+    """How many patients of each starting month have a visit in each later month.
+
+    Visits are counted per patient and month first, so the windows see a few
+    rows per patient and per cohort.  Visits without a date do not count.
+    """
+    monthly = (approved.where(F.col("date").isNotNull()).groupBy(*PATIENT, F.trunc("date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("visits")))
+    started = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy(*PATIENT)))
+    active = started.groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active_patients"), F.sum("visits").alias("visits"))
+    first_month = F.when(F.col("month") == F.col("cohort"), F.col("active_patients"))
+    return active.select("cohort", "month", F.max(first_month).over(Window.partitionBy("cohort")).alias(
+        "cohort_patients"), "active_patients", "visits")
+
+
 # Jobs over a folder of tables.  The search term, when not given, is the
 # busiest lower-cased name typed in upper case.
 
@@ -132,6 +148,10 @@ def city_monthly_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_monthly_visits(scan_table(spark, tables_dir, "approved_appointments"))
 
 
+def patient_retention_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patient_retention_monthly(scan_table(spark, tables_dir, "approved_appointments"))
+
+
 # SQL statements of the same results, used to test the jobs.
 
 BUSIEST_NAME_SQL = """(SELECT upper(n) FROM (SELECT lower(name) AS n, count(*) AS c
@@ -176,3 +196,12 @@ CITY_MONTHLY_VISITS_SQL = """
 SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS visits,
        count(DISTINCT (name, phone)) AS patients
 FROM approved_appointments WHERE date IS NOT NULL GROUP BY 1, 2"""
+
+PATIENT_RETENTION_MONTHLY_SQL = """
+WITH v AS (SELECT (name, phone) AS p, CAST(date_trunc('month', date) AS DATE) AS month
+           FROM approved_appointments WHERE date IS NOT NULL),
+     c AS (SELECT p, min(month) AS cohort FROM v GROUP BY p),
+     n AS (SELECT cohort, count(*) AS cohort_patients FROM c GROUP BY cohort)
+SELECT cohort, month, any_value(cohort_patients) AS cohort_patients, count(DISTINCT v.p) AS active_patients,
+       count(*) AS visits
+FROM v JOIN c ON v.p IS NOT DISTINCT FROM c.p JOIN n USING (cohort) GROUP BY cohort, month"""

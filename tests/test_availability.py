@@ -1,6 +1,7 @@
 import datetime as dt
 
 from slotwise.operators import availability as av
+from slotwise.sources.tables import read_requests, scan_table
 from tests.conftest import assert_same, rows_of
 
 
@@ -81,3 +82,12 @@ def test_calendars_per_city(spark):
 def test_duplicate_pending_bookings_match_sql(spark, sf001, duck):
     from tests.conftest import assert_same
     assert_same(av.duplicate_pending_bookings_job(spark, sf001), duck, av.DUPLICATE_PENDING_BOOKINGS_SQL)
+
+
+def test_slot_waitlist(spark, sf001, duck):
+    assert_same(av.slot_waitlist_job(spark, sf001), duck, av.SLOT_WAITLIST_SQL)
+    requests, slots = read_requests(spark, sf001, "booking_requests"), scan_table(spark, sf001, "slots")
+    short = {r["request_id"]: r["alternatives"] for r in av.slot_waitlist(requests, slots, 30).collect()}
+    longer = {r["request_id"]: r["alternatives"] for r in av.slot_waitlist(requests, slots, 90).collect()}
+    assert short.keys() == longer.keys()
+    assert all(longer[i][:len(found)] == found for i, found in short.items())

@@ -82,3 +82,9 @@ def test_visit_counts_for_one_name(spark, sf001):
     q = h.most_frequent_name(approved).upper()
     counts = h.visit_counts(approved, q)
     assert counts.agg(F.sum("visit_count")).first()[0] == h.search_visits(approved, q).count()
+
+
+def test_patient_retention(spark, sf001, duck):
+    got = h.patient_retention_monthly_job(spark, sf001)
+    assert_same(got, duck, h.PATIENT_RETENTION_MONTHLY_SQL)
+    assert got.where("cohort = month AND active_patients <> cohort_patients").count() == 0
