@@ -66,6 +66,11 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
+def person_of(phone: Column) -> Column:
+    """The ASCII digits of a phone without leading zeros; null when nothing is left."""
+    return F.nullif(F.regexp_replace(phone, "^[^1-9]+|[^0-9]", ""), F.lit(""))
+
+
 def percent_encode(text: str) -> str:
     """encodeURIComponent of a literal parameter: UTF-8 bytes as %XX."""
     return quote(text, safe=URI_COMPONENT_SAFE)

@@ -26,8 +26,9 @@ from slotwise.operators.contacts import first_customer_by_phone
 from slotwise.operators.messages import booking_notifications
 from slotwise.plans.ids import ARRIVAL, high_water_mark
 from slotwise.plans.ordering import earliest_per_key, join_per_key, with_positions
-from slotwise.sources.sinks import publish_tables, read_output
-from slotwise.sources.tables import read_requests, scan_table
+from slotwise.sources.sinks import read_output
+from slotwise.sources.stored import StoredTables
+from slotwise.sources.tables import read_requests
 
 APPOINTMENT_FIELDS = ["name", "address", "email", "phone", "city", "date", "slot"]
 
@@ -45,13 +46,14 @@ def first_success(commands: DataFrame, present: DataFrame, target: str) -> DataF
             .withColumn("ok", F.coalesce(F.col("ok"), F.lit(False))).drop("_present"))
 
 
-def approve_appointments(actions: DataFrame, appointments: DataFrame, approved: DataFrame):
+def approve_appointments(actions: DataFrame, appointments: DataFrame, approved: DataFrame,
+                         id_base: int | None = None):
     """Returns (outcomes, new appointments, rows added to approved_appointments)."""
     commands = actions.where(F.col("action") == "approve").select(
         "request_id", "ts", "appointment_id", "remarks")
     flagged = first_success(commands, appointments.select("id"), "appointment_id")
     moved = with_positions(flagged.where("ok"), ARRIVAL, out="new_id",
-                           start=high_water_mark(approved) + 1)
+                           start=(high_water_mark(approved) if id_base is None else id_base) + 1)
     outcomes = flagged.join(moved.select("request_id", "new_id"), "request_id", "left").select(
         "request_id", "appointment_id",
         F.when(F.col("ok"), F.lit("approved")).otherwise(F.lit(rules.MSG_NOT_FOUND)).alias("outcome"),
@@ -92,7 +94,7 @@ def delete_call_requests(actions: DataFrame, call_requests: DataFrame) -> DataFr
 
 
 def admin_action_replay(actions: DataFrame, appointments: DataFrame, approved: DataFrame,
-                        slots: DataFrame, call_requests: DataFrame):
+                        slots: DataFrame, call_requests: DataFrame, id_base: int | None = None):
     """Mixed staff commands in arrival order against one snapshot.
 
     Returns (outcomes, new appointments, rows added to approved, new slots,
@@ -115,7 +117,7 @@ def admin_action_replay(actions: DataFrame, appointments: DataFrame, approved: D
 
     rows = appointments.withColumnRenamed("id", "appointment_id")
     approved_ok = with_positions(flagged.where(F.col("ok") & (F.col("action") == "approve")), ARRIVAL,
-                                 out="new_id", start=high_water_mark(approved) + 1)
+                                 out="new_id", start=(high_water_mark(approved) if id_base is None else id_base) + 1)
     added = approved_ok.join(rows, "appointment_id").select(
         F.col("new_id").alias("id"), *APPOINTMENT_FIELDS, "remarks")
     cancelled = flagged.where(F.col("ok") & (F.col("action") == "cancel")).join(rows, "appointment_id")
@@ -191,9 +193,9 @@ def save_chat_queries(posts: DataFrame, chat_queries: DataFrame | None, id_base:
     return outcomes, saved.select("id", *CHAT_FIELDS)
 
 
-def import_appointments(requests: DataFrame, appointments: DataFrame):
+def import_appointments(requests: DataFrame, appointments: DataFrame, id_base: int | None = None):
     """Returns (request_id, new_id, event) and the appointments rows added."""
-    imported = append_with_ids(requests, appointments)
+    imported = append_with_ids(requests, appointments, id_base=id_base)
     event = F.to_json(F.struct(*[F.col(c) for c in ["name", "date", "slot", "phone", "email", "city"]]),
                       {"ignoreNullFields": "false"})
     events = imported.select("request_id", F.col("id").alias("new_id"), event.alias("event"))
@@ -250,43 +252,44 @@ def book_appointments(requests: DataFrame, slots: DataFrame, appointments: DataF
 
 
 # Jobs over a folder of tables: compute, publish together, return outcomes.
+# ``published`` names a folder of earlier runs to go on from.
 
 def _actions(spark, tables_dir):
     return read_requests(spark, tables_dir, "admin_actions")
 
 
-def approve_appointments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approve_appointments_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    stored = StoredTables(spark, tables_dir, published)
     outcomes, remaining, added = approve_appointments(
-        _actions(spark, tables_dir), scan_table(spark, tables_dir, "appointments"),
-        scan_table(spark, tables_dir, "approved_appointments"))
-    paths = publish_tables(spark, "approve_appointments", replaced={"appointments": remaining},
+        _actions(spark, tables_dir), stored.table("appointments"), stored.table("approved_appointments"),
+        stored.last_id("approved_appointments"))
+    paths = stored.publish(replaced={"appointments": remaining},
                            added={"approved_appointments": added}, outputs={"outcomes": outcomes})
     return read_output(spark, paths, "outcomes")
 
 
-def cancel_appointments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cancel_appointments_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    stored = StoredTables(spark, tables_dir, published)
     outcomes, remaining, new_slots = cancel_appointments(
-        _actions(spark, tables_dir), scan_table(spark, tables_dir, "appointments"),
-        scan_table(spark, tables_dir, "slots"))
-    paths = publish_tables(spark, "cancel_appointments",
-                           replaced={"appointments": remaining, "slots": new_slots},
-                           outputs={"outcomes": outcomes})
+        _actions(spark, tables_dir), stored.table("appointments"), stored.table("slots"))
+    paths = stored.publish(replaced={"appointments": remaining, "slots": new_slots}, outputs={"outcomes": outcomes})
     return read_output(spark, paths, "outcomes")
 
 
-def delete_call_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    queue = delete_call_requests(_actions(spark, tables_dir), scan_table(spark, tables_dir, "call_requests"))
-    paths = publish_tables(spark, "delete_call_requests", replaced={"call_requests": queue})
+def delete_call_requests_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    stored = StoredTables(spark, tables_dir, published)
+    queue = delete_call_requests(_actions(spark, tables_dir), stored.table("call_requests"))
+    paths = stored.publish(replaced={"call_requests": queue})
     return spark.read.parquet(paths["replaced/call_requests"])
 
 
-def admin_action_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def admin_action_replay_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    stored = StoredTables(spark, tables_dir, published)
     outcomes, remaining, added, new_slots, new_calls = admin_action_replay(
-        _actions(spark, tables_dir), scan_table(spark, tables_dir, "appointments"),
-        scan_table(spark, tables_dir, "approved_appointments"), scan_table(spark, tables_dir, "slots"),
-        scan_table(spark, tables_dir, "call_requests"))
-    paths = publish_tables(spark, "admin_action_replay",
-                           replaced={"appointments": remaining, "slots": new_slots,
+        _actions(spark, tables_dir), stored.table("appointments"),
+        stored.table("approved_appointments"), stored.table("slots"),
+        stored.table("call_requests"), stored.last_id("approved_appointments"))
+    paths = stored.publish(replaced={"appointments": remaining, "slots": new_slots,
                                      "call_requests": new_calls},
                            added={"approved_appointments": added}, outputs={"outcomes": outcomes})
     return read_output(spark, paths, "outcomes")
@@ -296,47 +299,51 @@ def _posts(spark, tables_dir, form):
     return read_requests(spark, tables_dir, "form_posts").where(F.col("form") == form)
 
 
-def register_callbacks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def register_callbacks_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    stored = StoredTables(spark, tables_dir, published)
     outcomes, new_customers, new_calls = register_callbacks(
-        _posts(spark, tables_dir, "callback"), scan_table(spark, tables_dir, "customers"),
-        scan_table(spark, tables_dir, "call_requests"))
-    paths = publish_tables(spark, "register_callbacks",
-                           added={"customers": new_customers, "call_requests": new_calls},
+        _posts(spark, tables_dir, "callback"), stored.table("customers"),
+        stored.table("call_requests"), stored.last_id("call_requests"), stored.last_id("customers"))
+    paths = stored.publish(added={"customers": new_customers, "call_requests": new_calls},
                            outputs={"outcomes": outcomes})
     return read_output(spark, paths, "outcomes")
 
 
-def save_chat_queries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def save_chat_queries_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    stored = StoredTables(spark, tables_dir, published)
     outcomes, added = save_chat_queries(_posts(spark, tables_dir, "chat"),
-                                        scan_table(spark, tables_dir, "chat_queries"))
-    paths = publish_tables(spark, "save_chat_queries", added={"chat_queries": added},
+                                        stored.table("chat_queries"), stored.last_id("chat_queries"))
+    paths = stored.publish(added={"chat_queries": added},
                            outputs={"outcomes": outcomes})
     return read_output(spark, paths, "outcomes")
 
 
-def append_with_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_with_ids_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Append every chat post, unchecked, to the inbox with fresh ids."""
+    stored = StoredTables(spark, tables_dir, published)
     rows = append_with_ids(_posts(spark, tables_dir, "chat").select("request_id", "ts", *CHAT_FIELDS),
-                           scan_table(spark, tables_dir, "chat_queries"))
-    paths = publish_tables(spark, "append_with_ids", added={"chat_queries": rows.select("id", *CHAT_FIELDS)},
+                           stored.table("chat_queries"), id_base=stored.last_id("chat_queries"))
+    paths = stored.publish(added={"chat_queries": rows.select("id", *CHAT_FIELDS)},
                            outputs={"appended": rows.select("request_id", "id", *CHAT_FIELDS)})
     return read_output(spark, paths, "appended")
 
 
-def import_appointments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def import_appointments_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    stored = StoredTables(spark, tables_dir, published)
     events, rows = import_appointments(read_requests(spark, tables_dir, "booking_requests"),
-                                       scan_table(spark, tables_dir, "appointments"))
-    paths = publish_tables(spark, "import_appointments", added={"appointments": rows},
+                                       stored.table("appointments"), stored.last_id("appointments"))
+    paths = stored.publish(added={"appointments": rows},
                            outputs={"events": events})
     return read_output(spark, paths, "events")
 
 
-def book_appointments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def book_appointments_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    stored = StoredTables(spark, tables_dir, published)
     outcomes, appts, custs, new_slots, notes = book_appointments(
-        read_requests(spark, tables_dir, "booking_requests"), scan_table(spark, tables_dir, "slots"),
-        scan_table(spark, tables_dir, "appointments"), scan_table(spark, tables_dir, "customers"))
-    paths = publish_tables(spark, "book_appointments",
-                           added={"appointments": appts, "customers": custs, "slots": new_slots},
+        read_requests(spark, tables_dir, "booking_requests"), stored.table("slots"),
+        stored.table("appointments"), stored.table("customers"), stored.last_id("appointments"),
+        stored.last_id("customers"))
+    paths = stored.publish(added={"appointments": appts, "customers": custs, "slots": new_slots},
                            outputs={"outcomes": outcomes, "notifications": notes})
     return read_output(spark, paths, "outcomes")
 

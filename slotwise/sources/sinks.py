@@ -2,8 +2,8 @@
 
 A change job computes every new table from one snapshot of its inputs and
 publishes them together: each table goes to its own folder inside a fresh
-run folder, and a ``_published`` marker is written last.  Readers take only
-run folders holding the marker, so a stopped run is never half-visible and
+run folder, and a ``_published`` marker is written last.  Readers
+(``slotwise.sources.stored``) take only run folders holding the marker, so a stopped run is never half-visible and
 nothing already published is overwritten.
 """
 
@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.session import new_run_dir
-
 MARKER = "_published"
 
 
@@ -30,17 +28,16 @@ def write_json_lines(df: DataFrame, path: str, line_col: str = "line") -> str:
     return path
 
 
-def publish_tables(spark: SparkSession, job: str,
+def publish_tables(spark: SparkSession, run: str,
                    replaced: dict[str, DataFrame] | None = None,
                    added: dict[str, DataFrame] | None = None,
                    outputs: dict[str, DataFrame] | None = None) -> dict[str, str]:
-    """Write one change into a fresh run folder and mark it published last.
+    """Write one change into the fresh folder ``run`` and mark it published last.
 
     ``replaced`` tables lost rows and are written whole; ``added`` holds only
     the rows appended to an append-only table (its new version is the base
     table plus these rows); ``outputs`` are per-request outcomes and events.
     """
-    run = new_run_dir(spark, job)
     paths = {"run": run}
     for kind, tables in (("replaced", replaced), ("added", added), ("outputs", outputs)):
         for name, df in (tables or {}).items():

@@ -165,12 +165,13 @@ def test_custom_reminder_template(spark):
 
 
 def test_published_change_reads_back(spark, sf001):
+    from slotwise.session import new_run_dir
     from slotwise.sources.sinks import publish_tables, read_output, table_version
     actions = spark.read.parquet(f"{sf001}/admin_actions.parquet").distinct()
     appointments = spark.read.parquet(f"{sf001}/appointments.parquet")
     approved = spark.read.parquet(f"{sf001}/approved_appointments.parquet")
     outcomes, remaining, added = ch.approve_appointments(actions, appointments, approved)
-    paths = publish_tables(spark, "test_approvals", replaced={"appointments": remaining},
+    paths = publish_tables(spark, new_run_dir(spark, "test_approvals"), replaced={"appointments": remaining},
                            added={"approved_appointments": added}, outputs={"outcomes": outcomes})
     assert spark.read.text(f"{paths['run']}/_published").count() == 3
     new_pending = table_version(spark, appointments, paths, "appointments")
