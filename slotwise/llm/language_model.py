@@ -126,20 +126,25 @@ def _groups(texts, vocabulary: Vocabulary) -> Iterator[tuple[int, _Texts]]:
 
 
 def _class_scores(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores = weights[features[:, 0]] + bias
+    scores = weights.take(features[:, 0], axis=0)
+    scores += bias
     for k in range(1, features.shape[1]):
-        scores += weights[features[:, k]]
-    return scores - scores.max(axis=1, keepdims=True)
+        scores += weights.take(features[:, k], axis=0)
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores
 
 
 def _sum_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Sum of ``values[order]`` over each run of ``times`` rows that starts at ``first``."""
-    sums = values[order[first]]
-    for k in range(1, 8):
-        more = np.flatnonzero(times > k)
-        sums[more] += values[order[first[more] + k]]
-    for run in np.flatnonzero(times > 8).tolist():
-        sums[run] += values[order[first[run] + 8:first[run] + times[run]]].sum(axis=0)
+    """Sum of ``values[order]`` over each run of ``times`` rows that starts at ``first``, longest run first."""
+    sums = values.take(order[first], axis=0)
+    longer = len(times) - np.cumsum(np.bincount(times))  # runs of more than k rows, by k
+    for k in range(1, len(longer)):
+        more = longer[k]
+        if more <= 16:
+            for run in range(more):
+                sums[run] += values.take(order[first[run] + k:first[run] + times[run]], axis=0).sum(axis=0)
+            break
+        sums[:more] += values.take(order[first[:more] + k], axis=0)
     return sums
 
 
@@ -155,11 +160,15 @@ def gradient_steps(texts: _Texts, weights: np.ndarray, bias: np.ndarray, seen: n
         order = np.argsort(flat.astype(np.int16), kind="stable")
         flat = flat[order]
         first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-        rows, times = flat[first], np.diff(first, append=len(flat))
+        times = np.diff(first, append=len(flat))
+        longest = np.argsort(-times, kind="stable")
+        first, times = first[longest], times[longest]
+        rows = flat[first]
         change = _sum_runs(error, order // features.shape[1], first, times)
         squares[rows] += np.einsum("ij,ij->i", change, change)
         seen[rows] += times
-        weights[rows] -= RATE * change / np.sqrt(squares[rows])[:, None]
+        change *= (RATE / np.sqrt(squares[rows]))[:, None]
+        weights[rows] -= change
 
 
 def _learn(vocabulary: Vocabulary, weights: np.ndarray):
