@@ -83,8 +83,8 @@ class WordIds(dict):
 
 
 @cache
-def _known(path: str) -> list[WordIds]:
-    return [WordIds(path)]
+def _known(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def _fold(text: bytes) -> bytes:
@@ -99,10 +99,10 @@ def encode_texts(texts: list[bytes], path: str, end_id: int = END_ID) -> list[by
     letters to the punctuation after them.  So each distinct word is encoded
     once and remembered, and its forms with a comma or stop are put together.
     """
-    holder = _known(path)
-    if len(holder[0]) > REMEMBERED_WORDS:
-        holder[0] = WordIds(path)
-    known, end = holder[0], np.array([end_id], "<u4").tobytes()
+    known, end = _known(path), np.array([end_id], "<u4").tobytes()
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+        known.ids.clear()
     places = [list(map(known.__getitem__, _fold(t).split())) for t in texts]
     known.encode_new()
     return [b"".join(map(known.ids.__getitem__, p)) + end for p in places]
