@@ -155,12 +155,12 @@ def _search(items: list[tuple[int, list[str]]], min_similarity: float, width: in
 
 
 def _groups(texts: list[list[str]], longest: int) -> Iterator[list[tuple[int, int, list[str]]]]:
-    """(row, first word, words) parts of at most _SPAN words; parts of a long text overlap by an item."""
-    group, size = [], 0
+    """(row, first word, words) parts of _SPAN words or two items; parts of a long text overlap by an item."""
+    group, size, span = [], 0, max(_SPAN, 2 * longest)
     for row, words in enumerate(texts):
-        for at in range(0, max(1, len(words) - longest), _SPAN - longest if longest < _SPAN // 2 else _SPAN):
-            part = words[at:at + max(_SPAN, 2 * longest)]
-            if size + len(part) > _SPAN and group:
+        for at in range(0, max(1, len(words) - longest), span - longest):
+            part = words[at:at + span]
+            if size + len(part) > span and group:
                 yield group
                 group, size = [], 0
             group.append((row, at, part))

@@ -81,6 +81,17 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert dc.find_contamination(frame, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_in_long_texts_beside_a_long_item(spark):
+    chance = random.Random(7)
+    items = [(0, " ".join(_words(chance, 4096, 5000))), (1, " ".join(_words(chance, 40, 5000)))]
+    around = _words(chance, 12_000, 5000)
+    places = [8180, 9000, 11_900]
+    docs = [(at, " ".join(around[:at] + items[1][1].split() + around[at:])) for at in places]
+    got = dc.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"]) for r in got) == [(at, 1, at) for at in places]
+
+
 def test_weighted_similarity_counts_repeats():
     a, b = dc.shingle_weights(list("aabaab"), 2), dc.shingle_weights(list("aab"), 2)
     assert dc.weighted_similarity(a, b) == 2 / 5 and dc.weighted_similarity(b, b) == 1.0
