@@ -39,7 +39,7 @@ _WORD = re.compile(r"\w+")
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    return _WORD.findall((text or "").lower().replace("_", " "))
 
 
 def shingle_weights(words: list[str], width: int = SHINGLE_WORDS) -> Counter:

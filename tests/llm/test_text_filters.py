@@ -92,6 +92,15 @@ def test_short_items_are_found_in_long_texts_beside_a_long_item(spark):
     assert sorted((r["doc_id"], r["item_id"], r["first_word"]) for r in got) == [(at, 1, at) for at in places]
 
 
+def test_underscores_are_punctuation(spark):
+    """An invented passage with marks of emphasis and joined words."""
+    words = _words(random.Random(8), 30, 5000)
+    marked = " ".join(f"_{w}_" if k % 4 == 0 else w for k, w in enumerate(words))
+    docs = spark.createDataFrame([(1, marked), (2, "_".join(words))], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")
+    assert {(r["doc_id"], r["similarity"]) for r in dc.find_contamination(docs, items).collect()} == {(1, 1.0), (2, 1.0)}
+
+
 def test_weighted_similarity_counts_repeats():
     a, b = dc.shingle_weights(list("aabaab"), 2), dc.shingle_weights(list("aab"), 2)
     assert dc.weighted_similarity(a, b) == 2 / 5 and dc.weighted_similarity(b, b) == 1.0
