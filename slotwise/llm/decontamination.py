@@ -1,11 +1,12 @@
-"""Documents that hold benchmark items, found by SimHash windows.
+"""Documents that hold benchmark items, found by the items' rarest word shingles.
 
-A window as long as an item slides over every word of every document.  Its
-64-bit SimHash is a difference of running sums, so a window costs the same
-whatever its length.  A multi-index finds the items within RADIUS bits: the
-fingerprint is cut into four 16-bit blocks, and a fingerprint within 7 bits
-must differ by at most one bit in some block.  The candidates are verified by
-the exact weighted similarity of their word shingles.
+A document holds an item if some passage as long as the item is similar
+enough to it, by the weighted similarity of their word shingles.  A passage
+with similarity s has at least the share s of the item's shingles.  So of any
+choice of slightly more than the share 1 - s of them it has at least one:
+only these few are looked up, and no passage is missed.  Around each one
+found, the similarities of all passages are running sums over the shingles
+that the document and the item share.
 
 Items wait in every task in blocks of bounded size; documents stream by, and
 no text is shuffled.
@@ -17,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,12 +30,12 @@ from slotwise.llm.common import read_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 7
-# Window lengths grow by this factor; an item uses the longest that fits into it.
-LENGTH_STEP = 1.2
 # Items searched for in one pass over the documents.
 ITEM_BLOCK = 20_000
-_SPAN = 1 << 13
+# Texts are searched together until they have so many words; no text is cut.
+_GROUP_WORDS = 1 << 16
+# Bits of a shingle's hash that choose its mark.
+_MARK_BITS = 22
 
 _WORD = re.compile(r"\w+")
 
@@ -56,14 +58,6 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
     return both / every if every else 0.0
 
 
-def window_length(words: int) -> int:
-    """Longest window of the length grid within ``words`` words."""
-    length = 1
-    while (longer := max(length + 1, int(length * LENGTH_STEP))) <= words:
-        length = longer
-    return length
-
-
 class _Hashes(dict):
     """Word to 64-bit hash, remembered up to a bound."""
 
@@ -73,123 +67,157 @@ class _Hashes(dict):
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
+    def of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words, and where each text starts and the last one ends."""
+        bounds = np.cumsum([0, *map(len, texts)])
+        return np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.uint64, bounds[-1]), bounds
 
-def running_sums(hashes: np.ndarray, longest: int) -> np.ndarray:
-    """For each bit, how many of the first 0, 1, 2, ... words have it set.
 
-    The sums may wrap around: only their differences over at most
-    ``longest`` words are used, and those fit into the type.
-    """
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    kind = np.uint8 if longest < 1 << 8 else np.uint32
-    sums = np.zeros((len(hashes) + 1, 64), kind)
-    np.cumsum(bits, axis=0, dtype=kind, out=sums[1:])
-    return sums
+def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each ``width`` word hashes in a row."""
+    mixed = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for k in range(width):
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed += words[k:k + len(mixed)]
+    return mixed
 
 
-def window_fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of every window of ``length`` words: bits that more than half of its words set."""
-    counts = sums[length:] - sums[:-length]
-    return np.packbits(counts > length // 2, axis=1).view(np.uint64).ravel()
+def best_passage(text: np.ndarray, near: np.ndarray, size: int, shingles: np.ndarray,
+                 times: np.ndarray) -> tuple[float, int]:
+    """Highest similarity of a passage of ``size`` shingles to an item, and its first place.
+
+    ``text`` has the shingles of a whole text, ``near`` rising places in it:
+    passages with one of them are compared.  A passage may reach over the
+    text's ends and has only the shingles within.  The item has the sorted
+    ``shingles``, each so many ``times``.
+    """
+    best = 0.0, 0
+    for run in np.split(near, np.flatnonzero(np.diff(near) >= size) + 1):
+        low, high = int(run[0]) - size + 1, int(run[-1])
+        start = max(low, 0)
+        part = text[start:high + size]
+        kind = np.minimum(np.searchsorted(shingles, part), len(shingles) - 1)
+        at = np.flatnonzero(shingles[kind] == part)
+        at = at[np.argsort(kind[at], kind="stable")]
+        kind, at = kind[at], at + start
+        # a shingle counts in the passages that do not have it before as often as the item does
+        back = np.arange(len(at)) - times[kind]
+        often, back = back >= 0, np.maximum(back, 0)
+        often &= kind[back] == kind
+        since = np.maximum(np.maximum(at - size, np.where(often, at[back], low - 1)) + 1, low)
+        until = np.maximum(np.minimum(at, high) + 1, since)
+        length = high - low + 1
+        both = np.cumsum(np.bincount(since - low, minlength=length)[:length]
+                         - np.bincount(until - low, minlength=length)[:length])
+        first = np.arange(low, high + 1)
+        held = np.minimum(first + size, len(text)) - np.maximum(first, 0)
+        similarity = both / (size + held - both)
+        top = int(similarity.argmax())
+        if similarity[top] > best[0]:
+            best = float(similarity[top]), low + top
+    return best
 
 
 class _Index:
-    """Items of one window length, with a multi-index over four fingerprint blocks."""
-
-    def __init__(self, fingerprints: np.ndarray, items: np.ndarray, offsets: np.ndarray):
-        self.fingerprints, self.items, self.offsets = fingerprints, items, offsets
-        near = np.array([0, *(1 << k for k in range(16))], np.uint16)
-        self.marks = np.zeros((4, 1 << 16), bool)
-        for marks, block in zip(self.marks, fingerprints.view(np.uint16).reshape(-1, 4).T):
-            marks[(block[:, None] ^ near).ravel()] = True
-
-    def search(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(window, entry) pairs that differ in at most RADIUS bits."""
-        blocks = windows.view(np.uint16).reshape(-1, 4)
-        marked = self.marks[0][blocks[:, 0]]
-        for k in (1, 2, 3):
-            marked |= self.marks[k][blocks[:, k]]
-        hit = np.flatnonzero(marked)
-        found = [np.empty((0, 2), np.int64)]
-        step = max(1, (1 << 21) // len(self.fingerprints))
-        for at in range(0, len(hit), step):
-            part = hit[at:at + step]
-            near = np.bitwise_count(windows[part][:, None] ^ self.fingerprints) <= RADIUS
-            row, entry = np.divmod(np.flatnonzero(near), len(self.fingerprints))
-            found.append(np.column_stack([part[row], entry]))
-        return tuple(np.concatenate(found).T)
-
-
-def build_indexes(items: list[tuple[int, list[str]]]) -> dict[int, _Index]:
-    """Index per window length; each item enters with its first and its last words."""
-    hashes, entries = _Hashes(), {}
-    for item, words in items:
-        length = window_length(len(words))
-        sums = running_sums(np.array([hashes[w] for w in words], np.uint64), length)
-        fingerprints = window_fingerprints(sums, length)
-        for offset in {0, len(words) - length}:
-            entries.setdefault(length, []).append((fingerprints[offset], item, offset))
-    return {length: _Index(np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows]),
-                           np.array([r[2] for r in rows])) for length, rows in entries.items()}
+    """Items whose shingles have the same width, and the shingles that lead to them."""
+
+    def __init__(self, items: list[int], texts: list[list[str]], width: int, min_similarity: float):
+        self.items, self.width = np.array(items), width
+        words, bounds = _Hashes().of(texts)
+        lengths = np.diff(bounds)
+        self.sizes = lengths - width + 1
+        places = np.arange(self.sizes.sum()) + np.repeat(np.arange(len(texts)) * (width - 1), self.sizes)
+        item, shingle = np.repeat(np.arange(len(texts)), self.sizes), shingle_hashes(words, width)[places]
+        ends = np.cumsum([0, *map(len, chain.from_iterable(texts))])
+        letters = (ends[width:] - ends[:-width])[places]
+        order = np.lexsort((shingle, item))
+        item, shingle, letters = item[order], shingle[order], letters[order]
+        first = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (shingle[1:] != shingle[:-1])))
+        self.times = np.diff(first, append=len(item))
+        item, self.shingles, letters = item[first], shingle[first], letters[first]
+        self.starts = np.searchsorted(item, np.arange(len(texts) + 1))
+        # first those in few items, then long ones, until a similar passage cannot lack all of them
+        _, which, sharing = np.unique(self.shingles, return_inverse=True, return_counts=True)
+        order = np.lexsort((self.shingles, -letters, sharing[which], item))
+        before = np.cumsum(self.times[order]) - self.times[order]
+        before -= before[self.starts[:-1]][item]
+        spare = self.sizes - np.ceil(min_similarity * self.sizes - 1e-9)
+        chosen = order[before <= spare[item]]
+        chosen = chosen[np.argsort(self.shingles[chosen], kind="stable")]
+        self.telling, self.leads = self.shingles[chosen], item[chosen]
+
+    def marks(self) -> np.ndarray:
+        marks = np.zeros(1 << _MARK_BITS, bool)
+        marks[self.telling >> np.uint64(64 - _MARK_BITS)] = True
+        return marks
+
+    def search(self, words: np.ndarray, bounds: np.ndarray, marks: np.ndarray,
+               min_similarity: float) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word) of the best passage of each item that a text holds."""
+        places = shingle_hashes(words, self.width)
+        at = np.flatnonzero(marks[places >> np.uint64(64 - _MARK_BITS)])
+        low, high = (np.searchsorted(self.telling, places[at], side) for side in ("left", "right"))
+        at, low, count = at[high > low], low[high > low], (high - low)[high > low]
+        lead = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        at, item = np.repeat(at, count), self.leads[lead]
+        text = np.searchsorted(bounds, at, "right") - 1
+        inside = at + self.width <= bounds[text + 1]
+        at, item, text = at[inside], item[inside], text[inside]
+        order = np.lexsort((at, item, text))
+        at, item, text = at[order], item[order], text[order]
+        if not len(at):
+            return
+        new = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (text[1:] != text[:-1])))
+        for near, i, t in zip(np.split(at, new[1:]), item[new], text[new]):
+            own = slice(self.starts[i], self.starts[i + 1])
+            similarity, first = best_passage(places[bounds[t]:bounds[t + 1] - self.width + 1], near - bounds[t],
+                                             int(self.sizes[i]), self.shingles[own], self.times[own])
+            if similarity >= min_similarity:
+                yield int(t), int(self.items[i]), first
+
+
+def build_indexes(items: list[list[str]], min_similarity: float, width: int) -> list[_Index]:
+    """An index for each shingle width; an item of fewer words than ``width`` is one shingle."""
+    widths = {}
+    for at, words in enumerate(items):
+        widths.setdefault(min(width, len(words)), []).append(at)
+    return [_Index(at, [items[k] for k in at], w, min_similarity) for w, at in widths.items()]
 
 
 def _search(items: list[tuple[int, list[str]]], min_similarity: float, width: int):
     """Find items in batches of documents: (id, item, similarity, first word)."""
-    weights = [shingle_weights(words, width) for _, words in items]
+    indexes = build_indexes([words for _, words in items], min_similarity, width)
+    known = [(item, " ".join(words)) for item, words in items]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        indexes, hashes = build_indexes([(at, words) for at, (_, words) in enumerate(items)]), _Hashes()
-        longest = max(len(words) for _, words in items)
+        hashes, marks = _Hashes(), [index.marks() for index in indexes]
         for batch in batches:
             found = []
-            for group in _groups([words_of(t) for t in batch["_text"]], longest):
-                found += _matches(group, indexes, hashes, items, weights, min_similarity, width)
-            best = {}
-            for row, item, similarity, first in found:
-                best[row, item] = max(best.get((row, item), (0.0, 0)), (similarity, -first))
-            yield pd.DataFrame({
-                "id": [batch["id"].iat[row] for row, _ in best], "item_id": [items[item][0] for _, item in best],
-                "similarity": [s for s, _ in best.values()], "first_word": [-f for _, f in best.values()]})
+            for row, texts in _groups(batch["_text"]):
+                words, bounds = hashes.of(texts)
+                for index, marked in zip(indexes, marks):
+                    for text, item, first in index.search(words, bounds, marked, min_similarity):
+                        item_id, own = known[item][0], known[item][1].split(" ")
+                        passage = texts[text][max(first, 0):first + len(own)]
+                        similarity = weighted_similarity(shingle_weights(passage, width), shingle_weights(own, width))
+                        if similarity >= min_similarity:
+                            found.append((batch["id"].iat[row + text], item_id, similarity, max(first, 0)))
+            yield pd.DataFrame(found, columns=["id", "item_id", "similarity", "first_word"], dtype=object)
 
     return run
 
 
-def _groups(texts: list[list[str]], longest: int) -> Iterator[list[tuple[int, int, list[str]]]]:
-    """(row, first word, words) parts of _SPAN words or two items; parts of a long text overlap by an item."""
-    group, size, span = [], 0, max(_SPAN, 2 * longest)
-    for row, words in enumerate(texts):
-        for at in range(0, max(1, len(words) - longest), span - longest):
-            part = words[at:at + span]
-            if size + len(part) > span and group:
-                yield group
-                group, size = [], 0
-            group.append((row, at, part))
-            size += len(part)
+def _groups(texts: pd.Series) -> Iterator[tuple[int, list[list[str]]]]:
+    """Words of texts in groups of about _GROUP_WORDS words, each with the place of its first text."""
+    group, size, first = [], 0, 0
+    for at, text in enumerate(texts):
+        group.append(words_of(text))
+        size += len(group[-1])
+        if size >= _GROUP_WORDS:
+            yield first, group
+            group, size, first = [], 0, at + 1
     if group:
-        yield group
-
-
-def _matches(group, indexes, hashes, items, weights, min_similarity, width):
-    words = [w for _, _, part in group for w in part]
-    if not words:
-        return
-    starts = np.cumsum([0, *(len(part) for _, _, part in group)])
-    sums = running_sums(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), max(indexes))
-    checked = set()
-    for length, index in indexes.items():
-        if length > len(words):
-            continue
-        for at, entry in zip(*index.search(window_fingerprints(sums, length))):
-            part = int(np.searchsorted(starts, at, "right")) - 1
-            item = int(index.items[entry])
-            first = max(int(at - index.offsets[entry]), int(starts[part]))
-            last = min(first + len(items[item][1]), int(starts[part + 1]))
-            if at + length > starts[part + 1] or (item, first) in checked:
-                continue
-            checked.add((item, first))
-            similarity = weighted_similarity(shingle_weights(words[first:last], width), weights[item])
-            if similarity >= min_similarity:
-                yield group[part][0], item, similarity, first - int(starts[part]) + group[part][1]
+        yield first, group
 
 
 def _follows(item_id: int | None, text: str):
@@ -204,15 +232,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
                        text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item it holds: id, item_id, similarity, first_word.
 
-    ``similarity`` is that of the best window, ``first_word`` its place in
+    ``similarity`` is that of the best passage, ``first_word`` its place in
     the document (from 0).  Case and punctuation don't count.  Null and empty
     texts and items match nothing.  A larger benchmark is searched for in
     blocks of ``item_block`` items, one pass over the documents each.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("_text"))
+    # ids travel as strings: beside a null, pandas would round large numbers
+    rows = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), F.col(text_col).alias("_text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text")).where(
         F.col("text").isNotNull()).distinct()
-    schema, found, last = "id long, item_id long, similarity double, first_word long", [], None
+    schema, found, last = "id string, item_id long, similarity double, first_word long", [], None
     while True:
         after = items if last is None else items.where(_follows(*last))
         block = after.orderBy("item_id", "text").limit(item_block).collect()
@@ -223,7 +252,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
             break
         last = tuple(block[-1])
     result = reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
-    return result.withColumnRenamed("id", id_col)
+    return result.select(F.col("id").cast("long").alias(id_col), "item_id", "similarity", "first_word")
 
 
 def find_contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

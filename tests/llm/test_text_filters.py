@@ -1,7 +1,6 @@
 """Toxicity, near-duplicates and benchmark items on small rows built here; all texts are invented."""
 
 import random
-
 import numpy as np
 import pytest
 import xxhash
@@ -101,6 +100,24 @@ def test_underscores_are_punctuation(spark):
     assert {(r["doc_id"], r["similarity"]) for r in dc.find_contamination(docs, items).collect()} == {(1, 1.0), (2, 1.0)}
 
 
+def test_every_edited_item_is_found_that_is_similar_enough(spark):
+    chance, items, docs, want = random.Random(9), [], [], set()
+    for item in range(300):
+        words = _words(chance, chance.choice([16, 22, 31, 60, 200]), 5000)
+        items.append((item, " ".join(words)))
+        size, run = len(words), chance.randrange(len(words) - 8)
+        copies = [words[1:-1], ["new", *words[1:]], words[:run] + ["new"] * (size // 40 + 1) + words[run + size // 40 + 1:]]
+        for copy in copies:
+            text = _words(chance, 30, 5000) + copy + _words(chance, 30, 5000)
+            weights = dc.shingle_weights(words)
+            if max(dc.weighted_similarity(dc.shingle_weights(text[at:at + size]), weights) for at in range(len(text))) >= 0.8:
+                want.add((len(docs), item))
+            docs.append((len(docs), " ".join(text)))
+    got = dc.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(want) > 600 and {(r["doc_id"], r["item_id"]) for r in got} == want
+
+
 def test_weighted_similarity_counts_repeats():
     a, b = dc.shingle_weights(list("aabaab"), 2), dc.shingle_weights(list("aab"), 2)
     assert dc.weighted_similarity(a, b) == 2 / 5 and dc.weighted_similarity(b, b) == 1.0
