@@ -24,16 +24,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scored.where(F.col("_toxicity") < 0.5).drop("_toxicity")
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents, stored with a number of their own (``_row``): ids may be null or repeated."""
+    folder = new_run_dir(spark, "numbered_documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near-duplicates: one with the smallest id, or any if none has an id."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicate_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("_first")
+    kept = groups.groupBy("component_id").agg(first).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
-    found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _numbered(spark, docs)
+    found = find_contamination(rows, read_table(spark, tables_dir, "benchmark"), id_col="_row")
+    return rows.join(found.select("_row").distinct(), "_row", "left_anti").drop("_row")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from slotwise.session import work_dir
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
-# Fingerprints are cut into at least BLOCKS blocks of at most BLOCK_ROWS (16 bytes each).
+# Fingerprints are cut into at least BLOCKS blocks of at most BLOCK_ROWS (8 bytes each).
 BLOCKS = 32
 BLOCK_ROWS = 1_000_000
 # Node pairs with at most so many fingerprint pairs are compared directly.
@@ -73,8 +73,9 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc
             fps = np.fromiter((fingerprint(t, words) for t in batch["_text"]), np.uint64, len(batch))
             yield pd.DataFrame({"id": batch["id"], "fp": fps.view(np.int64)})
 
-    return (docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("_text"))
-            .mapInPandas(run, "id long, fp long"))
+    # ids travel as strings: beside a null, pandas would round large numbers
+    return (docs.select(F.col(id_col).cast("long").cast("string").alias("id"), utf8(text_col).alias("_text"))
+            .mapInPandas(run, "id string, fp long").select(F.col("id").cast("long").alias("id"), "fp"))
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -132,22 +133,16 @@ def merge_labels(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray
         labels, i, j = hook[labels], hook[i], hook[j]
 
 
-_MEMBER = np.dtype([("fp", "<u8"), ("rep", "<i8")])
-
-
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per block: its first and last fingerprint and its sorted members."""
     parts = [b for b in batches if len(b)]
     if not parts:
         return
-    rows = pd.concat(parts)
-    members = np.empty(len(rows), _MEMBER)
-    members["fp"], members["rep"] = rows["fp"].to_numpy().view(np.uint64), rows["rep"]
-    members.sort(order="fp")
+    members = np.sort(pd.concat(parts)["fp"].to_numpy(np.int64).view(np.uint64))
     for at in range(0, len(members), BLOCK_ROWS):
         block = members[at:at + BLOCK_ROWS]
-        ends = block["fp"][[0, -1]].astype(np.uint64).view(np.int64)
-        yield pd.DataFrame({"first": ends[:1], "last": ends[1:], "members": [block.tobytes()]})
+        ends = block[[0, -1]].view(np.int64)
+        yield pd.DataFrame({"first": ends[:1], "last": ends[1:], "members": [block.astype("<u8").tobytes()]})
 
 
 def _meetings(ends: np.ndarray, distance: int):
@@ -176,25 +171,23 @@ def _meetings(ends: np.ndarray, distance: int):
 
 def _meet(distance: int):
     def run(blocks: pd.DataFrame) -> pd.DataFrame:
-        sides = [np.frombuffer(m, _MEMBER) for m in blocks.sort_values("first")["members"]]
-        a, b = sides[0], sides[-1]
-        reps = a["rep"] if len(sides) == 1 else np.concatenate([a["rep"], b["rep"]])
-        shift = 0 if len(sides) == 1 else len(a)
-        labels = np.arange(len(reps))
-        fa, fb = (np.ascontiguousarray(x["fp"]).astype(np.uint64) for x in (a, b))
-        for i, j in trie_pairs(fa, fb, distance):
+        sides = [np.frombuffer(m, "<u8").astype(np.uint64) for m in blocks.sort_values("first")["members"]]
+        shift = 0 if len(sides) == 1 else len(sides[0])
+        fps = np.concatenate(sides).view(np.int64)
+        labels = np.arange(len(fps))
+        for i, j in trie_pairs(sides[0], sides[-1], distance):
             labels = merge_labels(labels, i, j + shift)
         linked = np.flatnonzero(labels != np.arange(len(labels)))
-        return pd.DataFrame({"a": reps[labels[linked]], "b": reps[linked]})
+        return pd.DataFrame({"a": fps[labels[linked]], "b": fps[linked]})
 
     return run
 
 
 def fingerprint_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links (a, b) between representatives that connect all fingerprints within ``distance``.
+    """Links (a, b) between fingerprints that connect all within ``distance``.
 
-    ``distinct`` has one row (fp, rep) per fingerprint.  Only the ends of
-    each block reach the driver: 16 bytes per million fingerprints.
+    ``distinct`` has one row (fp) per fingerprint.  Only the ends of each
+    block reach the driver: 16 bytes per million fingerprints.
     """
     count = distinct.count()
     blocks = (distinct.repartitionByRange(max(BLOCKS, -(-count // BLOCK_ROWS)), "fp")
@@ -209,16 +202,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, distance:
     """One row per document: id, fingerprint (16 hex digits) and component_id.
 
     ``component_id`` is the smallest id reachable through fingerprints that
-    differ in at most ``distance`` bits.  Null and empty texts have
-    fingerprint zero and link like any other.  Repeated ids keep their rows.
-    An empty table gives an empty result.
+    differ in at most ``distance`` bits, null if no document of the group has
+    an id.  Null and empty texts have fingerprint zero and link like any
+    other.  Repeated ids keep their rows.  An empty table gives an empty
+    result.
     """
     work_dir(docs.sparkSession)
     fps = fingerprints(docs, words, id_col, text_col).checkpoint()
-    distinct = fps.groupBy("fp").agg(F.min("id").alias("rep")).checkpoint()
-    components = connected_components(fingerprint_links(distinct, distance))
-    groups = (distinct.join(components, distinct["rep"] == components["node"], "left")
-              .select(F.col("fp").alias("_fp"), F.coalesce("component", "rep").alias("component_id")))
+    distinct = fps.groupBy("fp").agg(F.min("id").alias("least")).checkpoint()
+    components = connected_components(fingerprint_links(distinct.select("fp"), distance))
+    members = (distinct.join(components, distinct["fp"] == components["node"], "left")
+               .select(F.col("fp").alias("_fp"), "least", F.coalesce("component", "fp").alias("_group")).checkpoint())
+    smallest = members.groupBy("_group").agg(F.min("least").alias("component_id")).checkpoint()
+    groups = members.join(smallest, "_group").select("_fp", "component_id").checkpoint()
     return fps.join(groups, fps["fp"] == groups["_fp"]).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 

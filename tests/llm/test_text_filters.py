@@ -1,6 +1,8 @@
 """Toxicity, near-duplicates and benchmark items on small rows built here; all texts are invented."""
 
 import random
+from collections import Counter
+
 import numpy as np
 import pytest
 import xxhash
@@ -43,6 +45,43 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == group
 
 
+def _close_texts():
+    """Three texts whose fingerprints differ, each in at most 3 bits from the one before."""
+    chance = random.Random(10)
+    texts = [_words(chance, 300)]
+    while len(texts) < 3:
+        copy = list(texts[-1])
+        copy[chance.randrange(300)] = f"changed{chance.random()}"
+        prints = [_plain_fingerprint(" ".join(t)) for t in (*texts, copy)]
+        if len(set(prints)) == len(prints) and (prints[-1] ^ prints[-2]).bit_count() <= 3:
+            texts.append(copy)
+    return [" ".join(t) for t in texts]
+
+
+def test_documents_without_id_link_the_others(spark):
+    a, b, c = _close_texts()
+    rows = [(8, a), (None, b), (5, c), (None, "alone"), (0, "other")]
+    got = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in got) == Counter(
+        [(8, 5), (None, 5), (5, 5), (None, None), (0, 0)])
+
+
+def test_one_document_of_each_group_stays(spark):
+    from corpus_pipeline import drop_near_duplicates
+    a, b, c = _close_texts()
+    rows = [(8, a), (None, b), (5, c), (5, c), (None, "alone"), (None, "alone"), (0, "other"), (0, "a third")]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, c), (None, "alone"), (0, "other"), (0, "a third")])
+
+
+def test_only_documents_with_an_item_are_dropped(spark, scratch):
+    from corpus_pipeline import drop_contaminated
+    item = " ".join(_words(random.Random(11), 30))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/leaks/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (3, item), (3, "clean")], "doc_id long, text string")
+    assert {tuple(r) for r in drop_contaminated(spark, docs, f"{scratch}/leaks").collect()} == {(None, "clean"), (3, "clean")}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert nd.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
