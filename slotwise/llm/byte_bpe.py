@@ -97,10 +97,10 @@ def _split(chunk: int, overlap: int):
 
 def _encode_long(long: DataFrame, ranks_path: str, chunk: int, overlap: int) -> DataFrame:
     """(id, key, ids) for distinct (id, key, text) rows longer than a chunk."""
-    chunks = (long.mapInPandas(_cut(chunk, overlap), "id long, key string, start long, _text string")
+    chunks = (long.mapInPandas(_cut(chunk, overlap), "id string, key string, start long, _text string")
               .repartition("id", "key", "start")
               .mapInPandas(_split(chunk, overlap),
-                           "id long, key string, start long, _text string, head array<long>, tail array<long>"))
+                           "id string, key string, start long, _text string, head array<long>, tail array<long>"))
     order = Window.partitionBy("id", "key").orderBy("start")
     shared = F.array_min(F.array_intersect("head", F.lag("tail").over(order)))
     cuts = (chunks.withColumn("_from", F.when(F.col("start") == 0, F.lit(0).cast("long")).otherwise(shared))
@@ -112,7 +112,7 @@ def _encode_long(long: DataFrame, ranks_path: str, chunk: int, overlap: int) ->
                   .alias("_text"))
               .repartition("id", "key", "start"))
     lost = cuts.where("_lost and start = 0").select(F.col("id").alias("_id"), F.col("key").alias("_key"))
-    whole = (long.join(lost, (F.col("id") == F.col("_id")) & (F.col("key") == F.col("_key")), "left_semi")
+    whole = (long.join(lost, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left_semi")
              .select("id", "key", F.lit(0).cast("long").alias("start"), "_text"))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
@@ -120,8 +120,8 @@ def _encode_long(long: DataFrame, ranks_path: str, chunk: int, overlap: int) ->
         return pd.DataFrame({"id": rows["id"][:1], "key": rows["key"][:1], "ids": [b"".join(rows["ids"])]})
 
     return (pieces.unionByName(whole)
-            .mapInPandas(_encode_rows(ranks_path), "id long, key string, start long, ids binary")
-            .groupBy("id", "key").applyInPandas(join, "id long, key string, ids binary"))
+            .mapInPandas(_encode_rows(ranks_path), "id string, key string, start long, ids binary")
+            .groupBy("id", "key").applyInPandas(join, "id string, key string, ids binary"))
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -132,14 +132,15 @@ def encode(docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id
     Repeated rows stay repeated.
     """
     path = ranks_path or tokenizer_file(RANKS)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("_text"))
-    short = rows.where(F.length("_text") <= chunk).mapInPandas(_encode_rows(path), "id long, ids binary")
+    # ids travel as strings: beside a null, pandas would round large numbers
+    rows = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), F.coalesce(text_col, F.lit("")).alias("_text"))
+    short = rows.where(F.length("_text") <= chunk).mapInPandas(_encode_rows(path), "id string, ids binary")
     long = rows.where(F.length("_text") > chunk).withColumn("key", F.sha2("_text", 256))
     encoded = _encode_long(long.select("id", "key", "_text").dropDuplicates(["id", "key"]), path, chunk, overlap)
-    copies = long.groupBy("id", "key").count()
-    again = (encoded.join(copies, ["id", "key"])
+    copies = long.groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).count()
+    again = (encoded.join(copies, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")))
              .select("id", "ids", F.explode(F.sequence(F.lit(1), F.col("count")))).select("id", "ids"))
-    return short.unionByName(again).withColumnRenamed("id", id_col)
+    return short.unionByName(again).select(F.col("id").cast("long").alias(id_col), "ids")
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None, ids_col: str = "ids",

@@ -33,6 +33,13 @@ def test_chunked_encoding_equals_whole_encoding(spark):
         assert bytes(r["text_bytes"]) == text.encode()
 
 
+def test_long_texts_without_id_are_encoded(spark):
+    large = (1 << 60) + 1
+    rows = [(None, "word, word. " * 400), (None, "x" * 3000), (None, "x" * 3000), (large, "word " * 400), (None, "short")]
+    got = bpe.decode(bpe.encode(spark.createDataFrame(rows, "doc_id long, text string"), chunk=200, overlap=40)).collect()
+    assert Counter((r["doc_id"], bytes(r["text_bytes"]).decode()) for r in got) == Counter(rows)
+
+
 def test_token_files_hold_the_tokenizer_ids(spark, scratch):
     tokenizer, at = Tokenizer.from_file(tokenizer_file(token_files.TOKENIZER)), 0
     docs = spark.createDataFrame([(9 * i % 11, t) for i, t in enumerate(ODD)], "doc_id long, text string")
