@@ -29,15 +29,15 @@ _ROWS = 1024
 
 
 def integer_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    scale: int = SCALE) -> DataFrame:
-    """(id, v): floor(scale * x) of each component.
+                    scale: int = SCALE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, v) and the columns named in ``keep``; v is floor(scale * x) of each component.
 
     Vectors that are null or hold a null or non-finite component are left out.
     """
     x = F.transform(F.col(vector_col), lambda c: c.cast("double"))
     bad = F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == F.lit(float("inf"))))
     return (table.where(F.col(vector_col).isNotNull() & ~bad)
-            .select(F.col(id_col).cast("long").alias("id"),
+            .select(F.col(id_col).cast("long").alias("id"), *keep,
                     F.transform(x, lambda c: F.floor(c * F.lit(float(scale)))).alias("v")))
 
 
