@@ -10,7 +10,8 @@ in arrival order (ts, request_id):
 * new ids continue above the table's largest id and rise with arrival,
   numbered by the skew-safe ``with_positions`` plan;
 * every new table is computed from one snapshot of the inputs and all of
-  them are published together under one completion marker.
+  them are published together; a job whose snapshot is outdated by then
+  starts again from the newer tables.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from slotwise.operators.messages import booking_notifications
 from slotwise.plans.ids import ARRIVAL, high_water_mark
 from slotwise.plans.ordering import earliest_per_key, join_per_key, with_positions
 from slotwise.sources.sinks import read_output
-from slotwise.sources.stored import StoredTables
+from slotwise.sources.stored import StoredTables, publish_change
 from slotwise.sources.tables import read_requests
 
 APPOINTMENT_FIELDS = ["name", "address", "email", "phone", "city", "date", "slot"]
@@ -258,41 +259,89 @@ def _actions(spark, tables_dir):
     return read_requests(spark, tables_dir, "admin_actions")
 
 
+def _done(outcome: str, key: str = "appointment_id"):
+    """The keys that commands with this outcome touched, taken from the written outcomes."""
+    return lambda written: written["outcomes"].where(F.col("outcome") == outcome).select(key)
+
+
+def _approve(actions: DataFrame):
+    def change(stored: StoredTables) -> dict:
+        outcomes, remaining, added = approve_appointments(
+            actions, stored.table("appointments"), stored.table("approved_appointments"),
+            stored.last_id("approved_appointments"))
+        return {"replaced": {"appointments": remaining}, "added": {"approved_appointments": added},
+                "outputs": {"outcomes": outcomes}, "touched": {"appointments": _done("approved")}}
+    return change
+
+
+def _cancel(actions: DataFrame):
+    def change(stored: StoredTables) -> dict:
+        outcomes, remaining, new_slots = cancel_appointments(
+            actions, stored.table("appointments"), stored.table("slots"))
+        return {"replaced": {"appointments": remaining, "slots": new_slots}, "outputs": {"outcomes": outcomes},
+                "touched": {"appointments": _done("cancelled"), "slots": _done("cancelled", "date")}}
+    return change
+
+
 def approve_appointments_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    stored = StoredTables(spark, tables_dir, published)
-    outcomes, remaining, added = approve_appointments(
-        _actions(spark, tables_dir), stored.table("appointments"), stored.table("approved_appointments"),
-        stored.last_id("approved_appointments"))
-    paths = stored.publish(replaced={"appointments": remaining},
-                           added={"approved_appointments": added}, outputs={"outcomes": outcomes})
+    paths = publish_change(StoredTables(spark, tables_dir, published), _approve(_actions(spark, tables_dir)))
     return read_output(spark, paths, "outcomes")
 
 
 def cancel_appointments_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    stored = StoredTables(spark, tables_dir, published)
-    outcomes, remaining, new_slots = cancel_appointments(
-        _actions(spark, tables_dir), stored.table("appointments"), stored.table("slots"))
-    paths = stored.publish(replaced={"appointments": remaining, "slots": new_slots}, outputs={"outcomes": outcomes})
+    paths = publish_change(StoredTables(spark, tables_dir, published), _cancel(_actions(spark, tables_dir)))
     return read_output(spark, paths, "outcomes")
 
 
+def overlapping_staff_jobs_job(spark: SparkSession, tables_dir: str, published: str | None = None,
+                               day: str | None = None) -> DataFrame:
+    """Approvals and cancellations by two jobs that start from the same tables: request_id, action, appointment_id, outcome.
+
+    The approvals are published while the other job is at work, so the
+    cancellations start again from the tables without the approved bookings.
+    ``day``, a UTC date, restricts both to its commands.
+    """
+    actions = _actions(spark, tables_dir)
+    if day:
+        actions = actions.where(F.to_date("ts") == F.lit(day).cast("date"))
+    approving = StoredTables(spark, tables_dir, published)
+    cancelling = approving.newest()
+    results = [read_output(spark, publish_change(stored, change(actions)), "outcomes")
+               .select("request_id", F.lit(action).alias("action"), "appointment_id", "outcome")
+               for stored, change, action in ((approving, _approve, "approve"), (cancelling, _cancel, "cancel"))]
+    return results[0].unionByName(results[1])
+
+
 def delete_call_requests_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    stored = StoredTables(spark, tables_dir, published)
-    queue = delete_call_requests(_actions(spark, tables_dir), stored.table("call_requests"))
-    paths = stored.publish(replaced={"call_requests": queue})
-    return spark.read.parquet(paths["replaced/call_requests"])
+    """The callback queue after all deletions."""
+    stored, actions = StoredTables(spark, tables_dir, published), _actions(spark, tables_dir)
+    named = actions.where("action = 'delete_call'").select("call_request_id")
+    publish_change(stored, lambda stored: {
+        "replaced": {"call_requests": delete_call_requests(actions, stored.table("call_requests"))},
+        "touched": {"call_requests": lambda written: named}})
+    return stored.newest().table("call_requests")
 
 
 def admin_action_replay_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    stored = StoredTables(spark, tables_dir, published)
-    outcomes, remaining, added, new_slots, new_calls = admin_action_replay(
-        _actions(spark, tables_dir), stored.table("appointments"),
-        stored.table("approved_appointments"), stored.table("slots"),
-        stored.table("call_requests"), stored.last_id("approved_appointments"))
-    paths = stored.publish(replaced={"appointments": remaining, "slots": new_slots,
-                                     "call_requests": new_calls},
-                           added={"approved_appointments": added}, outputs={"outcomes": outcomes})
-    return read_output(spark, paths, "outcomes")
+    actions = _actions(spark, tables_dir)
+
+    def change(stored: StoredTables) -> dict:
+        pending = stored.table("appointments")
+        outcomes, remaining, added, new_slots, new_calls = admin_action_replay(
+            actions, pending, stored.table("approved_appointments"), stored.table("slots"),
+            stored.table("call_requests"), stored.last_id("approved_appointments"))
+
+        def done(*names: str):
+            return lambda written: written["outcomes"].where(F.col("outcome").isin(*names)).select("target_id")
+
+        def freed(written: dict[str, DataFrame]) -> DataFrame:
+            return pending.join(done("cancelled")(written), F.col("id") == F.col("target_id")).select("date")
+
+        return {"replaced": {"appointments": remaining, "slots": new_slots, "call_requests": new_calls},
+                "added": {"approved_appointments": added}, "outputs": {"outcomes": outcomes},
+                "touched": {"appointments": done("approved", "cancelled"), "slots": freed, "call_requests": done("deleted")}}
+
+    return read_output(spark, publish_change(StoredTables(spark, tables_dir, published), change), "outcomes")
 
 
 def _posts(spark, tables_dir, form):
@@ -300,52 +349,54 @@ def _posts(spark, tables_dir, form):
 
 
 def register_callbacks_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    stored = StoredTables(spark, tables_dir, published)
-    outcomes, new_customers, new_calls = register_callbacks(
-        _posts(spark, tables_dir, "callback"), stored.table("customers"),
-        stored.table("call_requests"), stored.last_id("call_requests"), stored.last_id("customers"))
-    paths = stored.publish(added={"customers": new_customers, "call_requests": new_calls},
-                           outputs={"outcomes": outcomes})
-    return read_output(spark, paths, "outcomes")
+    def change(stored: StoredTables) -> dict:
+        outcomes, new_customers, new_calls = register_callbacks(
+            _posts(spark, tables_dir, "callback"), stored.table("customers"),
+            stored.table("call_requests"), stored.last_id("call_requests"), stored.last_id("customers"))
+        return {"added": {"customers": new_customers, "call_requests": new_calls}, "outputs": {"outcomes": outcomes}}
+
+    return read_output(spark, publish_change(StoredTables(spark, tables_dir, published), change), "outcomes")
 
 
 def save_chat_queries_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    stored = StoredTables(spark, tables_dir, published)
-    outcomes, added = save_chat_queries(_posts(spark, tables_dir, "chat"),
-                                        stored.table("chat_queries"), stored.last_id("chat_queries"))
-    paths = stored.publish(added={"chat_queries": added},
-                           outputs={"outcomes": outcomes})
-    return read_output(spark, paths, "outcomes")
+    def change(stored: StoredTables) -> dict:
+        outcomes, added = save_chat_queries(_posts(spark, tables_dir, "chat"), stored.table("chat_queries"),
+                                            stored.last_id("chat_queries"))
+        return {"added": {"chat_queries": added}, "outputs": {"outcomes": outcomes}}
+
+    return read_output(spark, publish_change(StoredTables(spark, tables_dir, published), change), "outcomes")
 
 
 def append_with_ids_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Append every chat post, unchecked, to the inbox with fresh ids."""
-    stored = StoredTables(spark, tables_dir, published)
-    rows = append_with_ids(_posts(spark, tables_dir, "chat").select("request_id", "ts", *CHAT_FIELDS),
-                           stored.table("chat_queries"), id_base=stored.last_id("chat_queries"))
-    paths = stored.publish(added={"chat_queries": rows.select("id", *CHAT_FIELDS)},
-                           outputs={"appended": rows.select("request_id", "id", *CHAT_FIELDS)})
-    return read_output(spark, paths, "appended")
+    def change(stored: StoredTables) -> dict:
+        rows = append_with_ids(_posts(spark, tables_dir, "chat").select("request_id", "ts", *CHAT_FIELDS),
+                               stored.table("chat_queries"), id_base=stored.last_id("chat_queries"))
+        return {"added": {"chat_queries": rows.select("id", *CHAT_FIELDS)},
+                "outputs": {"appended": rows.select("request_id", "id", *CHAT_FIELDS)}}
+
+    return read_output(spark, publish_change(StoredTables(spark, tables_dir, published), change), "appended")
 
 
 def import_appointments_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    stored = StoredTables(spark, tables_dir, published)
-    events, rows = import_appointments(read_requests(spark, tables_dir, "booking_requests"),
-                                       stored.table("appointments"), stored.last_id("appointments"))
-    paths = stored.publish(added={"appointments": rows},
-                           outputs={"events": events})
-    return read_output(spark, paths, "events")
+    def change(stored: StoredTables) -> dict:
+        events, rows = import_appointments(read_requests(spark, tables_dir, "booking_requests"),
+                                           stored.table("appointments"), stored.last_id("appointments"))
+        return {"added": {"appointments": rows}, "outputs": {"events": events}}
+
+    return read_output(spark, publish_change(StoredTables(spark, tables_dir, published), change), "events")
 
 
 def book_appointments_job(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    stored = StoredTables(spark, tables_dir, published)
-    outcomes, appts, custs, new_slots, notes = book_appointments(
-        read_requests(spark, tables_dir, "booking_requests"), stored.table("slots"),
-        stored.table("appointments"), stored.table("customers"), stored.last_id("appointments"),
-        stored.last_id("customers"))
-    paths = stored.publish(added={"appointments": appts, "customers": custs, "slots": new_slots},
-                           outputs={"outcomes": outcomes, "notifications": notes})
-    return read_output(spark, paths, "outcomes")
+    def change(stored: StoredTables) -> dict:
+        outcomes, appts, custs, new_slots, notes = book_appointments(
+            read_requests(spark, tables_dir, "booking_requests"), stored.table("slots"),
+            stored.table("appointments"), stored.table("customers"), stored.last_id("appointments"),
+            stored.last_id("customers"))
+        return {"added": {"appointments": appts, "customers": custs, "slots": new_slots},
+                "outputs": {"outcomes": outcomes, "notifications": notes}}
+
+    return read_output(spark, publish_change(StoredTables(spark, tables_dir, published), change), "outcomes")
 
 
 # SQL statements of the same results, used to test the jobs.
@@ -373,6 +424,14 @@ SELECT f.request_id, f.appointment_id,
        CASE WHEN ok THEN a.date END AS date, CASE WHEN ok THEN a.slot END AS slot
 FROM f LEFT JOIN appointments a ON a.id = f.appointment_id"""
 
+OVERLAPPING_STAFF_JOBS_SQL = f"""
+WITH a AS {_first_wins_sql("action = 'approve'", "appointments", "appointment_id")},
+     left_over AS (SELECT * FROM appointments WHERE id NOT IN (SELECT appointment_id FROM a WHERE ok)),
+     c AS {_first_wins_sql("action = 'cancel'", "left_over", "appointment_id")}
+SELECT request_id, action, appointment_id,
+       CASE WHEN NOT ok THEN 'Appointment not found' WHEN action = 'approve' THEN 'approved' ELSE 'cancelled' END AS outcome
+FROM (SELECT * FROM a UNION ALL SELECT * FROM c)"""
+
 DELETE_CALL_REQUESTS_SQL = """
 SELECT id, customer_id, name FROM call_requests
 WHERE id NOT IN (SELECT call_request_id FROM admin_actions

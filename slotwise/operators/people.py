@@ -12,7 +12,7 @@ from slotwise.operators.sessions import REPLAY_SESSIONS_SQL, replay_sessions
 from slotwise.plans.ordering import join_per_key, running_totals
 from slotwise.session import work_dir
 from slotwise.sources.sinks import read_output
-from slotwise.sources.stored import StoredTables
+from slotwise.sources.stored import StoredTables, publish_change
 from slotwise.sources.tables import read_requests, scan_table
 
 DAY_SECONDS = 86_400
@@ -76,31 +76,34 @@ def purge_inactive_people_job(spark: SparkSession, tables_dir: str, before: str
     kind.  People never seen on any day stay, as do request logs and slots.
     """
     work_dir(spark)
-    stored = StoredTables(spark, tables_dir, published)
-    dated = [stored.table(name).select("phone", F.col("date").alias("day"))
-             for name in ["appointments", "approved_appointments"]]
-    logged = [scan_table(spark, tables_dir, name).select("phone", F.to_date("ts").alias("day"))
-              for name in ["booking_requests", "form_posts", "session_events"]]
-    gone = inactive_people(dated + logged, before).checkpoint()
-
-    def split(name: str) -> tuple[DataFrame, DataFrame]:
-        rows = stored.table(name).withColumn("person", person_of(F.col("phone")))
-        return (rows.join(gone, "person", "left_anti").drop("person"),
-                rows.join(gone.select("person"), "person", "left_semi"))
-
-    kept, removed = {}, {}
-    for name in ["appointments", "approved_appointments", "customers", "chat_queries"]:
-        kept[name], removed[name] = split(name)
-    owners = removed["customers"].select(F.col("id").alias("customer_id"), "person").distinct().checkpoint()
-    calls = stored.table("call_requests")
-    kept["call_requests"] = calls.join(owners, "customer_id", "left_anti").select(calls.columns)
-
-    counts = {"visits": removed["appointments"].select("person").unionAll(
-                  removed["approved_appointments"].select("person")),
-              "customers": removed["customers"], "call_requests": calls.join(owners, "customer_id"),
-              "questions": removed["chat_queries"]}
-    rows = reduce(DataFrame.unionAll, [df.select("person", F.lit(kind).alias("kind")) for kind, df in counts.items()])
-    totals = rows.groupBy("person").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in counts])
-    report = gone.join(totals, "person", "left").select(
-        "person", "last_seen", *[F.coalesce(kind, F.lit(0)).alias(kind) for kind in counts])
-    return read_output(spark, stored.publish(replaced=kept, outputs={"people": report}), "people")
+
+    def change(stored: StoredTables) -> dict:
+        dated = [stored.table(name).select("phone", F.col("date").alias("day"))
+                 for name in ["appointments", "approved_appointments"]]
+        logged = [scan_table(spark, tables_dir, name).select("phone", F.to_date("ts").alias("day"))
+                  for name in ["booking_requests", "form_posts", "session_events"]]
+        gone = inactive_people(dated + logged, before).checkpoint()
+
+        def split(name: str) -> tuple[DataFrame, DataFrame]:
+            rows = stored.table(name).withColumn("person", person_of(F.col("phone")))
+            return (rows.join(gone, "person", "left_anti").drop("person"),
+                    rows.join(gone.select("person"), "person", "left_semi"))
+
+        kept, removed = {}, {}
+        for name in ["appointments", "approved_appointments", "customers", "chat_queries"]:
+            kept[name], removed[name] = split(name)
+        owners = removed["customers"].select(F.col("id").alias("customer_id"), "person").distinct().checkpoint()
+        calls = stored.table("call_requests")
+        kept["call_requests"] = calls.join(owners, "customer_id", "left_anti").select(calls.columns)
+
+        counts = {"visits": removed["appointments"].select("person").unionAll(
+                      removed["approved_appointments"].select("person")),
+                  "customers": removed["customers"], "call_requests": calls.join(owners, "customer_id"),
+                  "questions": removed["chat_queries"]}
+        rows = reduce(DataFrame.unionAll, [df.select("person", F.lit(kind).alias("kind")) for kind, df in counts.items()])
+        totals = rows.groupBy("person").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in counts])
+        report = gone.join(totals, "person", "left").select(
+            "person", "last_seen", *[F.coalesce(kind, F.lit(0)).alias(kind) for kind in counts])
+        return {"replaced": kept, "outputs": {"people": report}}
+
+    return read_output(spark, publish_change(StoredTables(spark, tables_dir, published), change), "people")

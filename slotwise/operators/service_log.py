@@ -21,7 +21,7 @@ from slotwise.operators.changes import APPOINTMENT_FIELDS, booking_messages, fir
 from slotwise.plans.ids import ARRIVAL, high_water_mark
 from slotwise.plans.ordering import earliest_per_key, running_totals, with_positions
 from slotwise.sources.sinks import read_output
-from slotwise.sources.stored import StoredTables
+from slotwise.sources.stored import StoredTables, publish_change
 from slotwise.sources.tables import read_requests
 
 PAIR = ["date", "slot"]
@@ -95,14 +95,16 @@ def service_log_replay_job(spark: SparkSession, tables_dir: str, published: str
             within = within & (F.col("ts") > F.lit(after))
         if until is not None:
             within = within & (F.col("ts") <= F.lit(until))
+
+        def change(stored: StoredTables) -> dict:
+            outcomes, appointments, approved, slots, customers = replay_service_log(
+                requests.where(within), actions.where(within), stored.table("appointments"), stored.table("slots"),
+                max(named, stored.last_id("appointments")), stored.last_id("approved_appointments"),
+                stored.last_id("customers"))
+            return {"replaced": {"appointments": appointments, "slots": slots},
+                    "added": {"approved_appointments": approved, "customers": customers}, "outputs": {"outcomes": outcomes}}
+
         stored = StoredTables(spark, tables_dir, published)
-        outcomes, appointments, approved, slots, customers = replay_service_log(
-            requests.where(within), actions.where(within), stored.table("appointments"), stored.table("slots"),
-            max(named, stored.last_id("appointments")), stored.last_id("approved_appointments"),
-            stored.last_id("customers"))
-        paths = stored.publish(replaced={"appointments": appointments, "slots": slots},
-                               added={"approved_appointments": approved, "customers": customers},
-                               outputs={"outcomes": outcomes})
+        results.append(read_output(spark, publish_change(stored, change), "outcomes"))
         published = stored.published
-        results.append(read_output(spark, paths, "outcomes"))
     return reduce(DataFrame.unionByName, results)

@@ -1,19 +1,10 @@
-"""Writing results: JSON Lines, published table sets and append-only tables.
-
-A change job computes every new table from one snapshot of its inputs and
-publishes them together: each table goes to its own folder inside a fresh
-run folder, and a ``_published`` marker is written last.  Readers
-(``slotwise.sources.stored``) take only run folders holding the marker, so a stopped run is never half-visible and
-nothing already published is overwritten.
-"""
+"""Writing results: JSON Lines, and tables in folders of their own that never overwrite anything."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKER = "_published"
-
 
 def json_line(df: DataFrame, columns: list[str] | None = None):
     """JSON object text of each row, every column a key, nulls written as null."""
@@ -28,36 +19,13 @@ def write_json_lines(df: DataFrame, path: str, line_col: str = "line") -> str:
     return path
 
 
-def publish_tables(spark: SparkSession, run: str,
-                   replaced: dict[str, DataFrame] | None = None,
-                   added: dict[str, DataFrame] | None = None,
-                   outputs: dict[str, DataFrame] | None = None) -> dict[str, str]:
-    """Write one change into the fresh folder ``run`` and mark it published last.
-
-    ``replaced`` tables lost rows and are written whole; ``added`` holds only
-    the rows appended to an append-only table (its new version is the base
-    table plus these rows); ``outputs`` are per-request outcomes and events.
-    """
-    paths = {"run": run}
-    for kind, tables in (("replaced", replaced), ("added", added), ("outputs", outputs)):
-        for name, df in (tables or {}).items():
-            path = f"{run}/{kind}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[f"{kind}/{name}"] = path
-    listing = [(key,) for key in paths if key != "run"]
-    (spark.createDataFrame(listing, "entry string").coalesce(1)
-     .write.text(f"{run}/{MARKER}"))
+def write_tables(run: str, kind: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Write tables into the fresh folder ``run``; returns their folders by ``kind/name``."""
+    paths = {f"{kind}/{name}": f"{run}/{kind}/{name}" for name in tables}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(paths[f"{kind}/{name}"])
     return paths
 
 
 def read_output(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
     return spark.read.parquet(paths[f"outputs/{name}"])
-
-
-def table_version(spark: SparkSession, base: DataFrame, paths: dict[str, str], name: str) -> DataFrame:
-    """The table ``name`` as a published change left it."""
-    if f"replaced/{name}" in paths:
-        return spark.read.parquet(paths[f"replaced/{name}"])
-    if f"added/{name}" in paths:
-        return base.unionByName(spark.read.parquet(paths[f"added/{name}"]))
-    return base

@@ -165,22 +165,20 @@ def test_custom_reminder_template(spark):
 
 
 def test_published_change_reads_back(spark, sf001):
-    from slotwise.session import new_run_dir
-    from slotwise.sources.sinks import publish_tables, read_output, table_version
+    from slotwise.sources.stored import StoredTables
+    stored = StoredTables(spark, sf001)
     actions = spark.read.parquet(f"{sf001}/admin_actions.parquet").distinct()
-    appointments = spark.read.parquet(f"{sf001}/appointments.parquet")
-    approved = spark.read.parquet(f"{sf001}/approved_appointments.parquet")
+    appointments, approved = stored.table("appointments"), stored.table("approved_appointments")
     outcomes, remaining, added = ch.approve_appointments(actions, appointments, approved)
-    paths = publish_tables(spark, new_run_dir(spark, "test_approvals"), replaced={"appointments": remaining},
-                           added={"approved_appointments": added}, outputs={"outcomes": outcomes})
-    assert spark.read.text(f"{paths['run']}/_published").count() == 3
-    new_pending = table_version(spark, appointments, paths, "appointments")
-    new_done = table_version(spark, approved, paths, "approved_appointments")
-    moved = read_output(spark, paths, "outcomes").where("outcome = 'approved'").count()
+    paths = stored.publish(replaced={"appointments": remaining}, added={"approved_appointments": added},
+                           outputs={"outcomes": outcomes})
+    assert sorted(paths) == ["added/approved_appointments", "outputs/outcomes", "replaced/appointments"]
+    new_pending, new_done = stored.newest().table("appointments"), stored.newest().table("approved_appointments")
+    moved = spark.read.parquet(paths["outputs/outcomes"]).where("outcome = 'approved'").count()
     assert new_pending.count() == appointments.count() - moved
     assert new_done.count() == approved.count() + moved
     assert new_pending.count() + new_done.count() == appointments.count() + approved.count()
-    assert table_version(spark, approved, paths, "slots") is approved
+    assert [p.folder for p in stored.newest().parts["slots"]] == [p.folder for p in stored.parts["slots"]]
 
 
 def test_unreachable_reminders(spark, sf001, duck, odd):

@@ -85,7 +85,7 @@ def test_session_rules(spark):
         ("verify", True, NONE), ("check", True, CHK), ("submit", True, SUB),
         ("verify", True, NONE), ("check", True, CHK2), ("submit", True, SUB),
         ("check", True, CHK), ("verify", True, NONE), ("submit", None, SUB), ("submit", True, SUB)])).collect()
-    assert [(r["request_id"], r["otp_verified"]) for r in got] == [(3, False), (6, False), (10, True)]
+    assert sorted((r["request_id"], r["otp_verified"]) for r in got) == [(3, False), (6, False), (10, True)]
 
 
 def test_estimates_within_bounds(spark, sf001):
