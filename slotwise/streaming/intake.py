@@ -19,7 +19,8 @@ from slotwise.operators.validation import rejection_report
 from slotwise.session import new_run_dir
 from slotwise.sources.ingest import ingest_requests
 from slotwise.sources.tables import scan_table
-from slotwise.streaming.common import IdHighWaterMark, read_batches, run_batches, stream_table, write_batch
+from slotwise.streaming.common import (IdHighWaterMark, read_batches, read_history, run_batches, stream_table,
+                                       write_batch, write_history)
 
 CUSTOMER = "id BIGINT, name STRING, address STRING, email STRING, phone STRING, city STRING"
 SLOT = "date DATE, slot STRING"
@@ -27,7 +28,7 @@ SLOT = "date DATE, slot STRING"
 
 def _grown(spark: SparkSession, base: DataFrame, folder: str, schema: str, batch_id: int) -> DataFrame:
     """``base`` plus the rows earlier batches appended to it."""
-    return base.unionByName(read_batches(spark, folder, schema, before=batch_id).drop("batch"))
+    return base.unionByName(read_history(spark, folder, schema, before=batch_id))
 
 
 def validate_requests_stream(spark: SparkSession, requests: DataFrame, out: str) -> None:
@@ -80,7 +81,7 @@ def callback_registration_stream(spark: SparkSession, posts: DataFrame, customer
         outcomes, new_customers, new_calls = changes.register_callbacks(
             df, known, None, call_id_base=call_ids.before(batch_id),
             customer_id_base=customer_ids.before(batch_id))
-        write_batch(new_customers, f"{out}/customers", batch_id)
+        write_history(new_customers, f"{out}/customers", batch_id, ["phone"])
         write_batch(new_calls, f"{out}/call_requests", batch_id)
         write_batch(outcomes, f"{out}/outcomes", batch_id)
         call_ids.after(batch_id, new_calls)
@@ -108,7 +109,7 @@ def booking_feed(spark: SparkSession, requests: DataFrame, slots: DataFrame, app
             customer_id_base=cust_ids.before(batch_id))
         write_batch(new_appts, f"{out}/appointments", batch_id)
         write_batch(new_custs, f"{out}/customers", batch_id)
-        write_batch(new_slots, f"{out}/slots", batch_id)
+        write_history(new_slots, f"{out}/slots", batch_id, ["date", "slot"])
         write_batch(notes, f"{out}/notifications", batch_id)
         write_batch(outcomes, f"{out}/outcomes", batch_id)
         appt_ids.after(batch_id, new_appts)
