@@ -12,6 +12,7 @@ ascending order of document id within and across parts.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -21,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from slotwise.llm.common import read_table, tokenizer_file, utf8
 from slotwise.session import new_run_dir
@@ -31,55 +33,73 @@ SCALE_BITS = 20
 LANES = 2048
 BLOCK_TOKENS = 1 << 20
 CHECKPOINT_STEPS = 256
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+PUNCTUATION = string.punctuation.encode()
 
 _SCALE, _LOW, _32 = np.uint64(SCALE_BITS), np.uint64(1 << 31), np.uint64(32)
 _SLOT = np.uint64((1 << SCALE_BITS) - 1)
 
 
-class WordIds(dict):
-    """Word to place in ``ids``, the encoded words; a new word is encoded by ``encode_new``."""
+class WordIds:
+    """Ids of words.  Words not met for long are forgotten, those met again are kept."""
 
     def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer, self.ids, self.new = Tokenizer.from_file(path), [], []
+        self.tokenizer = Tokenizer.from_file(path)
         closing = self.tokenizer.model.end_of_word_suffix or "\0"
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(closing)]] = True
-
-    def __missing__(self, word: bytes) -> int:
-        place = self[word] = len(self)
-        self.new.append(word)
-        return place
-
-    def encode_new(self) -> None:
-        letters, other, ended = [], [], []
-        for word in self.new:  # grows while it is read
-            stem = word.rstrip(b".,")
-            if stem != word and stem[-1:].isalnum():
-                ended.append((self[word], self[stem], self[word[len(stem):]]))
-            else:
-                (letters if word.decode().isalpha() else other).append(word)
-        self.ids.extend([b""] * len(self.new))
-        self.new = []
-        for at in range(0, len(letters), 1000):
-            part = letters[at:at + 1000]
-            joined = self.tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0]
-            ids = np.array(joined.ids, "<u4")
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) != len(part):
-                other += part
+        # lower-case ASCII letters stay as they are and are one piece up to the next space
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
+        self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Have the ids of all ``words`` in ``known``."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.before, self.known = self.known, {}
+        new = self._recall(words)
+        letters, other, ended = [w for w in new if w.isalpha()], [], []
+        for word in new:
+            if word.isalpha():
                 continue
-            coded, start = ids.tobytes(), 0
-            for word, end in zip(part, (4 * ends).tolist()):
-                self.ids[self[word]], start = coded[start:end], end
+            stem = word.rstrip(PUNCTUATION)
+            if stem != word and (stem.isalpha() or stem.decode().lower().isalpha()):
+                ended.append((word, stem, word[len(stem):]))
+            else:
+                other.append(word)
+        stems = self._recall({stem for _, stem, _ in ended}.difference(letters))
+        letters += [w for w in stems if w.isalpha()]
+        other += [w for w in stems if not w.isalpha()] + self._recall({tail for _, _, tail in ended}.difference(other))
+        other += self._encode_joined([w for w in letters if w.islower()], self.plain)
+        other += [w for w in letters if not w.islower()]  # texts that could not be lower-cased before
+        accented = [w for w in other if w.decode().isalpha()]
+        other = [w for w in other if not w.decode().isalpha()] + self._encode_joined(accented, self.tokenizer)
         for at in range(0, len(other), 1000):
             part = other[at:at + 1000]
             coded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            for word, c in zip(part, coded):
-                self.ids[self[word]] = np.array(c.ids, "<u4").tobytes()
-        for word, stem, tail in ended:
-            self.ids[word] = self.ids[stem] + self.ids[tail]
+            self.known.update((word, np.array(c.ids, "<u4").tobytes()) for word, c in zip(part, coded))
+        self.known.update((word, self.known[stem] + self.known[tail]) for word, stem, tail in ended)
+
+    def _encode_joined(self, words: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
+        """Encode words of letters, a thousand at a time; returns those that did not give one closed word each."""
+        left = []
+        for at in range(0, len(words), 1000):
+            part = words[at:at + 1000]
+            ids = np.array(tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(part):
+                left += part
+                continue
+            coded, ends = ids.tobytes(), (4 * ends).tolist()
+            self.known.update(zip(part, map(coded.__getitem__, map(slice, [0, *ends], ends))))
+        return left
+
+    def _recall(self, words: set[bytes]) -> list[bytes]:
+        """The words never met or forgotten; the others are in ``known`` afterwards."""
+        missing = words.difference(self.known)
+        self.known.update((w, self.before[w]) for w in missing if w in self.before)
+        return [w for w in missing if w not in self.before]
 
 
 @cache
@@ -97,15 +117,12 @@ def encode_texts(texts: list[bytes], path: str, end_id: int = END_ID) -> list[by
 
     The tokenizer drops white space and never looks across it, nor from
     letters to the punctuation after them.  So each distinct word is encoded
-    once and remembered, and its forms with a comma or stop are put together.
+    once and remembered, and letters followed by punctuation are put together.
     """
-    known, end = _known(path), np.array([end_id], "<u4").tobytes()
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-        known.ids.clear()
-    places = [list(map(known.__getitem__, _fold(t).split())) for t in texts]
-    known.encode_new()
-    return [b"".join(map(known.ids.__getitem__, p)) + end for p in places]
+    words, end = _known(path), np.array([end_id], "<u4").tobytes()
+    split = [_fold(t).split() for t in texts]
+    words.learn(set().union(*split))
+    return [b"".join(map(words.known.__getitem__, s)) + end for s in split]
 
 
 class Frequencies:
@@ -168,7 +185,8 @@ def _tokenize(path: str, bounds: np.ndarray):
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at:at + 1000]
-                yield pd.DataFrame({"part": np.searchsorted(bounds, rows["id"]).astype(np.int32), "id": rows["id"],
+                number = np.array([-1 << 63 if i is None else int(i) for i in rows["id"]], np.int64)
+                yield pd.DataFrame({"part": np.searchsorted(bounds, number).astype(np.int32), "id": rows["id"],
                                     "ids": encode_texts(rows["_text"].tolist(), path)})
 
     return run
@@ -223,7 +241,7 @@ def _write_blocks(table: Frequencies):
     return run
 
 
-_BLOCK = ("part int, at long, n_tokens long, crc32 long, doc_ids array<long>, lengths array<long>, "
+_BLOCK = ("part int, at long, n_tokens long, crc32 long, doc_ids array<string>, lengths array<long>, "
           "steps array<long>, offsets array<long>, states binary, words binary")
 
 
@@ -232,23 +250,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     """Encode every whole text, append the end id, and write the files under ``path``.
 
     Null texts count as empty; an empty table gives files without blocks.
-    Rows with the same id follow each other.  The tokens are written once
+    Rows without an id come first, and rows with the same id follow each other.  The tokens are written once
     beside the files, to be counted and then coded.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("_text"))
+    # ids travel as strings: beside a null, pandas would round large numbers
+    rows = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), utf8(text_col).alias("_text"))
     shares = [k / parts for k in range(1, parts)]
-    bounds = rows.select(F.percentile_approx("id", shares, 10_000)).first()[0] if shares else []
+    bounds = rows.select(F.percentile_approx(F.col("id").cast("long"), shares, 10_000)).first()[0] if shares else []
     tokens = f"{path}/tokens"
     (rows.mapInPandas(_tokenize(tokenizer_path or tokenizer_file(TOKENIZER), np.array(bounds or [], np.int64)),
-                      "part int, id long, ids binary")
-     .repartitionById(parts, "part").sortWithinPartitions("part", "id", "ids")
-     .mapInPandas(_place, "part int, id long, at long, ids binary")
+                      "part int, id string, ids binary")
+     .repartitionById(parts, "part").sortWithinPartitions("part", F.col("id").cast("long"), "ids")
+     .mapInPandas(_place, "part int, id string, at long, ids binary")
      .write.option("compression", "zstd").parquet(tokens))
     coded = spark.read.parquet(tokens)
     (coded.select("ids").mapInPandas(_count, "token long, count long").groupBy("token")
-     .agg(F.sum("count").alias("count")).coalesce(1).write.parquet(f"{path}/frequencies"))
+     .agg(F.sum("count").alias("count")).write.parquet(f"{path}/frequencies"))
     counts = spark.read.parquet(f"{path}/frequencies").toPandas()
     table = Frequencies(counts["token"].to_numpy(), counts["count"].to_numpy()) if len(counts) else None
     (coded.mapInPandas(_write_blocks(table), _BLOCK)
@@ -277,9 +296,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (blocks.groupBy("part").agg(F.sum("n_tokens").alias("_n"))
                .select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    return (blocks.mapInPandas(run, "part int, doc_id long, at long, ids binary")
+    return (blocks.mapInPandas(run, "part int, doc_id string, at long, ids binary")
             .join(F.broadcast(offsets), "part")
-            .select("doc_id", (F.col("_offset") + F.col("at")).alias("start"), "ids"))
+            .select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("_offset") + F.col("at")).alias("start"), "ids"))
 
 
 def token_file_index(docs: DataFrame, path: str) -> DataFrame:

@@ -52,6 +52,13 @@ def test_token_files_hold_the_tokenizer_ids(spark, scratch):
     assert token_files.token_file_index(docs.limit(0), f"{scratch}/no_tokens").count() == 0
 
 
+def test_token_files_keep_large_and_missing_ids(spark, scratch):
+    large = 1152921504606846977
+    docs = spark.createDataFrame([(large, "a."), (None, "b"), (-4, "İ. don't"), (None, "b")], "doc_id long, text string")
+    got = token_files.token_file_index(docs, f"{scratch}/missing_ids").orderBy("start").collect()
+    assert [r["doc_id"] for r in got] == [None, None, -4, large]
+
+
 def test_blocks_decode_from_every_checkpoint():
     ids = np.random.default_rng(1).zipf(1.3, 1_300_001) % 50_000
     table = token_files.Frequencies(*np.unique(ids, return_counts=True))
