@@ -16,6 +16,7 @@ import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -40,11 +41,17 @@ _SCALE, _LOW, _32 = np.uint64(SCALE_BITS), np.uint64(1 << 31), np.uint64(32)
 _SLOT = np.uint64((1 << SCALE_BITS) - 1)
 
 
+def id_type(tokenizer: Tokenizer) -> np.dtype:
+    """Two bytes an id if the vocabulary allows it, else four."""
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+
 class WordIds:
     """Ids of words.  Words not met for long are forgotten, those met again are kept."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.type = id_type(self.tokenizer)
         closing = self.tokenizer.model.end_of_word_suffix or "\0"
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(closing)]] = True
@@ -59,26 +66,24 @@ class WordIds:
         if len(self.known) > REMEMBERED_WORDS:
             self.before, self.known = self.known, {}
         new = self._recall(words)
-        letters, other, ended = [w for w in new if w.isalpha()], [], []
-        for word in new:
-            if word.isalpha():
-                continue
-            stem = word.rstrip(PUNCTUATION)
+        letters, other, ended = set(filter(bytes.isalpha, new)), [], []
+        rest = list(new.difference(letters))
+        for word, stem in zip(rest, map(bytes.rstrip, rest, repeat(PUNCTUATION))):
             if stem != word and (stem.isalpha() or stem.decode().lower().isalpha()):
                 ended.append((word, stem, word[len(stem):]))
             else:
                 other.append(word)
         stems = self._recall({stem for _, stem, _ in ended}.difference(letters))
-        letters += [w for w in stems if w.isalpha()]
-        other += [w for w in stems if not w.isalpha()] + self._recall({tail for _, _, tail in ended}.difference(other))
-        other += self._encode_joined([w for w in letters if w.islower()], self.plain)
-        other += [w for w in letters if not w.islower()]  # texts that could not be lower-cased before
+        letters.update(filter(bytes.isalpha, stems))
+        other += [*stems.difference(letters), *self._recall({tail for _, _, tail in ended}.difference(other))]
+        plain = set(filter(bytes.islower, letters))
+        other += [*self._encode_joined(list(plain), self.plain), *letters.difference(plain)]
         accented = [w for w in other if w.decode().isalpha()]
-        other = [w for w in other if not w.decode().isalpha()] + self._encode_joined(accented, self.tokenizer)
+        other = [*set(other).difference(accented), *self._encode_joined(accented, self.tokenizer)]
         for at in range(0, len(other), 1000):
             part = other[at:at + 1000]
             coded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((word, np.array(c.ids, "<u4").tobytes()) for word, c in zip(part, coded))
+            self.known.update((word, np.array(c.ids, self.type).tobytes()) for word, c in zip(part, coded))
         self.known.update((word, self.known[stem] + self.known[tail]) for word, stem, tail in ended)
 
     def _encode_joined(self, words: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
@@ -86,20 +91,21 @@ class WordIds:
         left = []
         for at in range(0, len(words), 1000):
             part = words[at:at + 1000]
-            ids = np.array(tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, self.type)
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) != len(part):
                 left += part
                 continue
-            coded, ends = ids.tobytes(), (4 * ends).tolist()
+            coded, ends = ids.tobytes(), (self.type.itemsize * ends).tolist()
             self.known.update(zip(part, map(coded.__getitem__, map(slice, [0, *ends], ends))))
         return left
 
-    def _recall(self, words: set[bytes]) -> list[bytes]:
+    def _recall(self, words: set[bytes]) -> set[bytes]:
         """The words never met or forgotten; the others are in ``known`` afterwards."""
         missing = words.difference(self.known)
-        self.known.update((w, self.before[w]) for w in missing if w in self.before)
-        return [w for w in missing if w not in self.before]
+        again = self.before.keys() & missing
+        self.known.update(zip(again, map(self.before.__getitem__, again)))
+        return missing - again
 
 
 @cache
@@ -113,13 +119,14 @@ def _fold(text: bytes) -> bytes:
 
 
 def encode_texts(texts: list[bytes], path: str, end_id: int = END_ID) -> list[bytes]:
-    """Ids of whole UTF-8 texts and the end id, as little-endian unsigned 32-bit integers.
+    """Ids of whole UTF-8 texts and the end id, as integers of the tokenizer's ``id_type``.
 
     The tokenizer drops white space and never looks across it, nor from
     letters to the punctuation after them.  So each distinct word is encoded
     once and remembered, and letters followed by punctuation are put together.
     """
-    words, end = _known(path), np.array([end_id], "<u4").tobytes()
+    words = _known(path)
+    end = np.array([end_id], words.type).tobytes()
     split = [_fold(t).split() for t in texts]
     words.learn(set().union(*split))
     return [b"".join(map(words.known.__getitem__, s)) + end for s in split]
@@ -192,45 +199,50 @@ def _tokenize(path: str, bounds: np.ndarray):
     return run
 
 
-def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _place(kind: np.dtype):
     """Number the ids of a sorted part: ``at`` counts those before each document."""
-    part, total = None, 0
-    for batch in batches:
-        at = []
-        for own, ids in zip(batch["part"], batch["ids"]):
-            part, total = own, total if own == part else 0
-            at.append(total)
-            total += len(ids) // 4
-        yield batch.assign(at=at)
-
-
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(1, np.int64)
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            found = np.bincount(np.frombuffer(b"".join(batch["ids"][at:at + 1000]), "<u4"))
-            counts = np.pad(counts, (0, max(0, len(found) - len(counts))))
-            counts[:len(found)] += found
-    ids = np.flatnonzero(counts)
-    yield pd.DataFrame({"token": ids, "count": counts[ids]})
-
-
-def _write_blocks(table: Frequencies):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, total = None, 0
+        for batch in batches:
+            at = []
+            for own, ids in zip(batch["part"], batch["ids"]):
+                part, total = own, total if own == part else 0
+                at.append(total)
+                total += len(ids) // kind.itemsize
+            yield batch.assign(at=at)
+
+    return run
+
+
+def _count(kind: np.dtype):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1, np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                found = np.bincount(np.frombuffer(b"".join(batch["ids"][at:at + 1000]), kind))
+                counts = np.pad(counts, (0, max(0, len(found) - len(counts))))
+                counts[:len(found)] += found
+        ids = np.flatnonzero(counts)
+        yield pd.DataFrame({"token": ids, "count": counts[ids]})
+
+    return run
+
+
+def _write_blocks(table: Frequencies, kind: np.dtype):
     def block(rows: list[tuple]) -> pd.DataFrame:
-        joined = b"".join(r[3] for r in rows)
-        ids = np.frombuffer(joined, "<u4")
+        ids = np.frombuffer(b"".join(r[3] for r in rows), kind).astype("<u4")
         return pd.DataFrame({
-            "part": [rows[0][0]], "at": [rows[0][2]], "n_tokens": [len(ids)], "crc32": [zlib.crc32(joined)],
-            "doc_ids": [[r[1] for r in rows]], "lengths": [[len(r[3]) // 4 for r in rows]],
+            "part": [rows[0][0]], "at": [rows[0][2]], "n_tokens": [len(ids)], "crc32": [zlib.crc32(ids)],
+            "doc_ids": [[r[1] for r in rows]], "lengths": [[len(r[3]) // kind.itemsize for r in rows]],
             **{name: [value] for name, value in encode_block(ids, table).items()}})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, size = [], 0
         for batch in batches:
             for row in batch[["part", "id", "at", "ids"]].itertuples(index=False, name=None):
-                length = len(row[3]) // 4
+                length = len(row[3]) // kind.itemsize
                 if rows and (size + length > BLOCK_TOKENS or row[0] != rows[0][0]
-                             or row[2] != rows[-1][2] + len(rows[-1][3]) // 4):
+                             or row[2] != rows[-1][2] + len(rows[-1][3]) // kind.itemsize):
                     yield block(rows)
                     rows, size = [], 0
                 rows.append(row)
@@ -258,19 +270,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     # ids travel as strings: beside a null, pandas would round large numbers
     rows = docs.select(F.col(id_col).cast("long").cast("string").alias("id"), utf8(text_col).alias("_text"))
     shares = [k / parts for k in range(1, parts)]
-    bounds = rows.select(F.percentile_approx(F.col("id").cast("long"), shares, 10_000)).first()[0] if shares else []
+    bounds = rows.select(F.percentile_approx(F.col("id").cast("long"), shares, 1_000)).first()[0] if shares else []
     tokens = f"{path}/tokens"
-    (rows.mapInPandas(_tokenize(tokenizer_path or tokenizer_file(TOKENIZER), np.array(bounds or [], np.int64)),
+    tokenizer = tokenizer_path or tokenizer_file(TOKENIZER)
+    kind = id_type(Tokenizer.from_file(tokenizer))
+    (rows.mapInPandas(_tokenize(tokenizer, np.array(bounds or [], np.int64)),
                       "part int, id string, ids binary")
      .repartitionById(parts, "part").sortWithinPartitions("part", F.col("id").cast("long"), "ids")
-     .mapInPandas(_place, "part int, id string, at long, ids binary")
+     .mapInPandas(_place(kind), "part int, id string, at long, ids binary")
      .write.option("compression", "zstd").parquet(tokens))
     coded = spark.read.parquet(tokens)
-    (coded.select("ids").mapInPandas(_count, "token long, count long").groupBy("token")
+    (coded.select("ids").mapInPandas(_count(kind), "token long, count long").groupBy("token")
      .agg(F.sum("count").alias("count")).write.parquet(f"{path}/frequencies"))
     counts = spark.read.parquet(f"{path}/frequencies").toPandas()
     table = Frequencies(counts["token"].to_numpy(), counts["count"].to_numpy()) if len(counts) else None
-    (coded.mapInPandas(_write_blocks(table), _BLOCK)
+    (coded.mapInPandas(_write_blocks(table, kind), _BLOCK)
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
 
 
