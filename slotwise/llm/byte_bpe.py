@@ -28,6 +28,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
+# The library gives up on longer runs of white space; they are cut out before.
+_LONG_SPACE = regex.compile(r"\s{50000,}")
 # Characters beyond a pre-token's end that can decide where it ends.
 LOOKAHEAD = 3
 
@@ -47,8 +49,15 @@ def _token_bytes(ranks_path: str) -> list[bytes]:
 
 def encode_text(text: str, ranks_path: str) -> bytes:
     """Token ids of a text as little-endian unsigned 32-bit integers."""
-    ids = encoding(ranks_path).encode_to_numpy(text, disallowed_special=())
-    return ids.astype("<u4", copy=False).tobytes()
+    ranks, at, parts = encoding(ranks_path), 0, []
+    for space in _LONG_SPACE.finditer(text) if len(text) > CHUNK_CHARS + OVERLAP_CHARS else ():
+        # before more text, the last character of a run belongs to what follows
+        end = space.end() - (space.end() < len(text))
+        parts += [ranks.encode_to_numpy(text[at:space.start()], disallowed_special=()),
+                  ranks._encode_single_piece(text[space.start():end])]
+        at = end
+    parts.append(ranks.encode_to_numpy(text[at:], disallowed_special=()))
+    return b"".join(np.asarray(p, "<u4").tobytes() for p in parts)
 
 
 def decode_ids(ids: bytes, ranks_path: str) -> bytes:

@@ -210,25 +210,29 @@ class LanguageModel:
 
         ``score`` is the model's log10 probability of the whole text and its
         end, ``base_score`` that of add-one word frequencies.  A null text
-        counts as empty.  Rows that share an id are added up.
+        counts as empty.  Every row is scored on its own, also without an id.
         """
         vocabulary, weights = self.vocabulary, self.weights
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                ids = batch["id"].to_numpy()
+                rows = batch["row"].to_numpy()
                 for first, texts in _groups(batch["_text"], vocabulary):
-                    yield from _score_texts(ids[first:first + len(texts.starts)], texts, vocabulary, weights)
+                    own = slice(first, first + len(texts.starts))
+                    yield from _score_texts(rows[own], batch["id"][own], texts, vocabulary, weights)
 
-        parts = (docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("_text"))
-                 .mapInPandas(run, "id long, word binary, n long, unseen double, n_tokens long, n_known long, "
+        # ids travel as strings: beside a null, pandas would round large numbers
+        parts = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").cast("string").alias("id"),
+                             utf8(text_col).alias("_text"))
+                 .mapInPandas(run, "row long, id string, word binary, n long, unseen double, n_tokens long, n_known long, "
                                    "base double, model double"))
         rare = self.counts.select(F.col("word").alias("_word"), F.col("n").alias("_count"))
         count = F.coalesce("_count", F.lit(0))
         inside = F.when(count > 0, F.log10(count - F.lit(self.discount))).otherwise(F.col("unseen"))
         per_token = float(np.log10(vocabulary.tokens + vocabulary.types + 1))
         return (parts.join(rare, parts["word"] == rare["_word"], "left")
-                .groupBy("id").agg(
+                .groupBy("row").agg(
+                    F.max("id").cast("long").alias("id"),
                     F.sum("n_tokens").alias("n_tokens"),
                     F.sum(F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
                     F.sum(F.col("base") + F.col("n") * F.log10(count + 1)).alias("base"),
@@ -240,7 +244,7 @@ class LanguageModel:
     discount = 0.75
 
 
-def _score_texts(ids: np.ndarray, texts: _Texts, vocabulary: Vocabulary,
+def _score_texts(rows: np.ndarray, ids: pd.Series, texts: _Texts, vocabulary: Vocabulary,
                  weights: np.ndarray) -> Iterator[pd.DataFrame]:
     """One row per text with what known words add, and one per text and other word."""
     logs = np.empty(len(texts.target))
@@ -254,7 +258,7 @@ def _score_texts(ids: np.ndarray, texts: _Texts, vocabulary: Vocabulary,
         return np.add.reduceat(values, texts.starts)
 
     # a text's own row needs a word that is no word: rows without one would all meet in one task
-    yield pd.DataFrame({"id": ids, "word": [b" %d" % i for i in ids.tolist()], "n": 0, "unseen": 0.0,
+    yield pd.DataFrame({"row": rows, "id": ids.tolist(), "word": [b" %d" % i for i in rows.tolist()], "n": 0, "unseen": 0.0,
                         "n_tokens": texts.lengths, "n_known": total(known.astype(np.int64)),
                         "base": total(vocabulary.base[texts.codes]),
                         "model": total(logs + vocabulary.inside[texts.codes])})
@@ -263,7 +267,7 @@ def _score_texts(ids: np.ndarray, texts: _Texts, vocabulary: Vocabulary,
     found = Counter(zip(text.tolist(), map(texts.words.__getitem__, rare.tolist())))
     if found:
         at, words = zip(*found)
-        yield pd.DataFrame({"id": ids[list(at)], "word": words, "n": list(found.values()),
+        yield pd.DataFrame({"row": rows[list(at)], "id": None, "word": words, "n": list(found.values()),
                             "unseen": vocabulary.unseen[[spelling_class(w) for w in words]],
                             "n_tokens": 0, "n_known": 0, "base": 0.0, "model": 0.0})
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from slotwise.plans.ordering import number_within, running_totals
 
-# Turns in one record; a longer conversation continues in further records.
-RECORD_TURNS = 64
+# Turns put together first; the slices of a conversation are then joined.
+SLICE_TURNS = 64
 TRAINED_ROLE = "assistant"
 HEADER = "<|%s|>\n"
 END = "<|end|>\n"
@@ -44,8 +44,8 @@ def _turns(conversations: DataFrame, side: str, id_col: str) -> DataFrame:
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "conv_id",
-                       record_turns: int = RECORD_TURNS) -> DataFrame:
-    """id, record, prompt, chosen, rejected: one row per pair and ``record_turns`` turns.
+                       slice_turns: int = SLICE_TURNS) -> DataFrame:
+    """id, prompt, chosen, rejected: one row per pair, however long.
 
     Both tables have columns ``id_col``, turn, role and text; equal ids make
     a pair.  Turns follow (turn, role, text), nulls first.  Two turns are
@@ -65,20 +65,26 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "co
     counted = running_totals(turns, ["_id"], ["position"], {"_apart": F.when(same, 0).otherwise(1)})
     shared = F.col("_apart") == 0
     parts = counted.select(
-        "_id", F.floor((F.col("position") - 1) / record_turns).alias("record"), F.struct(
+        "_id", F.floor((F.col("position") - 1) / slice_turns).alias("slice"), F.struct(
             "position",
             F.when(shared, F.concat(_header("chosen_role"), _body("chosen_text"))).alias("prompt"),
             F.when(~shared, _segments("in_chosen", "chosen_role", "chosen_text")).alias("chosen"),
             F.when(~shared, _segments("in_rejected", "rejected_role", "rejected_text")).alias("rejected")).alias("_t"))
-    rows = parts.groupBy("_id", "record").agg(F.array_sort(F.collect_list("_t"), _by_position).alias("_t"))
+    slices = parts.groupBy("_id", "slice").agg(F.array_sort(F.collect_list("_t"), _by_position).alias("_t"))
 
     def completion(side: str) -> Column:
         return F.flatten(F.filter(F.transform("_t", lambda t: t[side]), F.isnotnull)).alias(side)
 
-    return rows.select(F.col("_id").alias(id_col), "record",
-                       F.array_join(F.transform("_t", lambda t: t["prompt"]), "").alias("prompt"),
-                       completion("chosen"), completion("rejected"))
+    joined = slices.select("_id", F.struct("slice", F.array_join(F.transform("_t", lambda t: t["prompt"]), "").alias("prompt"),
+                                           completion("chosen"), completion("rejected")).alias("_s"))
+    whole = joined.groupBy("_id").agg(F.array_sort(F.collect_list("_s"), _by_slice).alias("_s"))
+    return whole.select(F.col("_id").alias(id_col), F.array_join("_s.prompt", "").alias("prompt"),
+                        F.flatten("_s.chosen").alias("chosen"), F.flatten("_s.rejected").alias("rejected"))
 
 
 def _by_position(a: Column, b: Column) -> Column:
     return (a["position"] - b["position"]).cast("int")
+
+
+def _by_slice(a: Column, b: Column) -> Column:
+    return (a["slice"] - b["slice"]).cast("int")

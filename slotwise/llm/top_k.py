@@ -10,7 +10,6 @@ scores above the k-th value, and of those equal to it the smallest ids.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.common import read_table
-from slotwise.session import work_dir
+from slotwise.session import new_run_dir
 
 K = 10
 SCALE = 1024
@@ -44,20 +43,20 @@ def integer_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
 class _Scorer:
     """Scores of Arrow batches of vectors against a block of queries."""
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray):
-        self.ids, self.queries = ids, queries
+    def __init__(self, rows: np.ndarray, queries: np.ndarray):
+        self.rows, self.queries = rows, queries
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(candidate ids, scores, allowed) with one row per candidate and one column per query."""
         dim = self.queries.shape[1]
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            ids, rows = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "row"))
             flat = batch.column("v").flatten().to_numpy(zero_copy_only=False)
             vectors = flat.reshape(len(ids), dim).astype(self.queries.dtype)
             for at in range(0, len(ids), _ROWS):
-                own = ids[at:at + _ROWS]
+                own = rows[at:at + _ROWS]
                 scores = (vectors[at:at + _ROWS] @ self.queries.T).astype(np.int64)
-                yield own, scores, own[:, None] != self.ids
+                yield ids[at:at + _ROWS], scores, own[:, None] != self.rows
 
 
 def _histogram(scorer: _Scorer, low: np.ndarray, high: np.ndarray, width: np.ndarray, k: int):
@@ -85,7 +84,7 @@ def _best(scorer: _Scorer, kth: np.ndarray, k: int):
         return query[keep], ids[keep]
 
     def rows(query, ids, scores):
-        return pa.RecordBatch.from_pydict({"query_id": scorer.ids[query], "vec_id": ids, "score": scores})
+        return pa.RecordBatch.from_pydict({"query": scorer.rows[query], "vec_id": ids, "score": scores})
 
     def run(batches):
         tied = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -99,11 +98,11 @@ def _best(scorer: _Scorer, kth: np.ndarray, k: int):
     return run
 
 
-def _search(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, limit: int, k: int) -> DataFrame:
-    scorer = _Scorer(ids, queries)
-    low, high = np.full(len(ids), -limit, np.int64), np.full(len(ids), limit + 1, np.int64)
-    width = np.full(len(ids), -(-(2 * limit + 1) // BINS), np.int64)
-    missing = np.full(len(ids), k, np.int64)
+def _search(vectors: DataFrame, rows: np.ndarray, queries: np.ndarray, limit: int, k: int) -> DataFrame:
+    scorer = _Scorer(rows, queries)
+    low, high = np.full(len(rows), -limit, np.int64), np.full(len(rows), limit + 1, np.int64)
+    width = np.full(len(rows), -(-(2 * limit + 1) // BINS), np.int64)
+    missing = np.full(len(rows), k, np.int64)
     down = Window.partitionBy("q").orderBy(F.desc("bin"))
     while True:
         counts = (vectors.mapInArrow(_histogram(scorer, low, high, width, k), "q long, bin long, n long")
@@ -115,13 +114,13 @@ def _search(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, limit: int
                  .where((F.col("upto") >= F.col("missing")) & (F.col("upto") - F.col("n") < F.col("missing")))
                  .select("q", "bin", (F.col("missing") - F.col("upto") + F.col("n")).alias("rest")).toPandas())
         q = found["q"].to_numpy(np.int64)
-        few = np.setdiff1d(np.arange(len(ids)), q)  # fewer than k candidates: all of them count
+        few = np.setdiff1d(np.arange(len(rows)), q)  # fewer than k candidates: all of them count
         low[q] += found["bin"].to_numpy(np.int64) * width[q]
         high = np.minimum(high, low + width)
         missing[q] = found["rest"].to_numpy(np.int64)
         low[few] = high[few] = -limit - 1
         if width.max() == 1:
-            return vectors.mapInArrow(_best(scorer, low, k), "query_id long, vec_id long, score long")
+            return vectors.mapInArrow(_best(scorer, low, k), "query long, vec_id long, score long")
         width = -(-width // BINS)
 
 
@@ -133,33 +132,33 @@ def exact_top_k(table: DataFrame, is_query, k: int = K, id_col: str = "vec_id",
     other rows are candidates for each of them.  Ties go to the smaller id,
     and a query with fewer candidates returns them all.  A vector shorter than
     the longest counts as padded with zeros.  Queries are answered in blocks
-    of ``query_block``.  Raises OverflowError if a score could exceed 64 bits.
+    of ``query_block``, each written before the next begins.  Rows without an
+    id are left out; of rows with the same id each is a query and a candidate
+    of its own.  Raises OverflowError if a score could exceed 64 bits.
     """
-    work_dir(table.sparkSession)
-    vectors = integer_vectors(table, id_col, vector_col, scale)
+    spark, schema = table.sparkSession, "query_id long, rank int, vec_id long, score long"
+    folder, written = new_run_dir(spark, "top_k"), []
+    vectors = integer_vectors(table.where(F.col(id_col).isNotNull()), id_col, vector_col, scale)
     size = vectors.agg(F.max(F.size("v")), F.max(F.array_max(F.transform("v", F.abs)))).first()
     dim, largest = int(size[0] or 0), int(size[1] or 0)
     limit = max(1, dim * largest * largest)
     if limit >= 1 << 61:
         raise OverflowError("inner products exceed 64 bits")
     exact = np.float64 if limit < 1 << 53 else np.int64
-    vectors = vectors.select("id", F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(dim) - F.size("v")))
-                             .alias("v")).checkpoint()
-    queries, found, last = vectors.where(is_query), [], None
-    while True:
-        after = queries if last is None else queries.where(F.col("id") > last)
-        block = after.orderBy("id").limit(query_block).collect()
-        if block:
-            ids, last = np.array([r["id"] for r in block], np.int64), block[-1]["id"]
-            found.append(_search(vectors, ids, np.array([r["v"] for r in block], exact).reshape(len(ids), dim),
-                                 limit, k))
+    padded = F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(dim) - F.size("v")))
+    vectors = vectors.select(F.monotonically_increasing_id().alias("row"), "id", padded.alias("v")).checkpoint()
+    queries, last = vectors.where(is_query), -1
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    while block := queries.where(F.col("row") > last).orderBy("row").limit(query_block).collect():
+        rows, last = np.array([r["row"] for r in block], np.int64), block[-1]["row"]
+        found = _search(vectors, rows, np.array([r["v"] for r in block], exact).reshape(len(rows), dim), limit, k)
+        names = spark.createDataFrame([(r["row"], r["id"]) for r in block], "query long, query_id long")
+        written.append(f"{folder}/{len(written)}")
+        (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).join(F.broadcast(names), "query")
+         .select("query_id", "rank", "vec_id", "score").write.parquet(written[-1]))
         if len(block) < query_block:
             break
-    if not found:
-        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
 
 
 def exact_top_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:

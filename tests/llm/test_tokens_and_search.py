@@ -40,6 +40,27 @@ def test_long_texts_without_id_are_encoded(spark):
     assert Counter((r["doc_id"], bytes(r["text_bytes"]).decode()) for r in got) == Counter(rows)
 
 
+def test_very_long_white_space_is_encoded():
+    ranks = bpe.encoding(tokenizer_file(bpe.RANKS))
+    ids = lambda text: np.frombuffer(bpe.encode_text(text, tokenizer_file(bpe.RANKS)), "<u4").tolist()
+    for gap, after in ((" " * 60_000, "b c"), (" \n" * 30_000, ""), (" " * 60_000, "\n.")):
+        assert ids(f"a,{gap}{after}") == ranks.encode_ordinary(f"a,{gap}{after}")
+    text = "a" + " " * 3_000_000 + "b"
+    assert bpe.decode_ids(bpe.encode_text(text, tokenizer_file(bpe.RANKS)), tokenizer_file(bpe.RANKS)) == text.encode()
+
+
+def test_top_k_of_rows_without_or_with_repeated_ids(spark):
+    rows = [(0, [1.0]), (0, [2.0]), (5, [3.0]), (None, [9.0])]
+    got = top_k.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") == 0, scale=1).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 5, 3), (0, 1, 5, 6), (0, 2, 0, 2), (0, 2, 0, 2)]
+
+
+def test_language_model_scores_every_row_on_its_own(spark):
+    docs = spark.createDataFrame([(None, "a b"), (3, "a"), (3, "a zz zz"), ((1 << 60) + 1, "a")], "doc_id long, text string")
+    got = lm.train_language_model(docs).score(docs).collect()
+    assert sorted((str(r["doc_id"]), r["n_tokens"]) for r in got) == [(str((1 << 60) + 1), 2), ("3", 2), ("3", 4), ("None", 3)]
+
+
 def test_token_files_hold_the_tokenizer_ids(spark, scratch):
     tokenizer, at = Tokenizer.from_file(tokenizer_file(token_files.TOKENIZER)), 0
     docs = spark.createDataFrame([(9 * i % 11, t) for i, t in enumerate(ODD)], "doc_id long, text string")
@@ -149,8 +170,10 @@ def test_preferences_share_the_prompt_and_mask_the_rest(spark):
     assert [s["trained"] for s in got[1]["rejected"]] == [False, True, False, False]
     assert got[2]["prompt"] == "<|unknown|>\n<|end|>\n" and got[2]["chosen"] == got[2]["rejected"] == []
     assert got[3]["prompt"] == "" and len(got[3]["chosen"]) == 2 and got[3]["rejected"] == []
-    parts = preferences.format_preferences(chosen, rejected, record_turns=2).where("conv_id = 1").orderBy("record").collect()
-    assert "".join(r["prompt"] for r in parts) == got[1]["prompt"] and len(parts) == 3
+    assert {r["conv_id"]: r for r in preferences.format_preferences(chosen, rejected, slice_turns=2).collect()} == got
+    long = spark.range(200).selectExpr("1 conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "string(id) text")
+    pair = preferences.format_preferences(long, long.where("turn < 199")).collect()
+    assert len(pair) == 1 and pair[0]["prompt"].count("<|end|>") == 199 and len(pair[0]["chosen"]) == 2 and not pair[0]["rejected"]
 
 
 def test_pipeline_on_tables_with_nulls(spark):
