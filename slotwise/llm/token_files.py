@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -129,7 +130,8 @@ def encode_texts(texts: list[bytes], path: str, end_id: int = END_ID) -> list[by
     end = np.array([end_id], words.type).tobytes()
     split = [_fold(t).split() for t in texts]
     words.learn(set().union(*split))
-    return [b"".join(map(words.known.__getitem__, s)) + end for s in split]
+    words.known |= {b" ": b"", b"\n": end}  # no word is white space
+    return [b"".join(itemgetter(b" ", *s, b"\n")(words.known)) for s in split]
 
 
 class Frequencies:
@@ -278,7 +280,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
                       "part int, id string, ids binary")
      .repartitionById(parts, "part").sortWithinPartitions("part", F.col("id").cast("long"), "ids")
      .mapInPandas(_place(kind), "part int, id string, at long, ids binary")
-     .write.option("compression", "zstd").parquet(tokens))
+     .write.parquet(tokens))
     coded = spark.read.parquet(tokens)
     (coded.select("ids").mapInPandas(_count(kind), "token long, count long").groupBy("token")
      .agg(F.sum("count").alias("count")).write.parquet(f"{path}/frequencies"))
