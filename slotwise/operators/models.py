@@ -1,17 +1,17 @@
 """Learned scores and forecasts built on the booking tables.
 
-* Booking conversion: from replayed sessions, the chance that a successful
-  slot check ends in a completed booking; open sessions (a client's latest
-  check with no booking yet) are scored.
-* Cancellation risk: from past staff commands, the chance that a pending
-  booking is cancelled rather than approved; bookings with no command yet
-  are scored.
+* Booking conversion: from replayed past sessions, the chance that a
+  successful slot check ends in a completed booking; open sessions (a
+  client's latest check with no booking yet) are scored.
+* Cancellation risk: from closed bookings, the chance that a booking is
+  cancelled rather than approved; pending bookings are scored.
 * Demand forecast: daily successful slot checks per service city for the
   coming weeks, as the average of the same weekday over recent weeks.
 
 Features are Spark expressions and aggregates; models are Spark ML
 estimators trained with distributed aggregation.  Each learned model is
-checked on held-out rows: the latest fifth of examples by time.
+checked on held-out rows, the latest fifth of examples by time, and its score
+there is returned beside every prediction, so readers know how far to trust it.
 """
 
 from __future__ import annotations
@@ -25,11 +25,9 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions.dates import (SERVICE_CITIES, iso_weekday, on_menu, parse_ymd, utc_date,
-                                      utc_hour)
+from slotwise.functions.dates import SERVICE_CITIES, iso_weekday, parse_ymd, utc_date, utc_hour
 from slotwise.functions.rules import PHONE_PATTERN
 from slotwise.functions.text import is_blank
-from slotwise.operators.changes import first_success
 from slotwise.operators.sessions import booked_groups, count_steps, held_checks
 from slotwise.plans.ordering import running_totals
 from slotwise.sources.tables import read_requests, scan_table
@@ -93,12 +91,12 @@ def session_checks(events: DataFrame) -> DataFrame:
     return prior.withColumn("prior_bookings", (F.col("prior_bookings") - F.col("label")).cast("double"))
 
 
-def booking_conversion_model(events: DataFrame):
-    """Returns (scores of open sessions, held-out AUC)."""
-    checks = session_checks(events).persist()
+def booking_conversion_model(events: DataFrame, history: DataFrame):
+    """Returns (scores of the open sessions of ``events``, held-out AUC on ``history``)."""
+    checks = session_checks(events)
     last = checks.groupBy("client_id").agg(F.max("g").alias("g"))
     open_sessions = checks.join(last, ["client_id", "g"]).where(F.col("label") == 0)
-    train, test, _ = _time_split(checks, "ts")
+    train, test, _ = _time_split(session_checks(history).persist(), "ts")
     model = _classifier(CHECK_CATEGORICAL, CHECK_NUMERIC).fit(train)
     auc = _auc(model.transform(test))
     scores = model.transform(open_sessions).select(
@@ -110,40 +108,44 @@ def booking_conversion_model(events: DataFrame):
 # Cancellation risk.
 
 BOOKING_CATEGORICAL = ["slot_label", "weekday", "city_group"]
-BOOKING_NUMERIC = ["on_menu", "has_email", "has_date", "escaped_name", "address_length", "past_visits"]
-
-
-def booking_features(appointments: DataFrame, approved: DataFrame) -> DataFrame:
-    visits = approved.groupBy("phone").agg(F.count(F.lit(1)).alias("past_visits"))
-    return appointments.join(visits, "phone", "left").select(
-        "id", "date", "slot", "city",
+BOOKING_NUMERIC = ["has_email", "past_closed", "cancelled_share"]
+
+
+def booking_features(closed: DataFrame, pending: DataFrame) -> DataFrame:
+    """Features of both tables' bookings, with what became of the same phone's earlier ones by then.
+
+    A pending booking without the time it was made counts as made last.
+    """
+    made = "booked_at" if "booked_at" in pending.columns else "TIMESTAMP '9999-12-31 00:00:00'"
+    booked = (closed.selectExpr("*", "booked_at AS at", "false AS open")
+              .unionByName(pending.selectExpr("*", f"{made} AS at", "true AS open"), allowMissingColumns=True)
+              .withColumn("step", F.lit(0)))
+    closings = closed.select("phone", F.col("acted_at").alias("at"), "id", F.lit(1).alias("step"),
+                             (F.col("action") == "cancel").cast("int").alias("cancelled"))
+    known = running_totals(booked.unionByName(closings, allowMissingColumns=True), ["phone"], ["at", "step", "open", "id"],
+                           {"_closed": F.col("step"), "_cancelled": F.col("cancelled")}).where("step = 0")
+    return known.select(
+        "id", "open", "at", "date", "slot", "city", (F.col("action") == "cancel").cast("double").alias("label"),
         F.when(is_blank(F.col("slot")), F.lit("none")).otherwise(F.col("slot")).alias("slot_label"),
         F.coalesce(iso_weekday(F.col("date")).cast("string"), F.lit("none")).alias("weekday"),
         F.when(F.col("city").isin(*SERVICE_CITIES), F.col("city")).otherwise(F.lit("other")).alias("city_group"),
-        on_menu(F.col("date"), F.col("slot")).cast("double").alias("on_menu"),
         (~is_blank(F.col("email"))).cast("double").alias("has_email"),
-        F.col("date").isNotNull().cast("double").alias("has_date"),
-        F.coalesce(F.col("name").contains("&"), F.lit(False)).cast("double").alias("escaped_name"),
-        F.coalesce(F.length("address"), F.lit(0)).cast("double").alias("address_length"),
-        F.coalesce("past_visits", F.lit(0)).cast("double").alias("past_visits"))
-
-
-def cancellation_risk_model(actions: DataFrame, appointments: DataFrame, approved: DataFrame):
-    """Returns (risk of each pending booking without a command, held-out AUC)."""
-    commands = actions.where(F.col("action").isin("approve", "cancel")).select(
-        "request_id", "ts", "action", "appointment_id")
-    decided = first_success(commands, appointments.select("id"), "appointment_id").where("ok")
-    feats = booking_features(appointments, approved).persist()
-    labelled = decided.select(F.col("appointment_id").alias("id"), "ts",
-                              (F.col("action") == "cancel").cast("double").alias("label")).join(feats, "id")
-    train, test, _ = _time_split(labelled, "ts")
-    model = _classifier(BOOKING_CATEGORICAL, BOOKING_NUMERIC).fit(train)
-    auc = _auc(model.transform(test))
-    commanded = commands.where(F.col("appointment_id").isNotNull()).select(F.col("appointment_id").alias("id"))
-    pending = feats.join(commanded, "id", "left_anti")
-    scores = model.transform(pending).select(
-        "id", "date", "slot", "city", _probability().alias("p_cancel"))
-    return scores, auc
+        F.log1p("_closed").alias("past_closed"),
+        ((F.col("_cancelled") + 1) / (F.col("_closed") + 3)).alias("cancelled_share"),
+        F.coalesce(F.datediff("date", F.to_date("at")), F.lit(0)).cast("double").alias("lead_days"))
+
+
+def cancellation_risk_model(history: DataFrame, pending: DataFrame):
+    """Returns (risk of each pending booking, held-out AUC on the closed bookings of ``history``).
+
+    How long ahead a booking was made counts where ``pending`` has ``booked_at``.
+    """
+    examples = booking_features(history.where("action IS NOT NULL"), pending).persist()
+    train, test, _ = _time_split(examples.where("NOT open"), "at")
+    numeric = BOOKING_NUMERIC + (["lead_days"] if "booked_at" in pending.columns else [])
+    model = _classifier(BOOKING_CATEGORICAL, numeric).fit(train)
+    scores = model.transform(examples.where("open")).select("id", "date", "slot", "city", _probability().alias("p_cancel"))
+    return scores, _auc(model.transform(test))
 
 
 # Demand forecast.
@@ -196,17 +198,29 @@ def booking_demand_forecast(events: DataFrame, horizon_days: int = 28, weeks: in
 # Jobs over a folder of tables.
 
 def booking_conversion_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, _ = booking_conversion_model(read_requests(spark, tables_dir, "session_events"))
-    return scores
+    """p_booking of every open session, and the model's held_out_auc."""
+    scores, auc = booking_conversion_model(read_requests(spark, tables_dir, "session_events"),
+                                           read_requests(spark, tables_dir, "session_history"))
+    return scores.withColumn("held_out_auc", F.lit(auc).cast("double"))
 
 
 def cancellation_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, _ = cancellation_risk_model(read_requests(spark, tables_dir, "admin_actions"),
-                                        scan_table(spark, tables_dir, "appointments"),
-                                        scan_table(spark, tables_dir, "approved_appointments"))
-    return scores
+    """p_cancel of every pending booking that no staff command names yet, and the model's held_out_auc."""
+    commanded = (read_requests(spark, tables_dir, "admin_actions").where(F.col("action").isin("approve", "cancel"))
+                 .select(F.col("appointment_id").alias("id")))
+    pending = scan_table(spark, tables_dir, "appointments").join(commanded, "id", "left_anti")
+    scores, auc = cancellation_risk_model(scan_table(spark, tables_dir, "booking_history"), pending)
+    return scores.withColumn("held_out_auc", F.lit(auc).cast("double"))
+
+
+def open_booking_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """p_cancel of the open bookings of the booking history, whose lead time is known, and the held_out_auc."""
+    history = scan_table(spark, tables_dir, "booking_history")
+    scores, auc = cancellation_risk_model(history, history.where("action IS NULL").drop("action", "acted_at"))
+    return scores.withColumn("held_out_auc", F.lit(auc).cast("double"))
 
 
 def booking_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    forecast, _ = booking_demand_forecast(read_requests(spark, tables_dir, "session_events"))
-    return forecast
+    """expected_checks per service city and coming day, and the mean error of the same forecast for the last weeks."""
+    forecast, error = booking_demand_forecast(read_requests(spark, tables_dir, "session_history"))
+    return forecast.withColumn("backtest_error", F.lit(error).cast("double"))

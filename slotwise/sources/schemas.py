@@ -1,4 +1,4 @@
-"""Declared schemas of the six stored tables and six request logs."""
+"""Declared schemas of the six stored tables, the six request logs and the two histories."""
 
 from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType,
                                StringType, StructField, StructType,
@@ -43,6 +43,10 @@ SCHEMAS = {
                        ("body", S)),
 }
 
+# What the models learn from: past steps of the booking flow, and bookings with the command that closed them.
+SCHEMAS["session_history"] = SCHEMAS["session_events"]
+SCHEMAS["booking_history"] = _s(("id", L), ("booked_at", T), *APPOINTMENT_FIELDS[1:], ("action", S), ("acted_at", T))
+
 STORED_TABLES = ["appointments", "approved_appointments", "slots",
                  "customers", "call_requests", "chat_queries"]
 REQUEST_LOGS = ["session_events", "booking_requests", "otp_attempts",
