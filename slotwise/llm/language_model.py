@@ -39,7 +39,8 @@ FEATURE_WORDS = 1 << 12
 # Share of the training texts in each round of gradient steps.
 ROUNDS = (0.1, 0.3, 0.6)
 RATE = 0.3
-_BATCH, _GROUP, _SLABS = 4096, 1 << 16, 16
+_BATCH, _GROUP, _SLABS, _TASK_GROUPS = 4096, 1 << 16, 16, 64
+_CHANGES = "slab int, seen binary, change binary"
 
 
 def spelling_class(word: bytes) -> int:
@@ -186,7 +187,7 @@ def _learn(vocabulary: Vocabulary, weights: np.ndarray):
 
 
 def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Average each weight's changes over the tasks, by how often they saw its feature."""
+    """Average each weight's changes by how often its feature was seen; averages can be averaged again."""
     sums = {}
     for batch in batches:
         for slab, seen, change in batch[["slab", "seen", "change"]].itertuples(index=False):
@@ -195,8 +196,8 @@ def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = sums.setdefault(slab, [np.zeros_like(seen), np.zeros_like(change)])
             total[0] += seen
             total[1] += change * seen[:, None]
-    yield pd.DataFrame({"slab": list(sums), "change": [
-        (c / np.maximum(s, 1)[:, None]).astype(np.float32).tobytes() for s, c in sums.values()]})
+    yield pd.DataFrame({"slab": list(sums), "seen": [s.tobytes() for s, _ in sums.values()], "change": [
+        (c / np.maximum(s, 1)[:, None]).astype(np.float16).tobytes() for s, c in sums.values()]})
 
 
 class LanguageModel:
@@ -307,11 +308,13 @@ def train_language_model(texts: DataFrame, text_col: str = "text", known_words:
     for share in ROUNDS:
         part = rows.where((turn >= low) & (turn < low + share + 1e-9))
         low += share
-        changes = (part.mapInPandas(_learn(vocabulary, weights), "slab int, seen binary, change binary")
-                   .repartition(_SLABS, "slab").mapInPandas(_average, "slab int, change binary").collect())
+        learned = part.mapInPandas(_learn(vocabulary, weights), _CHANGES)
+        # first among groups of tasks, so that no task reads what all others learned
+        averaged = learned.repartition("slab", F.spark_partition_id() % _TASK_GROUPS).mapInPandas(_average, _CHANGES)
+        changes = averaged.repartition(_SLABS, "slab").mapInPandas(_average, _CHANGES).select("slab", "change").collect()
         for r in changes:
             rows_of_slab = slice(r["slab"] * BUCKETS // _SLABS, (r["slab"] + 1) * BUCKETS // _SLABS)
-            weights[rows_of_slab] += np.frombuffer(r["change"], np.float32).reshape(-1, CLASSES)
+            weights[rows_of_slab] += np.frombuffer(r["change"], np.float16).reshape(-1, CLASSES)
     return LanguageModel(vocabulary, counts.where(~frequent), weights)
 
 
