@@ -44,8 +44,10 @@ SCHEMAS = {
 }
 
 # What the models learn from: past steps of the booking flow, and bookings with the command that closed them.
-SCHEMAS["session_history"] = SCHEMAS["session_events"]
-SCHEMAS["booking_history"] = _s(("id", L), ("booked_at", T), *APPOINTMENT_FIELDS[1:], ("action", S), ("acted_at", T))
+HISTORIES = {
+    "session_history": SCHEMAS["session_events"],
+    "booking_history": _s(("id", L), ("booked_at", T), *APPOINTMENT_FIELDS[1:], ("action", S), ("acted_at", T)),
+}
 
 STORED_TABLES = ["appointments", "approved_appointments", "slots",
                  "customers", "call_requests", "chat_queries"]

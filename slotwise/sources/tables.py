@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.sources.schemas import SCHEMAS
+from slotwise.sources.schemas import HISTORIES, SCHEMAS
+
+DECLARED = SCHEMAS | HISTORIES
 
 
 def table_path(tables_dir: str, table: str) -> str:
@@ -21,7 +23,7 @@ def table_path(tables_dir: str, table: str) -> str:
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast the declared columns of ``table`` from ``df``."""
-    schema = SCHEMAS[table]
+    schema = DECLARED[table]
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{table}: declared columns missing: {missing}")
@@ -31,7 +33,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Every row of ``table`` with its declared columns; repeats and nulls kept."""
-    if table not in SCHEMAS:
+    if table not in DECLARED:
         raise ValueError(f"unknown table {table!r}")
     return conform(spark.read.parquet(table_path(tables_dir, table)), table)
 
