@@ -13,6 +13,10 @@ over all training texts: in each round every task starts from the same
 weights, learns from its own texts, and the changes are averaged.  Word counts
 may outgrow any task, so only the most frequent words are held in memory; the
 other words of each text are joined with the table of counts.
+
+The table of weights grows with the square root of the training tokens, and so
+does the number of tasks in a round.  What the tasks exchange is their number
+times the table, which thus stays a fixed share of the texts at every size.
 """
 
 from __future__ import annotations
@@ -31,15 +35,18 @@ from slotwise.session import work_dir
 END = b" "  # stands for the end of a text; no word holds a space
 CLASSES = 64
 OWN_CLASSES = 23
-BUCKETS = 1 << 14
+# Rows of weights: so many per square root of the training tokens, at least LEAST_ROWS, in whole slabs.
+ROWS_PER_ROOT, LEAST_ROWS, SLAB_ROWS = 4, 1 << 14, 1 << 10
 # The most frequent words, held in memory by every task.
 KNOWN_WORDS = 1 << 17
-# Of these, so many count as themselves in features; other words count as their class.
-FEATURE_WORDS = 1 << 12
+# A quarter as many of these as there are rows count as themselves in features; other words count as their class.
+ROWS_PER_FEATURE_WORD = 4
 # Share of the training texts in each round of gradient steps.
 ROUNDS = (0.1, 0.3, 0.6)
 RATE = 0.3
-_BATCH, _GROUP, _SLABS, _TASK_GROUPS = 4096, 1 << 16, 16, 64
+# A task learns from at least this many tokens for each row of weights that it hands on: about four times its bytes.
+TOKENS_PER_ROW = 85
+_BATCH, _GROUP, _TASK_GROUPS = 4096, 1 << 16, 64
 _CHANGES = "slab int, seen binary, change binary"
 
 
@@ -48,6 +55,11 @@ def spelling_class(word: bytes) -> int:
     return OWN_CLASSES + 1 + (word[-1] * 31 + word[-2:][0] * 7) % (CLASSES - OWN_CLASSES - 1)
 
 
+def weight_rows(tokens: int) -> int:
+    """Rows of weights for a corpus of so many tokens."""
+    return -(-max(LEAST_ROWS, int(ROWS_PER_ROOT * tokens ** 0.5)) // SLAB_ROWS) * SLAB_ROWS
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = Counter()
@@ -71,15 +83,16 @@ class Vocabulary:
     def __init__(self, known: list[tuple[bytes, int]], totals: dict[int, tuple[int, int]], discount: float,
                  tokens: int, types: int):
         """``known``: END first, then words by falling count; ``totals``: (tokens, types) by class."""
-        self.tokens, self.types = tokens, types
+        self.tokens, self.types, self.rows = tokens, types, weight_rows(tokens)
         self.codes = _Codes({word: at for at, (word, _) in enumerate(known)})
         count = np.array([n for _, n in known] + [0] * CLASSES, float)
         self.words = len(known)
         own = min(OWN_CLASSES, self.words - 1)
         self.classes = np.array([OWN_CLASSES, *range(own), *(spelling_class(w) for w, _ in known[own + 1:]),
                                  *range(CLASSES)], np.int64)
-        self.feature = np.where(np.arange(len(count)) < min(FEATURE_WORDS, self.words), np.arange(len(count)),
-                                FEATURE_WORDS + self.classes)
+        self.feature_words = min(self.rows // ROWS_PER_FEATURE_WORD, self.words)
+        self.feature = np.where(np.arange(len(count)) < self.feature_words, np.arange(len(count)),
+                                self.feature_words + self.classes)
         size, kinds = np.ones(CLASSES), np.zeros(CLASSES)
         for k, (n, t) in totals.items():
             size[k], kinds[k] = n, t
@@ -102,15 +115,15 @@ class _Texts:
         self.lengths = np.array([len(words) + 1 for words in rows])
         self.codes = np.fromiter(map(vocabulary.codes.__getitem__, self.words), np.int64, len(self.words))
         self.target = vocabulary.classes[self.codes]
-        self.features = self._features(vocabulary.feature[self.codes])
+        self.features = self._features(vocabulary.feature[self.codes], vocabulary.feature_words + CLASSES, vocabulary.rows)
 
-    def _features(self, own: np.ndarray) -> np.ndarray:
-        """Buckets of: the word before; the two before; the second and the third before alone."""
+    def _features(self, own: np.ndarray, none: int, rows: int) -> np.ndarray:
+        """Rows of weights of: the word before; the two before; the second and the third before alone."""
         place = np.arange(len(own)) - np.repeat(self.starts, self.lengths)
-        back = [np.where(place >= k, np.roll(own, k), FEATURE_WORDS + CLASSES) for k in (1, 2, 3)]
-        mixed = [back[0], back[0] * 8191 + back[1] + (1 << 32), back[1] + (2 << 32), back[2] + (3 << 32)]
-        hashed = [(m.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50) for m in mixed]
-        return np.column_stack(hashed).astype(np.int64) & (BUCKETS - 1)
+        back = [np.where(place >= k, np.roll(own, k), none) for k in (1, 2, 3)]
+        mixed = [back[0], back[0] * (none + 1) + back[1] + (1 << 40), back[1] + (2 << 40), back[2] + (3 << 40)]
+        hashed = [(m.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32) for m in mixed]
+        return (np.column_stack(hashed) * np.uint64(rows) >> np.uint64(32)).astype(np.int64)
 
 
 def _groups(texts, vocabulary: Vocabulary) -> Iterator[tuple[int, _Texts]]:
@@ -149,6 +162,14 @@ def _sum_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray, times: n
     return sums
 
 
+def _equal_together(values: np.ndarray) -> np.ndarray:
+    """Order that puts equal numbers below 2**32 side by side; numpy sorts 16 bits at a time fastest."""
+    order = np.argsort(values.astype(np.uint16), kind="stable")
+    if values.max() >> 16:
+        order = order[np.argsort((values[order] >> 16).astype(np.uint16), kind="stable")]
+    return order
+
+
 def gradient_steps(texts: _Texts, weights: np.ndarray, bias: np.ndarray, seen: np.ndarray,
                    squares: np.ndarray) -> None:
     """Lower the log loss of the texts' classes, changing ``weights`` in place."""
@@ -158,7 +179,7 @@ def gradient_steps(texts: _Texts, weights: np.ndarray, bias: np.ndarray, seen: n
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(target)), target] -= 1
         flat = features.ravel()
-        order = np.argsort(flat.astype(np.int16), kind="stable")
+        order = _equal_together(flat)
         flat = flat[order]
         first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
         times = np.diff(first, append=len(flat))
@@ -174,14 +195,16 @@ def gradient_steps(texts: _Texts, weights: np.ndarray, bias: np.ndarray, seen: n
 
 def _learn(vocabulary: Vocabulary, weights: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, seen = weights.copy(), np.zeros(BUCKETS, np.float32)
-        squares = np.ones(BUCKETS, np.float32)
+        own, seen = weights.copy(), np.zeros(len(weights), np.float32)
+        squares = np.ones(len(weights), np.float32)
         for batch in batches:
             for _, texts in _groups(batch["_text"], vocabulary):
                 gradient_steps(texts, own, vocabulary.bias, seen, squares)
-        change = (own - weights).astype(np.float16)
-        yield pd.DataFrame({"slab": range(_SLABS), "seen": [s.tobytes() for s in np.split(seen, _SLABS)],
-                            "change": [c.tobytes() for c in np.split(change, _SLABS)]})
+        for slab, at in enumerate(range(0, len(weights), SLAB_ROWS)):
+            part = slice(at, at + SLAB_ROWS)
+            if seen[part].any():
+                yield pd.DataFrame({"slab": [slab], "seen": [seen[part].tobytes()],
+                                    "change": [(own[part] - weights[part]).astype(np.float16).tobytes()]})
 
     return run
 
@@ -303,18 +326,18 @@ def train_language_model(texts: DataFrame, text_col: str = "text", known_words:
         totals[spelled] = (totals[spelled][0] - n, totals[spelled][1] - 1)
         totals[own[word]] = (n, 1)
     vocabulary = Vocabulary(known, {k: t for k, t in totals.items() if t[0] > 0}, LanguageModel.discount, tokens, types)
-    weights, low = np.zeros((BUCKETS, CLASSES), np.float32), 0.0
+    weights, low = np.zeros((vocabulary.rows, CLASSES), np.float32), 0.0
+    tasks = max(spark.sparkContext.defaultParallelism, tokens // (TOKENS_PER_ROW * vocabulary.rows))
     turn = F.pmod(F.xxhash64("_text"), F.lit(1 << 20)) / float(1 << 20)
     for share in ROUNDS:
         part = rows.where((turn >= low) & (turn < low + share + 1e-9))
         low += share
-        learned = part.mapInPandas(_learn(vocabulary, weights), _CHANGES)
+        learned = part.coalesce(tasks).mapInPandas(_learn(vocabulary, weights), _CHANGES)
         # first among groups of tasks, so that no task reads what all others learned
         averaged = learned.repartition("slab", F.spark_partition_id() % _TASK_GROUPS).mapInPandas(_average, _CHANGES)
-        changes = averaged.repartition(_SLABS, "slab").mapInPandas(_average, _CHANGES).select("slab", "change").collect()
+        changes = averaged.repartition("slab").mapInPandas(_average, _CHANGES).select("slab", "change").collect()
         for r in changes:
-            rows_of_slab = slice(r["slab"] * BUCKETS // _SLABS, (r["slab"] + 1) * BUCKETS // _SLABS)
-            weights[rows_of_slab] += np.frombuffer(r["change"], np.float16).reshape(-1, CLASSES)
+            weights[r["slab"] * SLAB_ROWS:(r["slab"] + 1) * SLAB_ROWS] += np.frombuffer(r["change"], np.float16).reshape(-1, CLASSES)
     return LanguageModel(vocabulary, counts.where(~frequent), weights)
 
 

@@ -183,3 +183,40 @@ def test_pipeline_on_tables_with_nulls(spark):
     kept = {r["doc_id"] for r in rows.collect()}
     assert 0 < len(kept) < spark.read.parquet(f"{odd}/documents.parquet").count()
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "near_duplicates", "decontamination", "byte_bpe"]
+
+
+def test_language_model_score_recomputed_by_hand(spark):
+    texts = ["the cat sat", "the dog sat on the cat", "", "a dog ran"]
+    model = lm.train_language_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    vocabulary, weights = model.vocabulary, model.weights
+    counts = Counter(w for t in texts for w in [*t.encode().split(), lm.END])
+    known = [lm.END, *sorted(set(counts) - {lm.END}, key=lambda w: (-counts[w], w))]
+    none, rows = len(known) + lm.CLASSES, len(weights)
+
+    def row(kind, value):
+        return (((value + (kind << 40) + 1) * 0x9E3779B97F4A7C15 % 2**64 >> 32) * rows) >> 32
+
+    def by_hand(text):
+        total, past = 0.0, [none] * 3
+        for word in [*text.encode().split(), lm.END]:
+            one, two, three = past[-1], past[-2], past[-3]
+            scores = vocabulary.bias.astype(float) + sum(weights[r].astype(float) for r in (
+                row(0, one), row(1, one * (none + 1) + two), row(2, two), row(3, three)))
+            # every word of this small corpus is a class of its own
+            target = lm.OWN_CLASSES if word == lm.END else known.index(word) - 1
+            total += (scores[target] - np.log(np.exp(scores).sum())) / np.log(10)
+            past.append(known.index(word))
+        return total
+
+    assert np.abs(weights).max() > 0
+    asked = ["the cat ran", "", "sat on a dog"]
+    got = model.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["score"] for r in got} == pytest.approx({at: by_hand(t) for at, t in enumerate(asked)}, abs=1e-4)
+
+
+def test_language_model_weights_grow_with_the_corpus():
+    rows = [lm.weight_rows(tokens) for tokens in (0, 10**6, 10**8, 10**10, 10**12)]
+    assert rows == sorted(rows) and rows[1] < rows[2] < rows[3] < rows[4]
+    # what all tasks of a round hand on stays a fixed share of the tokens
+    assert all(10**at // (lm.TOKENS_PER_ROW * lm.weight_rows(10**at)) * lm.weight_rows(10**at) <= 10**at / lm.TOKENS_PER_ROW
+               for at in (8, 10, 12))
