@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.plans.ordering import SLICE, slices
+from slotwise.sources.lookups import visits_named
+from slotwise.sources.stored import StoredTables
 from slotwise.sources.tables import scan_table
 
 PATIENT = ["name", "phone"]
@@ -121,6 +123,15 @@ def search_visits_job(spark: SparkSession, tables_dir: str, q: str | None = None
     return search_visits(approved, q)
 
 
+def stored_visit_search_job(spark: SparkSession, tables_dir: str, published: str | None = None,
+                            q: str | None = None) -> DataFrame:
+    """Completed visits by name, from the copy in name order of the last published run."""
+    stored = StoredTables(spark, tables_dir, published)
+    if q is None:
+        q = (most_frequent_name(stored.table("approved_appointments")) or "").upper()
+    return visits_named(stored, q)
+
+
 def patient_history_job(spark: SparkSession, tables_dir: str, q: str | None = None) -> DataFrame:
     return patient_history(scan_table(spark, tables_dir, "approved_appointments"), q)
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from slotwise.functions.dates import parse_ymd
 from slotwise.plans.ordering import with_positions
 from slotwise.session import new_run_dir
+from slotwise.sources.lookups import bookings_on
 from slotwise.sources.sinks import json_line, write_json_lines
+from slotwise.sources.stored import StoredTables
 from slotwise.sources.tables import read_requests, scan_table
 
 APPOINTMENT_COLUMNS = ["id", "name", "address", "email", "phone", "city", "date", "slot"]
@@ -101,6 +103,13 @@ def dashboard_appointments_job(spark: SparkSession, tables_dir: str,
     return dashboard_appointments(scan_table(spark, tables_dir, "appointments"), day)
 
 
+def stored_day_sheet_job(spark: SparkSession, tables_dir: str, published: str | None = None,
+                         day: dt.date | None = None) -> DataFrame:
+    """Pending bookings of one day, by default the busiest, from the copy by month of the last published run."""
+    stored = StoredTables(spark, tables_dir, published)
+    return bookings_on(stored, day or busiest_date(stored.table("appointments")) or dt.date(1970, 1, 1))
+
+
 def approved_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approved_listing(scan_table(spark, tables_dir, "approved_appointments"))
 
