@@ -44,8 +44,8 @@ ROWS_PER_FEATURE_WORD = 4
 # Share of the training texts in each round of gradient steps.
 ROUNDS = (0.1, 0.3, 0.6)
 RATE = 0.3
-# A task learns from at least this many tokens for each row of weights that it hands on: about four times its bytes.
-TOKENS_PER_ROW = 85
+# A task learns from at least this many tokens for each row of weights that it hands on: about eight times its bytes.
+TOKENS_PER_ROW = 170
 _BATCH, _GROUP, _TASK_GROUPS = 4096, 1 << 16, 64
 _CHANGES = "slab int, seen binary, change binary"
 
