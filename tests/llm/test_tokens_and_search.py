@@ -73,6 +73,22 @@ def test_token_files_hold_the_tokenizer_ids(spark, scratch):
     assert token_files.token_file_index(docs.limit(0), f"{scratch}/no_tokens").count() == 0
 
 
+def test_words_before_punctuation_have_the_tokenizer_ids():
+    path = tokenizer_file(token_files.TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0x3400 <= c < 0xD7A4 and c < 0x10000]
+    texts = ["İ. İSTANBUL'S क़, שּׁ! ÉTÉ's, ß; x's. <|endoftext|>.", "b c。d ª º. 한국어, Ⅳ. x²,", *(f"a{x}. {x}'s" for x in letters)]
+    got = token_files.encode_texts([t.encode() for t in texts], path)
+    for text, ids in zip(texts, got, strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], text
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    path = tokenizer_file(token_files.TOKENIZER)
+    token_files.encode_texts([b"qzorvex, Qzorvex. qzorvex!", "qzorvex? QZORVEXÉ; qzorvexÉ:".encode()], path)
+    assert sorted(w for w in token_files._known(path).known if "qzorvex" in str(w).lower()) == ["qzorvex", "qzorvexÉ"]
+
+
 def test_token_files_keep_large_and_missing_ids(spark, scratch):
     large = 1152921504606846977
     docs = spark.createDataFrame([(large, "a."), (None, "b"), (-4, "İ. don't"), (None, "b")], "doc_id long, text string")
